@@ -147,8 +147,10 @@ def delta_trend(cur: Column | str, prev: Column | str, step: float = 0.5) -> Col
 
 
 def latitude_band(lat: Column | str = "latitude", width: int = 5) -> Column:
-    """``floor(lat / width) * width`` as int, so -0.1 falls in band -5."""
-    return (F.floor(_col(lat) / width) * width).cast("int")
+    """``floor(lat / width) * width`` as int, so -0.1 falls in band -5; a
+    null or NaN latitude has no band."""
+    la = _col(lat)
+    return F.when(~F.isnan(la), (F.floor(la / width) * width).cast("int"))
 
 
 def decade(year: Column | str = "year") -> Column:

@@ -59,3 +59,12 @@ def two_sided_normal_p(z: Column | str) -> Column:
     az = F.abs(_col(z))
     return F.when(F.isnull(az), None).when(
         az == float("inf"), F.lit(0.0)).otherwise(erfc_nonneg(az / F.lit(math.sqrt(2.0))))
+
+
+def rounded_mean(c: Column | str, places: int) -> Column:
+    """Mean rounded half-even to ``places`` decimals, computed exactly.
+
+    Readings are summed as decimals, so a mean that sits on a rounding tie is
+    rounded the same way whatever order the partial sums arrive in.
+    """
+    return F.bround(F.avg(_col(c).cast("decimal(38,10)")), places).cast("double")

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A trailing "Z" or numeric offset in ISO-8601 text.
-_ZONE_SUFFIX = r"(Z|z|[+-]\d{2}(:?\d{2})?)$"
+# A "Z" or numeric offset after the time of day in ISO-8601 text.
+ZONE_SUFFIX = r"\d{2}:\d{2}(:\d{2}(\.\d*)?)?\s*(Z|z|[+-]\d{2}(:?\d{2})?)$"
 
 
 def _col(c: Column | str) -> Column:
@@ -52,7 +52,7 @@ def parse_instant(text: Column | str) -> Column:
     Unparsable, empty or null text gives null, also with ANSI mode on.
     """
     s = F.trim(_col(text))
-    with_zone = F.when(s.rlike(_ZONE_SUFFIX), s).otherwise(F.concat(s, F.lit("Z")))
+    with_zone = F.when(s.rlike(ZONE_SUFFIX), s).otherwise(F.concat(s, F.lit("Z")))
     return F.try_to_timestamp(with_zone)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terravigil.functions import rules, timeparts
+from terravigil.functions.stats import rounded_mean
 from terravigil.operators.joins import join_small
 from terravigil.operators.windows import row_positions
 
@@ -165,14 +166,14 @@ def station_summary(weather: DataFrame, stations: DataFrame) -> DataFrame:
     order = F.when(has_pos, F.struct("date", "obs_id"))
     per_station = weather.groupBy("station_id").agg(
         F.min_by(F.struct("latitude", "longitude"), order).alias("pos"),
-        F.avg("avg_temp").alias("mean_temp"), F.avg("humidity").alias("mean_humidity"))
+        rounded_mean("avg_temp", 1).alias("mean_temp"),
+        rounded_mean("humidity", 1).alias("mean_humidity"))
     dim = stations.select("station_id", "station_name", F.col("elevation_m").alias("altitude_m"))
     joined = join_small(per_station, dim, "station_id", how="left")
     return joined.select(
         "station_id", "station_name", F.bround("pos.latitude", 4).alias("latitude"),
         F.bround("pos.longitude", 4).alias("longitude"), "altitude_m",
-        F.bround("mean_temp", 1).alias("mean_temp"),
-        F.bround("mean_humidity", 1).alias("mean_humidity"))
+        "mean_temp", "mean_humidity")
 
 
 # ---------------------------------------------------------------- quakes
@@ -181,10 +182,10 @@ def region_summary(quakes: DataFrame) -> DataFrame:
     tagged = quakes.withColumn("region", rules.assign_region("latitude", "longitude"))
     return tagged.groupBy("region").agg(
         F.count(F.lit(1)).alias("quake_count"),
-        F.bround(F.avg("magnitude"), 2).alias("mean_magnitude"),
+        rounded_mean("magnitude", 2).alias("mean_magnitude"),
         F.bround(F.max("magnitude"), 2).alias("max_magnitude"),
         F.bround(F.min("magnitude"), 2).alias("min_magnitude"),
-        F.bround(F.avg("depth"), 2).alias("mean_depth"),
+        rounded_mean("depth", 2).alias("mean_depth"),
         F.min("timestamp").alias("first_event"), F.max("timestamp").alias("last_event"))
 
 

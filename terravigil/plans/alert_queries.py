@@ -106,3 +106,92 @@ def combine_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def publish_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Defaulted alerts encoded as unkeyed UTF-8 JSON messages."""
     return alerts.encode_alerts(alerts.default_alert_fields(parsed_alerts(spark, tables_dir)))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+def _field_sql(name: str, kind: str) -> str:
+    if kind == "string":
+        return f"json_extract_string(j, '$.{name}') AS \"{name}\""
+    sql_type = {"integer": "INTEGER", "double": "DOUBLE"}[kind]
+    return f"TRY_CAST(json_extract(j, '$.{name}') AS {sql_type}) AS \"{name}\""
+
+
+_FIELDS_SQL = ",\n       ".join(_field_sql(f.name, f.dataType.typeName())
+                                for f in alerts.ALERT_SCHEMA.fields)
+_ZONE_SQL = r"\d{2}:\d{2}(:\d{2}(\.\d*)?)?\s*(Z|z|[+-]\d{2}(:?\d{2})?)$"
+
+_PARSED_SQL = f"""
+WITH m AS (SELECT "partition", "offset", "timestamp" AS broker_ts, decode(value) AS v
+           FROM alert_messages),
+p AS (SELECT *, CASE WHEN json_valid(v) AND json_type(v) = 'OBJECT' THEN v END AS j FROM m),
+parsed AS (
+  SELECT "partition", "offset", {_FIELDS_SQL}
+  FROM p),
+a AS (
+  SELECT *, TRY_CAST(CASE WHEN regexp_matches(trim("timestamp"), '{_ZONE_SQL}') THEN trim("timestamp")
+                          ELSE trim("timestamp") || '+00:00' END AS TIMESTAMPTZ) AS event_time
+  FROM parsed WHERE alert_id IS NOT NULL),
+defaulted AS (
+  SELECT alert_id, coalesce("type", 'Inconnu') AS "type", coalesce(severity, 1) AS severity,
+         coalesce(region, 'Inconnu') AS region, coalesce(latitude, 0.0) AS latitude,
+         coalesce(longitude, 0.0) AS longitude,
+         coalesce(description, 'Alerte non spécifiée') AS description, "timestamp",
+         'HDFS' AS "source"
+  FROM a)"""
+
+ALERT_QUARANTINE_SQL = """
+WITH m AS (SELECT "partition", "offset", "timestamp", decode(value) AS raw_value FROM alert_messages)
+SELECT * FROM (
+  SELECT "partition", "offset", "timestamp", raw_value,
+         CASE WHEN raw_value IS NULL THEN 'null_value'
+              WHEN NOT json_valid(raw_value) OR json_type(raw_value) <> 'OBJECT' THEN 'unparsable'
+              WHEN json_extract_string(raw_value, '$.alert_id') IS NULL THEN 'no_alert_id'
+         END AS reason
+  FROM m) r
+WHERE reason IS NOT NULL
+"""
+
+ALERT_FILTER_SQL = _PARSED_SQL + """
+SELECT * FROM defaulted
+WHERE severity >= 2 AND (contains("type", 'Séisme') OR contains("type", 'Tempête'))
+"""
+
+ALERT_KPIS_SQL = _PARSED_SQL + """
+SELECT count(*) AS alert_count, avg(severity) AS mean_severity,
+       (SELECT "type" FROM a WHERE "type" IS NOT NULL GROUP BY 1
+        ORDER BY count(*) DESC, "type" LIMIT 1) AS top_type
+FROM a
+"""
+
+ALERT_SEVERITY_DAILY_SQL = _PARSED_SQL + """
+SELECT CAST(timezone('UTC', event_time) AS DATE) AS "day", avg(severity) AS mean_severity,
+       count(*) AS alert_count
+FROM a GROUP BY 1
+"""
+
+ALERT_TYPE_COUNTS_SQL = _PARSED_SQL + """
+SELECT "type", count(*) AS alert_count FROM a WHERE "type" IS NOT NULL GROUP BY 1
+"""
+
+ALERT_HOURLY_PROFILE_SQL = _PARSED_SQL + """
+SELECT CAST(hour(timezone('UTC', event_time)) AS INTEGER) AS "hour", count(*) AS alert_count
+FROM a WHERE event_time IS NOT NULL GROUP BY 1
+"""
+
+LATEST_ALERTS_SQL = _PARSED_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY event_time DESC NULLS LAST, alert_id, "offset") AS INTEGER)
+         AS "rank", alert_id, event_time, "type", severity, region
+FROM a QUALIFY "rank" <= 10
+"""
+
+ALERT_MAP_POINTS_SQL = _PARSED_SQL + """
+SELECT alert_id, latitude, longitude, "type", severity, CAST(severity * 10 AS INTEGER) AS marker_size
+FROM defaulted WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+"""
+
+QUAKE_ALERTS_SQL = tables.with_silver(f"""
+SELECT quake_id AS alert_id, 'Séisme' AS "type", 'USGS' AS "source", severity,
+       {tables.REGION_SQL} AS region, latitude, longitude, magnitude, depth, "timestamp"
+FROM q WHERE magnitude > 4.5
+""", weather=False, quakes=True)

@@ -7,10 +7,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from terravigil.functions.schemas import FEED_PROPERTY_FIELDS
 from terravigil.operators import cleaning
 from terravigil.plans import tables
+from terravigil.plans.jobs import run_ingest_job
 from terravigil.session import work_dir
-from terravigil.sources import lake, landing
+from terravigil.sources import lake
 
 #: Ingestion day stamped by the landing query.
 DEFAULT_INGEST_DATE = date(2025, 1, 1)
@@ -24,7 +26,6 @@ def landed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     layout), rejected files are reported, and the feed is appended under
     the ingestion date.
     """
-    from terravigil.plans.jobs import run_ingest_job
     root = work_dir(spark, "landing")
     lines = tables.load(spark, tables_dir, tables.LANDED_CSV_LINES)
     feed = tables.load(spark, tables_dir, tables.QUAKE_FEED)
@@ -51,4 +52,24 @@ def lake_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lake.lake_inventory(spark, tables_dir)
 
 
-__all__ = ["landed_ingest", "dataset_conversion", "table_profile", "lake_inventory", "landing"]
+
+# ---------------------------------------------------------------- reference SQL
+
+def _landed_feature_sql() -> str:
+    props = ",\n       ".join(
+        f'f.properties."{p}" AS "{"time_ms" if p == "time" else p}"' for p in FEED_PROPERTY_FIELDS)
+    return f"""
+WITH d AS (SELECT snapshot_id, file_name, unnest(features) AS f FROM quake_feed)
+SELECT snapshot_id, file_name, f.id AS event_id,
+       {props},
+       f.geometry.coordinates AS coords,
+       timezone('UTC', epoch_ms(f.properties."time")) AS event_time,
+       f.geometry.coordinates[1] AS longitude, f.geometry.coordinates[2] AS latitude,
+       f.geometry.coordinates[3] AS depth_km, DATE '{DEFAULT_INGEST_DATE.isoformat()}' AS ingest_date
+FROM d
+"""
+
+
+LANDED_INGEST_SQL = _landed_feature_sql()
+
+DATASET_CONVERSION_SQL = f"SELECT {', '.join(CONVERSION_COLUMNS)} FROM quake_events"

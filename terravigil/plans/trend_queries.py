@@ -88,3 +88,186 @@ def monthly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 def seasonal_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean temperature, wind and precipitation by calendar month."""
     return trends.seasonal_profile(tables.silver_weather(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+_MONTHLY_SQL = """
+cm AS (
+  SELECT "year", "month", avg(avg_temp) AS avg_monthly_temp, avg(max_temp) AS avg_max_temp,
+         avg(min_temp) AS avg_min_temp, sum(precipitation) AS total_precipitation,
+         sum(snow) AS total_snow, avg(avg_wind_speed) AS avg_wind_speed,
+         count(*) AS measurement_count
+  FROM w GROUP BY 1, 2)"""
+
+_SEISMIC_MONTHLY_SQL = """
+sm AS (
+  SELECT "year", "month", count(*) AS earthquake_count, avg(magnitude) AS avg_magnitude,
+         avg(depth) AS avg_depth, count(*) FILTER (WHERE severity >= 3) AS significant_quakes,
+         count(*) FILTER (WHERE magnitude >= 6) AS major_quakes
+  FROM q GROUP BY 1, 2)"""
+
+_YEARLY_SQL = """
+y AS (
+  SELECT "year", station_id, avg(avg_temp) AS year_mean_temp, min(avg_temp) AS year_min_temp,
+         max(avg_temp) AS year_max_temp, count(avg_temp) AS obs_count,
+         stddev_samp(avg_temp) AS year_std_temp
+  FROM w GROUP BY 1, 2)"""
+
+_RATES_SQL = """
+r AS (
+  SELECT station_id, count(*) AS years_observed, avg(year_mean_temp) AS overall_avg_temp,
+         max(year_mean_temp) AS max_year_temp, min(year_mean_temp) AS min_year_temp,
+         (max(year_mean_temp) - min(year_mean_temp))
+           / nullif(CAST(max("year") - min("year") AS DOUBLE), 0) AS warming_rate_c_per_year,
+         regr_sxy(year_mean_temp, "year") / nullif(regr_sxx(year_mean_temp, "year"), 0)
+           AS ols_slope_c_per_year
+  FROM y WHERE obs_count > 50 GROUP BY 1)"""
+
+TREND_CALCULATION_SQL = tables.with_silver(f"""
+WITH {_MONTHLY_SQL},
+n AS (SELECT *, lag(avg_monthly_temp) OVER o AS temp_prev_month,
+             lead(avg_monthly_temp) OVER o AS temp_next_month,
+             lag(total_precipitation) OVER o AS precip_prev_month
+      FROM cm WINDOW o AS (ORDER BY "year", "month"))
+SELECT "year", "month", avg_monthly_temp, avg_max_temp, avg_min_temp, total_precipitation,
+       total_snow, avg_wind_speed, measurement_count, temp_prev_month, temp_next_month,
+       CASE WHEN avg_monthly_temp > temp_prev_month THEN '↑ Hausse'
+            WHEN avg_monthly_temp < temp_prev_month THEN '↓ Baisse' ELSE '→ Stable' END AS temp_trend,
+       precip_prev_month,
+       CASE WHEN total_precipitation > precip_prev_month * 1.5 THEN '↑ Forte hausse'
+            WHEN total_precipitation > precip_prev_month THEN '↑ Hausse'
+            WHEN total_precipitation < precip_prev_month * 0.5 THEN '↓ Forte baisse'
+            WHEN total_precipitation < precip_prev_month THEN '↓ Baisse'
+            ELSE '→ Stable' END AS precip_trend
+FROM n
+""")
+
+SEISMIC_TRENDS_SQL = tables.with_silver(f"""
+WITH {_SEISMIC_MONTHLY_SQL},
+n AS (SELECT *, lag(earthquake_count) OVER o AS quake_prev_month,
+             lag(avg_magnitude) OVER o AS mag_prev_month
+      FROM sm WINDOW o AS (ORDER BY "year", "month"))
+SELECT "year", "month", earthquake_count, avg_magnitude, avg_depth, significant_quakes,
+       major_quakes, quake_prev_month,
+       CASE WHEN earthquake_count > quake_prev_month * 1.5 THEN '↑ Forte hausse'
+            WHEN earthquake_count > quake_prev_month THEN '↑ Hausse'
+            WHEN earthquake_count < quake_prev_month * 0.5 THEN '↓ Forte baisse'
+            WHEN earthquake_count < quake_prev_month THEN '↓ Baisse'
+            ELSE '→ Stable' END AS quake_trend,
+       mag_prev_month,
+       CASE WHEN avg_magnitude > mag_prev_month + 0.5 THEN '↑ Hausse significative'
+            WHEN avg_magnitude > mag_prev_month THEN '↑ Légère hausse'
+            WHEN avg_magnitude < mag_prev_month - 0.5 THEN '↓ Baisse significative'
+            WHEN avg_magnitude < mag_prev_month THEN '↓ Légère baisse'
+            ELSE '→ Stable' END AS mag_trend
+FROM n
+""", weather=False, quakes=True)
+
+_CLIMATE_YEARLY_SQL = f"""
+WITH {_MONTHLY_SQL},
+cy AS (SELECT "year", avg(avg_monthly_temp) AS avg_yearly_temp,
+              sum(total_precipitation) AS total_yearly_precipitation,
+              avg(avg_wind_speed) AS avg_yearly_wind_speed
+       FROM cm GROUP BY 1)"""
+
+CLIMATE_YEARLY_SQL = tables.with_silver(_CLIMATE_YEARLY_SQL + "\nSELECT * FROM cy")
+
+SEISMIC_YEARLY_SQL = tables.with_silver(f"""
+WITH {_SEISMIC_MONTHLY_SQL}
+SELECT "year", CAST(sum(earthquake_count) AS BIGINT) AS total_earthquakes,
+       avg(avg_magnitude) AS avg_yearly_magnitude,
+       CAST(sum(significant_quakes) AS BIGINT) AS total_significant_quakes,
+       CAST(sum(major_quakes) AS BIGINT) AS total_major_quakes
+FROM sm GROUP BY 1
+""", weather=False, quakes=True)
+
+GLOBAL_WARMING_RATE_SQL = tables.with_silver(_CLIMATE_YEARLY_SQL + f"""
+SELECT 'global_warming_rate' AS metric,
+       regr_sxy(avg_yearly_temp, "year") / nullif(regr_sxx(avg_yearly_temp, "year"), 0) * 10 AS "value",
+       '°C/décennie' AS unit, {tables.AS_OF_SQL} AS calculation_date
+FROM cy HAVING count(avg_yearly_temp) >= 2
+""")
+
+STATION_MOVING_AVERAGE_SQL = tables.with_silver("""
+WITH d AS (SELECT "date", station_id, avg(avg_temp) AS avg_temp,
+                  count(avg_temp) AS daily_observations
+           FROM w GROUP BY 1, 2)
+SELECT *, avg(avg_temp) OVER (PARTITION BY station_id ORDER BY "date"
+                              ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS ma30
+FROM d
+""")
+
+STATION_YEARLY_STATS_SQL = tables.with_silver(f"WITH {_YEARLY_SQL}\nSELECT * FROM y")
+
+STATION_DECADAL_STATS_SQL = tables.with_silver("""
+SELECT CAST("year" - "year" % 10 AS INTEGER) AS decade, station_id,
+       avg(avg_temp) AS decade_mean_temp, count(avg_temp) AS decade_obs_count,
+       stddev_samp(avg_temp) AS decade_std_temp
+FROM w GROUP BY 1, 2
+""")
+
+STATION_SEASONALITY_SQL = tables.with_silver("""
+SELECT station_id, "month", avg(avg_temp) AS monthly_avg_temp,
+       stddev_samp(avg_temp) AS monthly_std_temp, count(*) AS monthly_obs_count
+FROM w GROUP BY 1, 2
+""")
+
+INTERANNUAL_VARIABILITY_SQL = tables.with_silver(f"""
+WITH {_YEARLY_SQL}
+SELECT station_id, stddev_samp(year_mean_temp) AS interannual_variability,
+       count(*) AS years_recorded, avg(year_std_temp) AS avg_annual_variability
+FROM y GROUP BY 1
+""")
+
+STATION_WARMING_RATES_SQL = tables.with_silver(f"WITH {_YEARLY_SQL},\n{_RATES_SQL}\nSELECT * FROM r")
+
+TOP_WARMING_STATIONS_SQL = tables.with_silver(f"""
+WITH {_YEARLY_SQL},
+{_RATES_SQL}
+SELECT CAST(row_number() OVER (ORDER BY warming_rate_c_per_year DESC, station_id) AS INTEGER) AS "rank",
+       station_id, warming_rate_c_per_year, years_observed, overall_avg_temp
+FROM r WHERE warming_rate_c_per_year IS NOT NULL
+QUALIFY "rank" <= 5
+""")
+
+CHANGE_SINCE_BASELINE_SQL = tables.with_silver(f"""
+WITH {_YEARLY_SQL},
+g AS (SELECT * FROM y WHERE obs_count > 50)
+SELECT station_id, "year", year_mean_temp,
+       CAST("year" - first("year") OVER s AS INTEGER) AS year_index,
+       year_mean_temp - first(year_mean_temp) OVER s AS temp_diff
+FROM g WINDOW s AS (PARTITION BY station_id ORDER BY "year"
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+""")
+
+LONG_TERM_TRENDS_SQL = tables.with_silver(f"""
+WITH {_YEARLY_SQL},
+{_RATES_SQL},
+cov AS (SELECT min("date") AS start_date, max("date") AS end_date,
+               count(DISTINCT station_id) AS nb_stations,
+               count(DISTINCT "year" - "year" % 10) AS nb_decades,
+               CAST(min("year" - "year" % 10) AS INTEGER) AS first_decade,
+               CAST(max("year" - "year" % 10) AS INTEGER) AS last_decade FROM w),
+ann AS (SELECT avg(year_mean_temp) AS avg_annual_temp, stddev_samp(year_mean_temp) AS std_annual_temp,
+               min(year_min_temp) AS global_min_temp, max(year_max_temp) AS global_max_temp FROM y),
+wr AS (SELECT avg(warming_rate_c_per_year) AS avg_warming_rate,
+              min(warming_rate_c_per_year) AS min_warming_rate,
+              max(warming_rate_c_per_year) AS max_warming_rate FROM r)
+SELECT start_date, end_date, nb_stations, avg_annual_temp, std_annual_temp, global_min_temp,
+       global_max_temp, avg_warming_rate, min_warming_rate, max_warming_rate, nb_decades,
+       first_decade, last_decade
+FROM cov, ann, wr
+""")
+
+MONTHLY_SERIES_SQL = tables.with_silver("""
+SELECT "year", "month", make_date("year", "month", 1) AS "date",
+       avg(avg_temp) AS avg_monthly_temp, avg(precipitation) AS avg_monthly_precip
+FROM w GROUP BY 1, 2
+""")
+
+SEASONAL_PROFILE_SQL = tables.with_silver("""
+SELECT "month", avg(avg_temp) AS mean_temp, avg(avg_wind_speed) AS mean_wind,
+       avg(precipitation) AS mean_precipitation
+FROM w GROUP BY 1
+""")

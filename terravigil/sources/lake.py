@@ -190,9 +190,11 @@ def read_snapshots(spark: SparkSession, root: str, name: str, which: str = "late
 # ---------------------------------------------------------------- exports
 
 def export_csv(df: DataFrame, path: str, compress: bool = False) -> str:
-    """CSV with a header line and no index column.  Null and empty text are
-    told apart: null is an empty cell, empty text is a quoted ``""``."""
-    (df.write.mode("overwrite").option("header", True).option("nullValue", None)
+    """CSV with a header line and no index column.  Text keeps its
+    surrounding white space, and null and empty text are told apart: null is
+    an empty cell, empty text a quoted ``""``."""
+    (df.write.mode("overwrite").option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("emptyValue", '""').option("compression", "gzip" if compress else "none")
      .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path))
     return path
@@ -221,9 +223,9 @@ def convert_dataset(df: DataFrame, path: str, fmt: str, compress: bool = True) -
 def load_dataset(spark: SparkSession, path: str, fmt: str, schema: T.StructType) -> DataFrame:
     """Read back a dataset written by ``convert_dataset`` with its schema."""
     if fmt == "csv":
-        return (spark.read.schema(schema).option("header", True).option("nullValue", None)
-                .option("emptyValue", "").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-                .csv(path))
+        return (spark.read.schema(schema).option("header", True).option("multiLine", True)
+                .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+                .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path))
     if fmt == "json":
         return (spark.read.schema(schema)
                 .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(path))
