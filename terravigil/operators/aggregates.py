@@ -17,7 +17,10 @@ from terravigil.functions import rules, timeparts
 def weather_daily(weather: DataFrame) -> DataFrame:
     """Per station and day: mean temperatures and wind, summed precipitation
     and snow, the number of readings and a precipitation category."""
-    return (weather.groupBy("date", "station_id", "year", "month", "day")
+    # Grouping on the minimal key (calendar parts follow from the date) keeps
+    # the output hash-partitioned on (date, station_id).
+    d = F.col("date")
+    return (weather.groupBy("date", "station_id")
             .agg(F.avg("max_temp").alias("avg_max_temp"),
                  F.avg("min_temp").alias("avg_min_temp"),
                  F.avg("avg_temp").alias("avg_daily_temp"),
@@ -25,23 +28,33 @@ def weather_daily(weather: DataFrame) -> DataFrame:
                  F.sum("precipitation").alias("total_precipitation"),
                  F.sum("snow").alias("total_snow"),
                  F.count(F.lit(1)).alias("measurement_count"))
-            .withColumn("precipitation_category",
-                        rules.precipitation_category("total_precipitation")))
+            .select("date", "station_id", F.year(d).alias("year"), F.month(d).alias("month"),
+                    F.dayofmonth(d).alias("day"), "avg_max_temp", "avg_min_temp",
+                    "avg_daily_temp", "avg_wind_speed", "total_precipitation", "total_snow",
+                    "measurement_count",
+                    rules.precipitation_category("total_precipitation")
+                    .alias("precipitation_category")))
 
 
 def quake_daily(quakes: DataFrame) -> DataFrame:
     """Per UTC day: counts and magnitude and depth figures, the number of
     quakes of severity 3 or more, and an activity level."""
+    # Grouped on the day alone, so the result stays hash-partitioned on
+    # ``date`` and a later join on ``date`` needs no further shuffle.
     day = timeparts.utc_date("timestamp")
+    d = F.col("date")
     return (quakes.withColumn("date", day)
-            .groupBy("date", F.year("date").alias("year"), F.month("date").alias("month"))
+            .groupBy("date")
             .agg(F.count(F.lit(1)).alias("earthquake_count"),
                  F.avg("magnitude").alias("avg_magnitude"),
                  F.max("magnitude").alias("max_magnitude"),
                  F.min("magnitude").alias("min_magnitude"),
                  F.avg("depth").alias("avg_depth"),
                  F.count_if(F.col("severity") >= 3).alias("significant_quakes"))
-            .withColumn("activity_level", rules.activity_level("earthquake_count")))
+            .select("date", F.year(d).alias("year"), F.month(d).alias("month"),
+                    "earthquake_count", "avg_magnitude", "max_magnitude", "min_magnitude",
+                    "avg_depth", "significant_quakes",
+                    rules.activity_level("earthquake_count").alias("activity_level")))
 
 
 def network_daily(station_daily: DataFrame) -> DataFrame:

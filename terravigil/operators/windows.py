@@ -64,11 +64,17 @@ def trailing_frames(positioned: DataFrame, keys: Sequence[str],
     if block_rows <= halo:
         raise ValueError("block_rows must exceed the longest frame")
     block = F.floor(F.col(pos) / F.lit(block_rows)).cast("long")
-    own = positioned.withColumns({_BLOCK: block, _CONTEXT: F.lit(False)})
-    tail = (positioned.where((F.col(pos) % F.lit(block_rows)) >= F.lit(block_rows - halo))
-            .withColumns({_BLOCK: block + F.lit(1), _CONTEXT: F.lit(True)}))
+    own = F.struct(block.alias(_BLOCK), F.lit(False).alias(_CONTEXT))
+    copy = F.struct((block + F.lit(1)).alias(_BLOCK), F.lit(True).alias(_CONTEXT))
+    # A row in the last ``halo`` positions of its block is emitted twice: as
+    # itself and as read-only context for the next block.
+    in_tail = (F.col(pos) % F.lit(block_rows)) >= F.lit(block_rows - halo)
+    placed = positioned.withColumn(
+        "_place", F.explode(F.when(in_tail, F.array(own, copy)).otherwise(F.array(own))))
+    placed = placed.withColumns({_BLOCK: F.col("_place." + _BLOCK),
+                                 _CONTEXT: F.col("_place." + _CONTEXT)}).drop("_place")
     ordered = Window.partitionBy(*keys, _BLOCK).orderBy(pos)
-    evaluated = own.unionByName(tail).withColumns({
+    evaluated = placed.withColumns({
         out: agg().over(ordered.rowsBetween(-preceding, 0))
         for out, preceding, agg in frames})
     return evaluated.where(~F.col(_CONTEXT)).drop(_BLOCK, _CONTEXT)
