@@ -148,8 +148,9 @@ def hexbin_density(df: DataFrame, gridsize: int = 20, x: str = "longitude",
     distance scaled by 3, as for regular hexagons).  ``gridsize`` is the
     number of hexagons across the x extent.
     """
-    pts = df.select(F.col(x).cast("double").alias("px"), F.col(y).cast("double").alias("py")) \
-        .where(F.col("px").isNotNull() & F.col("py").isNotNull())
+    pts = (df.select(nan_to_null(F.col(x).cast("double")).alias("px"),
+                     nan_to_null(F.col(y).cast("double")).alias("py"))
+           .where(F.col("px").isNotNull() & F.col("py").isNotNull()))
     ext = scalars(pts, x0=F.min("px"), x1=F.max("px"), y0=F.min("py"), y1=F.max("py"))
     if ext["x0"] is None:
         return pts.select(F.lit(0).alias("cell_i"), F.lit(0).alias("cell_j"),
@@ -184,8 +185,10 @@ def hexbin_density(df: DataFrame, gridsize: int = 20, x: str = "longitude",
 
 def magnitude_density(df: DataFrame, cell_deg: float = 1.0) -> DataFrame:
     """Quake counts and summed magnitude per regular degree cell."""
-    return (df.groupBy(F.floor(F.col("latitude") / cell_deg).cast("int").alias("cell_lat"),
-                       F.floor(F.col("longitude") / cell_deg).cast("int").alias("cell_lon"))
+    lat, lon = nan_to_null("latitude"), nan_to_null("longitude")
+    return (df.where(lat.isNotNull() & lon.isNotNull())
+            .groupBy(F.floor(lat / cell_deg).cast("int").alias("cell_lat"),
+                     F.floor(lon / cell_deg).cast("int").alias("cell_lon"))
             .agg(F.count(F.lit(1)).alias("quake_count"),
                  F.sum("magnitude").alias("magnitude_sum")))
 

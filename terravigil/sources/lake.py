@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMPLETE_MARKER = "_COMPLETE"
+_EMPTY_MARK = "\u0000empty\u0000"
 RUN_COLUMN = "run_id"
 
 
@@ -223,9 +224,16 @@ def convert_dataset(df: DataFrame, path: str, fmt: str, compress: bool = True) -
 def load_dataset(spark: SparkSession, path: str, fmt: str, schema: T.StructType) -> DataFrame:
     """Read back a dataset written by ``convert_dataset`` with its schema."""
     if fmt == "csv":
-        return (spark.read.schema(schema).option("header", True).option("multiLine", True)
-                .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-                .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path))
+        # A quoted empty cell is empty text, a bare empty cell is null; read
+        # the former as a marker first so the two stay apart.
+        df = (spark.read.schema(schema).option("header", True).option("multiLine", True)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+              .option("emptyValue", _EMPTY_MARK)
+              .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").csv(path))
+        text = {f.name for f in schema.fields if isinstance(f.dataType, T.StringType)}
+        return df.select(*[
+            F.when(F.col(c) == _EMPTY_MARK, F.lit("")).otherwise(F.col(c)).alias(c)
+            if c in text else F.col(c) for c in df.columns])
     if fmt == "json":
         return (spark.read.schema(schema)
                 .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(path))
