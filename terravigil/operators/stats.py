@@ -26,25 +26,60 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str] = WEATHER_MEASURES) ->
     form ``(x, y, r, n)``; NaN counts as missing.  Null when fewer than two
     complete rows or a constant side; the diagonal is 1 when defined.
 
-    Each row is unpivoted into its unordered pairs and one grouped aggregate
-    (36 keys for 8 columns, combined map-side) computes every pair in a
-    single pass; the mirror half is emitted from the same result.
+    Two distributed passes of plain sums.  The first finds each column's
+    mean.  The second groups rows by which columns they have (at most 2^k
+    patterns, so the shuffle is tiny) and sums the centred values and their
+    products, with each column's min and max to recognise constants.  A pair
+    combines the patterns that hold both of its columns.  Centring on the
+    mean keeps the co-moments free of cancellation, as in a two-pass
+    algorithm.
     """
     cols = list(cols)
+    k = len(cols)
     clean = df.select(*[nan_to_null(c).cast("double").alias(c) for c in cols])
-    pairs = F.array(*[F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"),
-                               F.col(x).alias("a"), F.col(y).alias("b"))
-                      for i, x in enumerate(cols) for y in cols[i:]])
-    moments = (clean.select(F.inline(pairs)).groupBy("x", "y")
-               .agg(pearson("b", "a").alias("r"), F.regr_count("b", "a").alias("n"),
-                    F.regr_sxx("b", "a").alias("vx")))
-    diag = F.col("x") == F.col("y")
-    r = F.when(diag, F.when((F.col("n") >= 2) & (F.col("vx") > 0), F.lit(1.0))).otherwise(F.col("r"))
-    both = F.array(F.struct(F.col("x").alias("x"), F.col("y").alias("y")),
-                   F.struct(F.col("y").alias("x"), F.col("x").alias("y")))
-    mirrored = F.when(diag, F.slice(both, 1, 1)).otherwise(both)
-    return moments.select(F.explode(mirrored).alias("p"), r.alias("r"), "n").select(
-        "p.x", "p.y", "r", "n")
+    means = scalars(clean, **{f"m{i}": F.avg(c) for i, c in enumerate(cols)})
+    mask = sum((F.when(F.col(c).isNotNull(), F.lit(1 << i)).otherwise(F.lit(0))
+                for i, c in enumerate(cols)), F.lit(0))
+    centred = clean.select(mask.alias("mask"), *[
+        (F.col(c) - F.lit(means[f"m{i}"] if means[f"m{i}"] is not None else 0.0)).alias(f"d{i}")
+        for i, c in enumerate(cols)], *[F.col(c).alias(f"v{i}") for i, c in enumerate(cols)])
+    aggs = [F.count(F.lit(1)).alias("n")]
+    aggs += [F.sum(f"d{i}").alias(f"s{i}") for i in range(k)]
+    aggs += [F.min(f"v{i}").alias(f"lo{i}") for i in range(k)]
+    aggs += [F.max(f"v{i}").alias(f"hi{i}") for i in range(k)]
+    aggs += [F.sum(F.col(f"d{i}") * F.col(f"d{j}")).alias(f"p{i}_{j}")
+             for i in range(k) for j in range(i, k)]
+    # At most 2^k rows of sufficient statistics, whatever the data size; the
+    # matrix is finished from them, as MLlib finishes a Gramian.
+    patterns = centred.groupBy("mask").agg(*aggs).collect()
+    out = []
+    for i in range(k):
+        for j in range(i, k):
+            bits = (1 << i) | (1 << j)
+            rows = [p for p in patterns if p["mask"] & bits == bits]
+            n = sum(p["n"] for p in rows)
+            r = None
+            if n >= 2 and _varies(rows, i) and _varies(rows, j):
+                if i == j:
+                    r = 1.0
+                else:
+                    sx = sum(p[f"s{i}"] for p in rows)
+                    sy = sum(p[f"s{j}"] for p in rows)
+                    cxx = sum(p[f"p{i}_{i}"] for p in rows) - sx * sx / n
+                    cyy = sum(p[f"p{j}_{j}"] for p in rows) - sy * sy / n
+                    cxy = sum(p[f"p{i}_{j}"] for p in rows) - sx * sy / n
+                    if cxx > 0 and cyy > 0:
+                        r = max(-1.0, min(1.0, cxy / math.sqrt(cxx * cyy)))
+            out.append((cols[i], cols[j], r, n))
+            if i != j:
+                out.append((cols[j], cols[i], r, n))
+    return df.sparkSession.createDataFrame(out, "x string, y string, r double, n bigint")
+
+
+def _varies(rows, i: int) -> bool:
+    lo = min((p[f"lo{i}"] for p in rows if p[f"lo{i}"] is not None), default=None)
+    hi = max((p[f"hi{i}"] for p in rows if p[f"hi{i}"] is not None), default=None)
+    return lo is not None and lo < hi
 
 
 def correlation_significance(matrix: DataFrame, alpha: float = 0.05) -> DataFrame:

@@ -80,7 +80,7 @@ def alert_hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten newest alerts."""
-    return alerts.latest_alerts(parsed_alerts(spark, tables_dir, keep=("offset",)))
+    return alerts.latest_alerts(parsed_alerts(spark, tables_dir, keep=("partition", "offset")))
 
 
 def alert_map_points(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -180,7 +180,7 @@ FROM a WHERE event_time IS NOT NULL GROUP BY 1
 """
 
 LATEST_ALERTS_SQL = _PARSED_SQL + """
-SELECT CAST(row_number() OVER (ORDER BY event_time DESC NULLS LAST, alert_id, "offset") AS INTEGER)
+SELECT CAST(row_number() OVER (ORDER BY event_time DESC NULLS LAST, alert_id, "offset", "partition") AS INTEGER)
          AS "rank", alert_id, event_time, "type", severity, region
 FROM a QUALIFY "rank" <= 10
 """

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from terravigil.operators import anomalies
+from terravigil.operators import aggregates, anomalies
 from terravigil.plans import tables
 
 
@@ -59,6 +59,30 @@ def latitude_incoherence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return anomalies.latitude_incoherence(tables.silver_weather(spark, tables_dir))
 
 
+def quake_region_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Earthquake count, mean magnitude and depth per region and UTC day,
+    before any swarm filter."""
+    return aggregates.quake_region_daily(tables.silver_quakes(spark, tables_dir))
+
+
+def latitude_band_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean and sample deviation of temperature per 5-degree latitude band
+    and calendar month."""
+    return anomalies.latitude_band_stats(tables.silver_weather(spark, tables_dir))
+
+
+def climatology_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every observation scored against its station and calendar month,
+    with the same UTC day's earthquake figures (0 on days without quakes)."""
+    scored = anomalies.climatology_anomalies(tables.silver_weather(spark, tables_dir))
+    joined = anomalies.anomalies_with_quakes(
+        scored, aggregates.quake_daily_stats(tables.silver_quakes(spark, tables_dir)))
+    return joined.select("obs_id", "date", "station_id", "year", "month", "avg_temp",
+                         "avg_temp_historical", "std_temp_historical", "temp_anomaly",
+                         "is_significant_anomaly", "anomaly_score", "earthquake_count",
+                         "avg_magnitude", "max_magnitude")
+
+
 def sigma_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Temperatures outside the global mean plus or minus three deviations."""
     return anomalies.sigma_outliers(tables.silver_weather(spark, tables_dir))
@@ -210,3 +234,30 @@ f AS (SELECT obs_id, station_id, "date", avg_temp, avg_wind_speed, precipitation
       FROM w, p)
 SELECT * FROM f WHERE hot OR windy OR wet
 """)
+
+QUAKE_REGION_DAILY_SQL = tables.with_silver(f"WITH {REGION_DAILY_SQL}\nSELECT * FROM rd",
+                                            weather=False, quakes=True)
+
+LATITUDE_BAND_STATS_SQL = tables.with_silver("""
+WITH b AS (SELECT *, CASE WHEN NOT isnan(latitude)
+                          THEN CAST(floor(latitude / 5) * 5 AS INTEGER) END AS lat_band FROM w)
+SELECT lat_band, "month", avg(avg_temp) AS mean_temp_lat, stddev_samp(avg_temp) AS std_temp_lat
+FROM b WHERE lat_band IS NOT NULL GROUP BY 1, 2
+""")
+
+CLIMATOLOGY_ANOMALIES_SQL = tables.with_silver(f"""
+WITH st AS (
+  SELECT station_id, "month", avg(avg_temp) AS h, stddev_samp(avg_temp) AS s
+  FROM w GROUP BY 1, 2),
+qd AS (
+  SELECT {tables.UTC_DATE_SQL} AS "date", count(*) AS earthquake_count,
+         avg(magnitude) AS avg_magnitude, max(magnitude) AS max_magnitude
+  FROM q GROUP BY 1)
+SELECT obs_id, w."date", station_id, "year", w."month", avg_temp, h AS avg_temp_historical,
+       s AS std_temp_historical, avg_temp - h AS temp_anomaly,
+       abs(avg_temp - h) > s * 2 AS is_significant_anomaly,
+       CASE WHEN s > 0 THEN abs(avg_temp - h) / s ELSE 0.0 END AS anomaly_score,
+       coalesce(earthquake_count, 0) AS earthquake_count,
+       coalesce(avg_magnitude, 0.0) AS avg_magnitude, coalesce(max_magnitude, 0.0) AS max_magnitude
+FROM w JOIN st USING (station_id, "month") LEFT JOIN qd ON qd."date" = w."date"
+""", quakes=True)

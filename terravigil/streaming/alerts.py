@@ -265,10 +265,12 @@ def alert_hourly_profile(alerts: DataFrame) -> DataFrame:
 
 def latest_alerts(alerts: DataFrame, n: int = 10) -> DataFrame:
     """The newest ``n`` alerts by payload time (unparsable last), ties by
-    ``alert_id`` then ``offset``, ranked 1..n."""
+    ``alert_id``, ``offset`` and (when present) ``partition``, ranked 1..n."""
     ranked = alerts.withColumn("event_time", event_time("timestamp"))
     order = [F.col("event_time").desc_nulls_last(), F.col("alert_id").asc(),
              F.col("offset").asc()]
+    if "partition" in alerts.columns:
+        order.append(F.col("partition").asc())
     top = ranked.orderBy(*order).limit(n)
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order))).select(
         "rank", "alert_id", "event_time", "type", "severity", "region")
