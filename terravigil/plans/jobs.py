@@ -27,6 +27,21 @@ from terravigil.sources import lake, landing
 
 log = logging.getLogger(__name__)
 
+#: Rejected file names named in logs and job results; the written
+#: ``rejected_csv`` table lists all of them.
+REJECTED_SAMPLE = 100
+
+
+def _report_rejected(rejected: DataFrame) -> tuple[int, list[str]]:
+    names = rejected.select("file_name").distinct()
+    count = names.count()
+    sample = sorted(r.file_name for r in names.orderBy("file_name").limit(REJECTED_SAMPLE).collect())
+    for name in sample:
+        log.warning("rejected landed file without a recognised column: %s", name)
+    if count > len(sample):
+        log.warning("... and %d more rejected files", count - len(sample))
+    return count, sample
+
 
 def _layout_name(header: list[str]) -> str:
     return re.sub(r"[^0-9A-Za-z]+", "_", "-".join(header)).strip("_").lower() or "empty"
@@ -37,9 +52,9 @@ def run_ingest_job(lines: DataFrame, feed_documents: DataFrame, root: str,
     """Land raw inputs.
 
     Every recognised CSV header layout becomes one raw Parquet table of text
-    columns; files whose header has no recognised column are rejected and
-    named in the result and in ``raw/rejected_csv``.  Feed documents are
-    flattened to one row per feature and appended under
+    columns; files whose header has no recognised column are rejected, listed
+    in ``raw/rejected_csv`` and named in the log and the result.  Feed
+    documents are flattened to one row per feature and appended under
     ``ingest_date=<date>``: earlier days and earlier appends stay.
     """
     written = {}
@@ -50,13 +65,11 @@ def run_ingest_job(lines: DataFrame, feed_documents: DataFrame, root: str,
         lake.write_table(landing.raw_csv_table(lines, header), path)
         written[f"weather_csv/{_layout_name(header)}"] = path
     rejected = landing.rejected_files(lines)
-    rejected_names = sorted(r["file_name"] for r in rejected.select("file_name").distinct().collect())
-    for name in rejected_names:
-        log.warning("rejected landed file without a recognised column: %s", name)
     lake.write_table(rejected, f"{root}/raw/rejected_csv")
+    rejected_count, rejected_names = _report_rejected(rejected)
     flat = cleaning.flatten_feed(feed_documents)
     written["quake_feed"] = lake.append_by_ingest_date(flat, f"{root}/raw/quake_feed", ingest_date)
-    return {"written": written, "rejected": rejected_names}
+    return {"written": written, "rejected": rejected_names, "rejected_count": rejected_count}
 
 
 def run_cleaning_job(raw_weather: DataFrame, raw_quakes: DataFrame, root: str,
@@ -78,9 +91,7 @@ def run_normalization_job(lines: DataFrame, feed_documents: DataFrame, root: str
                           run_id: str) -> dict:
     """Loosely shaped landed files -> silver: weather by year, feed quakes
     (latest version per event) by date, and the list of rejected files."""
-    rejected = [r["file_name"] for r in landing.rejected_files(lines).collect()]
-    for name in rejected:
-        log.warning("rejected landed file without a recognised column: %s", name)
+    rejected_count, rejected = _report_rejected(landing.rejected_files(lines))
     weather = landing.normalize_landed_weather(lines)
     quakes = cleaning.normalize_feed_quakes(cleaning.flatten_feed(feed_documents))
     return {
@@ -89,6 +100,7 @@ def run_normalization_job(lines: DataFrame, feed_documents: DataFrame, root: str
         "quakes": lake.write_snapshot(quakes, f"{root}/silver", "quakes_feed", run_id,
                                       by=("date",)),
         "rejected": rejected,
+        "rejected_count": rejected_count,
     }
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from terravigil.functions import timeparts
 from terravigil.functions.schemas import FEED_DOCUMENT_SCHEMA
 from terravigil.operators.joins import join_small
+from terravigil.operators.windows import POS, row_positions
 
 # Header names, by priority, of each silver field.
 TEMP_F_COLUMN = "temp_f"
@@ -47,16 +48,18 @@ _PAD = r"^[ \t\r]+|[ \t\r]+$"
 def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of every landed text file under ``path``, numbered from 1.
 
-    Each file is read whole by one task (``wholetext``) so line numbers are
-    exact; landed files are small, one per poll or download.
+    Files are read as splittable text, so a large file is spread over many
+    tasks.  Lines are numbered per file with ``row_positions``: the start of
+    each split orders the splits, and the read order within a split (which
+    ``monotonically_increasing_id`` follows) orders its lines.
     """
-    files = (spark.read.option("wholetext", True).option("recursiveFileLookup", True)
-             .text(path).select(F.input_file_name().alias("file_name"), "value"))
-    lines = files.select(
-        "file_name", F.xxhash64("file_name").alias("file_id"),
-        F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), "\n")).alias("i", "line"))
-    return lines.select("file_id", "file_name", (F.col("i") + 1).cast("int").alias("line_no"),
-                        "line")
+    raw = (spark.read.option("recursiveFileLookup", True).text(path)
+           .select(F.col("_metadata.file_path").alias("file_name"),
+                   F.col("_metadata.file_block_start").alias("_split"),
+                   F.monotonically_increasing_id().alias("_seq"), F.col("value").alias("line")))
+    numbered = row_positions(raw, ["file_name"], "_split", ["_seq"])
+    return numbered.select(F.xxhash64("file_name").alias("file_id"), "file_name",
+                           (F.col(POS) + F.lit(1)).cast("int").alias("line_no"), "line")
 
 
 def split_cells(line: Column) -> Column:
@@ -194,9 +197,9 @@ def read_feed_documents(spark: SparkSession, path: str, multiline: bool = False)
 
 def landed_csv_sets(lines: DataFrame) -> DataFrame:
     """Recognised files grouped by header layout: one row per distinct header
-    with the files that share it."""
+    with the number of files that share it."""
     return (file_headers(lines).where("recognised")
-            .groupBy("header").agg(F.sort_array(F.collect_set("file_name")).alias("files")))
+            .groupBy("header").agg(F.count_distinct("file_id").alias("file_count")))
 
 
 def raw_csv_table(lines: DataFrame, header: Sequence[str]) -> DataFrame:

@@ -111,3 +111,24 @@ def test_raw_tables_per_layout(spark):
     raw = landing.raw_csv_table(lines, FILES["c.csv"][0].split(","))
     assert raw.columns[2:] == FILES["c.csv"][0].split(",")
     assert {r.NAME for r in raw.collect()} == {"Field, QX", 'Say "hi"'}
+
+
+def test_reading_landed_files_numbers_lines_across_splits(spark, tmp_path):
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    big = ["DATE,STATION,TEMP"] + [f"2020-01-{i % 28 + 1:02d},S{i % 5},{i / 10}" for i in range(3000)]
+    (folder / "big.csv").write_text("\n".join(big) + "\n")
+    (folder / "small.csv").write_text("date,station_id,temperature\r\n2020-01-01,X,1.0\r\n")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        lines = landing.read_landed_lines(spark, str(folder))
+        rows = lines.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    by_file = {}
+    for r in rows:
+        by_file.setdefault(r.file_name.rsplit("/", 1)[-1], {})[r.line_no] = r.line
+    assert by_file["big.csv"] == {i + 1: line for i, line in enumerate(big)}
+    assert by_file["small.csv"] == {1: "date,station_id,temperature", 2: "2020-01-01,X,1.0"}
+    assert len({r.file_id for r in rows}) == 2
