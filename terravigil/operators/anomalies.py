@@ -208,14 +208,20 @@ def latitude_band_stats(weather: DataFrame, width: int = 5) -> DataFrame:
                  F.stddev_samp("avg_temp").alias("std_temp_lat")))
 
 
+def attach_band_stats(weather: DataFrame, width: int = 5) -> DataFrame:
+    """Each row with its latitude band and the band's monthly statistics
+    (null when the latitude is)."""
+    stats = latitude_band_stats(weather, width)
+    banded = weather.withColumn("lat_band", rules.latitude_band("latitude", width))
+    return join_small(banded, stats, ["lat_band", "month"], how="left")
+
+
 def latitude_incoherence(weather: DataFrame, k: float = 3.0, two_sided: bool = False,
                          width: int = 5) -> DataFrame:
     """Flag rows warmer than their latitude band's monthly mean plus ``k``
     sample deviations (also colder ones with ``two_sided``); unknown is
     false.  Every row is kept."""
-    stats = latitude_band_stats(weather, width)
-    banded = weather.withColumn("lat_band", rules.latitude_band("latitude", width))
-    joined = join_small(banded, stats, ["lat_band", "month"], how="left")
+    joined = attach_band_stats(weather, width)
     warm = F.col("avg_temp") > F.col("mean_temp_lat") + F.col("std_temp_lat") * k
     cond = warm
     if two_sided:

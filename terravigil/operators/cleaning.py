@@ -55,6 +55,24 @@ def conform_weather(raw: DataFrame) -> DataFrame:
         F.col("INGESTION_TIMESTAMP").alias("ingestion_timestamp"), *extra)
 
 
+def filter_weather_ranges(df: DataFrame, allow_null: bool = False) -> DataFrame:
+    """Keep rows whose five measures lie in their closed validity ranges
+    (null passes only with ``allow_null``)."""
+    keep = None
+    for c, (low, high) in rules.WEATHER_RANGES.items():
+        cond = _in_range(c, low, high, allow_null)
+        keep = cond if keep is None else keep & cond
+    return df.where(keep)
+
+
+def derive_weather_fields(df: DataFrame) -> DataFrame:
+    """``avg_temp`` as the mean of max and min, and the date's calendar parts."""
+    d = F.col("date")
+    return df.withColumns({
+        "avg_temp": (F.col("max_temp") + F.col("min_temp")) / 2,
+        "year": F.year(d), "month": F.month(d), "day": F.dayofmonth(d)})
+
+
 def clean_weather(raw: DataFrame, fill_value: float | None = 0.0) -> DataFrame:
     """Silver weather: renamed, imputed, range-checked, with ``avg_temp`` and
     calendar parts.
@@ -66,14 +84,7 @@ def clean_weather(raw: DataFrame, fill_value: float | None = 0.0) -> DataFrame:
     """
     df = conform_weather(raw)
     df = df.withColumns({c: fill_missing(c, fill_value) for c in WEATHER_MEASURES})
-    keep = None
-    for c, (low, high) in rules.WEATHER_RANGES.items():
-        cond = _in_range(c, low, high, fill_value is None)
-        keep = cond if keep is None else keep & cond
-    d = F.col("date")
-    return df.where(keep).withColumns({
-        "avg_temp": (F.col("max_temp") + F.col("min_temp")) / 2,
-        "year": F.year(d), "month": F.month(d), "day": F.dayofmonth(d)})
+    return derive_weather_fields(filter_weather_ranges(df, allow_null=fill_value is None))
 
 
 def conform_quakes(raw: DataFrame) -> DataFrame:
@@ -91,19 +102,23 @@ def conform_quakes(raw: DataFrame) -> DataFrame:
         severity.alias("severity"))
 
 
+def filter_quake_ranges(df: DataFrame, allow_null_measures: bool = False) -> DataFrame:
+    """Keep physically possible quakes: magnitude, depth and coordinates in
+    their closed ranges.  A null position always drops."""
+    keep = None
+    for c, (low, high) in rules.QUAKE_RANGES.items():
+        cond = _in_range(c, low, high, allow_null_measures and c in ("magnitude", "depth"))
+        keep = cond if keep is None else keep & cond
+    return df.where(keep)
+
+
 def clean_quakes(raw: DataFrame, fill_value: float | None = 0.0) -> DataFrame:
     """Silver earthquakes: renamed, imputed, range-checked, with UTC calendar
     parts and the four-level intensity label."""
     df = conform_quakes(raw)
     df = df.withColumns({c: fill_missing(c, fill_value) for c in QUAKE_MEASURES})
-    keep = None
-    for c, (low, high) in rules.QUAKE_RANGES.items():
-        # Coordinates are never imputed, so a null position always drops.
-        allow_null = fill_value is None and c in ("magnitude", "depth")
-        cond = _in_range(c, low, high, allow_null)
-        keep = cond if keep is None else keep & cond
     ts = F.col("timestamp")
-    return df.where(keep).select(
+    return filter_quake_ranges(df, fill_value is None).select(
         "quake_id", "magnitude", "location", "timestamp", "longitude", "latitude",
         "depth", "gap", "rms", "ingestion_timestamp",
         timeparts.utc_year(ts).alias("year"), timeparts.utc_month(ts).alias("month"),

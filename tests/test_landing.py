@@ -132,3 +132,20 @@ def test_reading_landed_files_numbers_lines_across_splits(spark, tmp_path):
     assert by_file["big.csv"] == {i + 1: line for i, line in enumerate(big)}
     assert by_file["small.csv"] == {1: "date,station_id,temperature", 2: "2020-01-01,X,1.0"}
     assert len({r.file_id for r in rows}) == 2
+
+
+def test_frame_normalisation_resolves_columns_from_the_schema(spark):
+    from terravigil.operators.normalize import normalize_weather_frame
+    df = spark.createDataFrame([("2023-10-12 23:00:00", "S2", "17.5", "-31.25", "50.0", "9"),
+                                ("bad", "S2", "1", "2", "3", "4")],
+                               "DATE_TIME string, STATION_ID string, LAT string, LON string, "
+                               "temp_f string, TEMP string")
+    out = normalize_weather_frame(df).collect()
+    assert len(out) == 1 and out[0].temp_c == (50.0 - 32.0) * (5.0 / 9.0)
+    assert (out[0].station_id, out[0].latitude, out[0].year) == ("S2", 17.5, 2023)
+    bare = spark.createDataFrame([("2020-01-01", "1.5")], "date string, tmax string")
+    row = normalize_weather_frame(bare).first()
+    assert row.temp_c == 1.5 and row.station_id is None and row.latitude is None
+    filled = normalize_weather_frame(spark.createDataFrame([("x",)], "other string"),
+                                     defaults=True, as_of=dt.datetime(2025, 1, 1)).first()
+    assert filled.temp_c == 15.0 and filled.latitude == 0.0 and filled.station_id.startswith("GEN")
