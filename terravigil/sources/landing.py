@@ -101,15 +101,16 @@ def _first_present(header: Column, names: Sequence[str]) -> Column:
 def parsed_lines(lines: DataFrame) -> DataFrame:
     """Data lines of recognised files as maps from header name to cell text.
 
-    Missing cells are absent from the map, extra cells are ignored.
+    Every header name is a key; a missing cell maps to null and extra cells
+    are ignored.
     """
     headers = file_headers(lines).where("recognised").select("file_id", "header")
     data = lines.where(F.col("line_no") > 1).select(
         "file_id", "file_name", "line_no",
         split_cells(F.col("line")).alias("cells"))
     joined = join_small(data, headers, "file_id", how="inner")
-    n = F.least(F.size("header"), F.size("cells"))
-    fields = F.map_from_arrays(F.slice("header", 1, n), F.slice("cells", 1, n))
+    values = F.transform("header", lambda _, i: F.get(F.col("cells"), i))
+    fields = F.map_from_arrays(F.col("header"), values)
     return joined.select("file_id", "file_name", "line_no", "header", fields.alias("fields"))
 
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import os
 
 from pyspark.sql import functions as F
 
@@ -118,3 +119,15 @@ def test_quake_alerts(spark):
                               "depth double, timestamp timestamp, severity int")
     rows = alerts.quake_alerts(q).collect()
     assert [(r.alert_id, r.region, r.type, r.source) for r in rows] == [("q2", "Alaska", "Séisme", "USGS")]
+
+
+def test_archive_and_console_run_as_independent_queries(spark, tmp_path, capsys):
+    source = tmp_path / "incoming"
+    source.mkdir()
+    _messages(spark, VALUES[:3]).write.parquet(str(source / "b1"))
+    stream = alerts.replay_message_files(spark, str(source / "*"))
+    queries = alerts.run_alert_archive(spark, stream, str(tmp_path / "archive"),
+                                       str(tmp_path / "ckpt"), console=True, available_now=True)
+    assert len(queries) == 2 and len({q.id for q in queries}) == 2
+    assert os.path.isdir(tmp_path / "ckpt" / "archive") and os.path.isdir(tmp_path / "ckpt" / "console")
+    assert alerts.read_archive(spark, str(tmp_path / "archive")).count() == 3

@@ -149,3 +149,10 @@ def test_frame_normalisation_resolves_columns_from_the_schema(spark):
     filled = normalize_weather_frame(spark.createDataFrame([("x",)], "other string"),
                                      defaults=True, as_of=dt.datetime(2025, 1, 1)).first()
     assert filled.temp_c == 15.0 and filled.latitude == 0.0 and filled.station_id.startswith("GEN")
+
+
+def test_first_available_maps_missing_cells_to_null(spark):
+    rows = landing.first_available(_lines(spark), ["b.csv"]).collect()
+    short = [r for r in rows if r.line_no == 3][0]
+    assert set(short.fields) == {"DATE_TIME", "STATION_ID", "LAT", "LON", "temp_f"}
+    assert short.fields["temp_f"] is None
