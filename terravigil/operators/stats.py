@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terravigil.functions.stats import nan_to_null, pearson, two_sided_normal_p
+from terravigil.functions.stats import nan_to_null, two_sided_normal_p
 from terravigil.operators.joins import join_small, scalars
 
 WEATHER_MEASURES = ("avg_temp", "max_temp", "min_temp", "precipitation", "snow",

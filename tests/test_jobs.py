@@ -87,3 +87,15 @@ def test_lake_report_is_written_as_json(spark, inputs, tmp_path):
                                   str(tmp_path / "report"), dt.datetime(2025, 1, 1))
     back = spark.read.json(path).first()
     assert back.noaa_stats.total_records > 0 and " to " in back.noaa_stats.date_range
+
+
+def test_whole_lake_run(spark, inputs, tmp_path):
+    from terravigil.plans.run_lake import run_all
+    root = str(tmp_path / "lake")
+    out = run_all(spark, inputs[0], root, "20250101_000000", dt.datetime(2025, 1, 1),
+                  dt.date(2025, 1, 1))
+    assert set(out) == {"ingest", "normalization", "cleaning", "daily", "anomalies", "trends",
+                        "risk", "long_term", "report"}
+    summary = lake.read_snapshots(spark, f"{root}/gold/trends", "summary").first()
+    assert summary.nb_stations > 0
+    assert spark.read.json(out["report"]).count() == 1

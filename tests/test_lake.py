@@ -93,3 +93,37 @@ def test_profile_and_inventory(spark, tmp_path):
     on_disk = sum(os.path.getsize(os.path.join(dp, f)) for dp, _, fs in os.walk(f"{root}/beta")
                   for f in fs if not f.startswith(("_", ".")))
     assert inv["beta"].total_bytes == on_disk
+
+
+def test_readers_and_conditional_writes(spark, tmp_path):
+    from pyspark.sql import types as T
+    root = str(tmp_path)
+    schema = T.StructType([T.StructField("id", T.StringType())])
+    assert lake.read_layer(spark, f"{root}/none", missing_ok=True, schema=schema).count() == 0
+    with pytest.raises(Exception):
+        lake.read_layer(spark, f"{root}/none").count()
+    assert not lake.write_if_nonempty(_df(spark).where("false"), f"{root}/empty")
+    assert not os.path.exists(f"{root}/empty")
+    assert lake.write_if_nonempty(_df(spark), f"{root}/full")
+    assert lake.read_layer(spark, f"{root}/full").count() == 5
+    csv_dir = tmp_path / "landing_csv"
+    csv_dir.mkdir()
+    (csv_dir / "w.csv").write_text("DATE,STATION,TEMP\n2020-01-01,S1,1.5\n")
+    text = lake.read_weather_csv(spark, str(csv_dir))
+    assert dict(text.dtypes)["TEMP"] == "string"
+    typed = lake.read_weather_csv(spark, str(csv_dir), infer=True)
+    assert dict(typed.dtypes)["TEMP"] == "double"
+    (tmp_path / "empty_csv").mkdir()
+    (tmp_path / "empty_csv" / "e.csv").write_text("DATE,STATION,TEMP\n")
+    first = lake.read_first_available(
+        spark, [f"{root}/missing", str(tmp_path / "empty_csv"), str(csv_dir), f"{root}/full"])
+    assert first is not None and first.columns == ["DATE", "STATION", "TEMP"]
+    assert lake.read_first_available(spark, [f"{root}/missing"]) is None
+
+
+def test_sorted_rows_puts_nulls_last(spark):
+    from terravigil.operators.explore import sorted_rows
+    out = sorted_rows(_df(spark), ["v"], ascending=False, n=3).collect()
+    assert [r.id for r in out][:1] == ["a"] and all(r.v is not None for r in out[:3])
+    asc = sorted_rows(_df(spark), ["v", "id"]).collect()
+    assert asc[-1].v is None
