@@ -32,14 +32,30 @@ def station_trailing(weather: DataFrame, temp_rows: int = 30, precip_rows: int =
     return trailing_frames(positioned, STATION_KEYS, [
         ("avg_temp_30d", temp_rows, lambda: F.avg("avg_temp")),
         ("std_temp_30d", temp_rows, lambda: F.stddev_samp("avg_temp")),
+        ("rows_30d", temp_rows, lambda: F.count(F.lit(1))),
         ("avg_precip_10d", precip_rows, lambda: F.avg("precipitation")),
+        ("rows_10d", precip_rows, lambda: F.count(F.lit(1))),
     ], block_rows=block_rows)
 
 
-def temperature_anomalies_from(trailing: DataFrame, z: float = 3.0) -> DataFrame:
+def station_anomaly_candidates(trailing: DataFrame, z: float = 3.0,
+                               flood: float = 50.0) -> DataFrame:
+    """Rows of ``station_trailing`` on which either station detector fires;
+    both detectors can then be read from this (much smaller) frame."""
     s = F.col("std_temp_30d")
     score = F.when(s.isNull() | (s == 0), F.lit(0.0)).otherwise(
         F.abs((F.col("avg_temp") - F.col("avg_temp_30d")) / s))
+    p, m = F.col("precipitation"), F.col("avg_precip_10d")
+    return trailing.where((score > z) | ((p == 0) & (m == 0)) | (p > flood))
+
+
+def temperature_anomalies_from(trailing: DataFrame, z: float = 3.0,
+                               min_rows: int = 1) -> DataFrame:
+    """Rows scoring above ``z``; a frame shorter than ``min_rows`` scores 0."""
+    s = F.col("std_temp_30d")
+    short = F.col("rows_30d") < min_rows if min_rows > 1 else F.lit(False)
+    score = F.when(s.isNull() | (s == 0) | short, F.lit(0.0)).otherwise(
+        F.abs((F.col("avg_temp") - F.col("avg_temp_30d")) / s))
     return (trailing.withColumn("z_score", score).where(F.col("z_score") > z)
             .select("obs_id", "date", "station_id", "avg_temp", "avg_temp_30d", "z_score",
                     F.when(F.col("avg_temp") > F.col("avg_temp_30d"), "High")
@@ -48,17 +64,22 @@ def temperature_anomalies_from(trailing: DataFrame, z: float = 3.0) -> DataFrame
 
 
 def temperature_anomalies(weather: DataFrame, preceding: int = 30, z: float = 3.0,
-                          block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                          block_rows: int = DEFAULT_BLOCK_ROWS, min_rows: int = 1) -> DataFrame:
     """Rows whose ``avg_temp`` lies more than ``z`` trailing deviations from
     the trailing mean of its station (frame: the row and ``preceding`` rows
-    before it).  The score is 0 when the deviation is null or 0."""
+    before it).  The score is 0 when the deviation is null or 0, or the
+    frame has fewer than ``min_rows`` rows."""
     return temperature_anomalies_from(
-        station_trailing(weather, preceding, 0, block_rows), z)
+        station_trailing(weather, preceding, 0, block_rows), z, min_rows)
 
 
-def precipitation_anomalies_from(trailing: DataFrame, flood: float = 50.0) -> DataFrame:
+def precipitation_anomalies_from(trailing: DataFrame, flood: float = 50.0,
+                                 min_rows: int = 1) -> DataFrame:
+    """Drought and flood-risk rows; a drought needs a frame of at least
+    ``min_rows`` rows."""
     p, m = F.col("precipitation"), F.col("avg_precip_10d")
-    label = (F.when((p == 0) & (m == 0), "Sécheresse")
+    long_enough = F.col("rows_10d") >= min_rows if min_rows > 1 else F.lit(True)
+    label = (F.when((p == 0) & (m == 0) & long_enough, "Sécheresse")
              .when(p > flood, "Risque inondation"))
     return (trailing.withColumn("precip_anomaly_type", label)
             .where(F.col("precip_anomaly_type").isNotNull())
@@ -67,13 +88,14 @@ def precipitation_anomalies_from(trailing: DataFrame, flood: float = 50.0) -> Da
 
 
 def precipitation_anomalies(weather: DataFrame, preceding: int = 10, flood: float = 50.0,
-                            block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+                            block_rows: int = DEFAULT_BLOCK_ROWS, min_rows: int = 1) -> DataFrame:
     """Drought (no rain on the row and over the frame) and flood-risk (more
     than ``flood`` mm) rows per station over trailing ``preceding + 1`` rows."""
     positioned = row_positions(weather, STATION_KEYS, "date", ["obs_id"])
     trailing = trailing_frames(positioned, STATION_KEYS, [
-        ("avg_precip_10d", preceding, lambda: F.avg("precipitation"))], block_rows=block_rows)
-    return precipitation_anomalies_from(trailing, flood)
+        ("avg_precip_10d", preceding, lambda: F.avg("precipitation")),
+        ("rows_10d", preceding, lambda: F.count(F.lit(1)))], block_rows=block_rows)
+    return precipitation_anomalies_from(trailing, flood, min_rows)
 
 
 def seismic_swarms(quakes: DataFrame, preceding: int = 7, count: int = 10,

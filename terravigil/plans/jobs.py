@@ -23,6 +23,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from terravigil.operators import aggregates, anomalies, cleaning, explore, trends
+from terravigil.session import ensure_checkpoint_dir
 from terravigil.sources import lake, landing
 
 log = logging.getLogger(__name__)
@@ -124,11 +125,16 @@ def run_daily_job(weather: DataFrame, quakes: DataFrame, root: str, run_id: str)
 
 
 def run_anomaly_job(weather: DataFrame, quakes: DataFrame, root: str, run_id: str) -> dict:
-    """Temperature and precipitation anomalies (one pass over shared station
-    frames) and seismic swarms by region.  A detector with no rows writes
-    nothing."""
+    """Temperature and precipitation anomalies and seismic swarms by region.
+    A detector with no rows writes nothing.
+
+    Both station detectors share one pass of trailing frames: the rows on
+    which either fires are checkpointed (to the shared checkpoint folder,
+    which also cuts the lineage) and both outputs are read from them.
+    """
     gold = f"{root}/gold/anomalies"
-    frames = anomalies.station_trailing(weather)
+    ensure_checkpoint_dir(weather.sparkSession)
+    frames = anomalies.station_anomaly_candidates(anomalies.station_trailing(weather)).checkpoint()
     return {
         "temperature": lake.write_snapshot(anomalies.temperature_anomalies_from(frames), gold,
                                            "temperature", run_id, skip_empty=True),

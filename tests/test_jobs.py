@@ -99,3 +99,15 @@ def test_whole_lake_run(spark, inputs, tmp_path):
     summary = lake.read_snapshots(spark, f"{root}/gold/trends", "summary").first()
     assert summary.nb_stations > 0
     assert spark.read.json(out["report"]).count() == 1
+
+
+def test_anomaly_job_outputs_equal_the_queries(spark, inputs, tmp_path):
+    from terravigil.operators import anomalies
+    d = inputs[0]
+    w, q = tables.silver_weather(spark, d), tables.silver_quakes(spark, d)
+    jobs.run_anomaly_job(w, q, str(tmp_path), "r1")
+    for name, direct in (("temperature", anomalies.temperature_anomalies(w)),
+                         ("precipitation", anomalies.precipitation_anomalies(w))):
+        stored = lake.read_snapshots(spark, f"{tmp_path}/gold/anomalies", name)
+        assert sorted(map(tuple, stored.select(*direct.columns).collect()), key=str) == \
+            sorted(map(tuple, direct.collect()), key=str)

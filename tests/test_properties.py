@@ -46,3 +46,14 @@ def test_temperature_anomalies_match_pandas_and_ignore_partitioning(spark, data)
 
     assert run(df) == want
     assert run(df.repartition(5)) == want
+
+
+def test_min_rows_suppresses_short_frames(spark):
+    recs = [(i, dt.date(2020, 1, 1) + dt.timedelta(days=i), "A", t, 0.0, 0.0, 0.0)
+            for i, t in enumerate([0.0] * 11 + [50.0])]
+    df = spark.createDataFrame(recs, SCHEMA)
+    assert anomalies.temperature_anomalies(df).count() == 1
+    assert anomalies.temperature_anomalies(df, min_rows=20).count() == 0
+    dry = anomalies.precipitation_anomalies(df)
+    assert dry.count() == 12
+    assert anomalies.precipitation_anomalies(df, min_rows=5).count() == 8
