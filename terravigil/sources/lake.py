@@ -16,6 +16,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 COMPLETE_MARKER = "_COMPLETE"
 _EMPTY_MARK = "\u0000empty\u0000"
@@ -28,29 +29,24 @@ def new_run_id(now: datetime | None = None) -> str:
     return now.astimezone(timezone.utc).strftime("%Y%m%d_%H%M%S")
 
 
-# ---------------------------------------------------------------- file system
+# ---------------------------------------------------------------- markers
 
-def _jvm_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+MARKER_SCHEMA = T.StructType([T.StructField(RUN_COLUMN, T.StringType()),
+                              T.StructField("completed_at", T.TimestampType())])
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _jvm_path(spark, path)
-    return bool(fs.exists(p))
-
-
-def _touch(spark: SparkSession, path: str) -> None:
-    p, fs = _jvm_path(spark, path)
-    fs.create(p, True).close()
+def _readable(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
+    """Whether ``path`` exists for the given reader (metadata only)."""
+    try:
+        spark.read.format(fmt).load(path).schema
+        return True
+    except AnalysisException:
+        return False
 
 
-def _list_dirs(spark: SparkSession, path: str) -> list[str]:
-    p, fs = _jvm_path(spark, path)
-    if not fs.exists(p):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+def _write_marker(spark: SparkSession, target: str, run_id: str) -> None:
+    marker = spark.createDataFrame([(run_id, datetime.now(timezone.utc))], MARKER_SCHEMA)
+    marker.coalesce(1).write.mode("overwrite").json(f"{target}/{COMPLETE_MARKER}")
 
 
 # ---------------------------------------------------------------- readers
@@ -62,7 +58,7 @@ def read_layer(spark: SparkSession, path: str, missing_ok: bool = False,
     A missing path raises, unless ``missing_ok``, in which case an empty
     frame of ``schema`` is returned.
     """
-    if missing_ok and not path_exists(spark, path):
+    if missing_ok and not _readable(spark, path):
         if schema is None:
             raise ValueError("missing_ok needs a schema for the empty result")
         return spark.createDataFrame([], schema)
@@ -85,8 +81,6 @@ def read_first_available(spark: SparkSession, paths: Sequence[str]) -> DataFrame
     """The first of ``paths`` that exists, is readable and has a row; CSV when
     the path mentions ``csv``, Parquet otherwise.  ``None`` if none does."""
     for path in paths:
-        if not path_exists(spark, path):
-            continue
         fmt = "csv" if "csv" in path.lower() else "parquet"
         reader = spark.read.format(fmt)
         if fmt == "csv":
@@ -95,7 +89,7 @@ def read_first_available(spark: SparkSession, paths: Sequence[str]) -> DataFrame
             df = reader.load(path)
             if not df.isEmpty():
                 return df
-        except Exception:  # an unreadable candidate: try the next one
+        except (AnalysisException, OSError):  # missing or unreadable: try the next one
             continue
     return None
 
@@ -142,7 +136,9 @@ def write_snapshot(df: DataFrame, root: str, name: str, run_id: str,
     """Write one run of dataset ``name`` under ``root/name/run_id=<run_id>/``.
 
     The run becomes visible to ``read_snapshots`` only once its
-    ``_COMPLETE`` marker exists, which is written after all data files.
+    ``_COMPLETE`` marker (a one-row table naming the run) exists, which is
+    written after all data files.  Readers of the dataset itself skip the
+    marker, as Spark skips folders whose names start with ``_``.
     """
     if not re.fullmatch(r"[0-9A-Za-z_\-]+", run_id):
         raise ValueError(f"run id {run_id!r} must be letters, digits, '_' or '-'")
@@ -153,18 +149,19 @@ def write_snapshot(df: DataFrame, root: str, name: str, run_id: str,
         write_partitioned(df, target, by)
     else:
         write_table(df, target)
-    _touch(df.sparkSession, f"{target}/{COMPLETE_MARKER}")
+    _write_marker(df.sparkSession, target, run_id)
     return target
 
 
 def complete_runs(spark: SparkSession, root: str, name: str) -> list[str]:
-    """Run ids of ``name`` whose marker exists, oldest first."""
-    base = f"{root.rstrip('/')}/{name}"
-    runs = []
-    for d in _list_dirs(spark, base):
-        if d.startswith(f"{RUN_COLUMN}=") and path_exists(spark, f"{base}/{d}/{COMPLETE_MARKER}"):
-            runs.append(d.split("=", 1)[1])
-    return sorted(runs)
+    """Run ids of ``name`` whose marker exists, oldest first (one small row
+    per run is read)."""
+    pattern = f"{root.rstrip('/')}/{name}/{RUN_COLUMN}=*/{COMPLETE_MARKER}"
+    try:
+        markers = spark.read.schema(MARKER_SCHEMA).json(pattern)
+        return sorted({r[RUN_COLUMN] for r in markers.select(RUN_COLUMN).collect()})
+    except AnalysisException:
+        return []
 
 
 def read_snapshots(spark: SparkSession, root: str, name: str, which: str = "latest") -> DataFrame:
