@@ -186,6 +186,16 @@ def anomaly_quake_correlation(joined: DataFrame) -> DataFrame:
         pearson("anomaly_score", "earthquake_count").alias("corr_score_earthquake_count"))
 
 
+def station_anomaly_share(scored: DataFrame) -> DataFrame:
+    """Per station and calendar month: observations, significant anomalies
+    and their share (unknown significance counts as not significant)."""
+    return (scored.groupBy("station_id", "month")
+            .agg(F.count(F.lit(1)).alias("observations"),
+                 F.count_if(F.col("is_significant_anomaly")).alias("significant_anomalies"))
+            .withColumn("anomaly_share", F.try_divide(
+                F.col("significant_anomalies").cast("double"), F.col("observations"))))
+
+
 def anomaly_summary(scored: DataFrame) -> DataFrame:
     return scored.agg(
         F.count(F.lit(1)).alias("total_records"),

@@ -73,6 +73,11 @@ def alert_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return explore.value_counts(parsed_alerts(spark, tables_dir), "type", "alert_count")
 
 
+def alert_region_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alert counts, mean severity and time span per normalised region and type."""
+    return alerts.alert_region_activity(parsed_alerts(spark, tables_dir))
+
+
 def alert_hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alerts per UTC hour of the payload time."""
     return alerts.alert_hourly_profile(parsed_alerts(spark, tables_dir))
@@ -195,3 +200,9 @@ SELECT quake_id AS alert_id, 'Séisme' AS "type", 'USGS' AS "source", severity,
        {tables.REGION_SQL} AS region, latitude, longitude, magnitude, depth, "timestamp"
 FROM q WHERE magnitude > 4.5
 """, weather=False, quakes=True)
+
+ALERT_REGION_ACTIVITY_SQL = _PARSED_SQL + """
+SELECT lower(trim(region)) AS region_key, "type", count(*) AS alert_count,
+       avg(severity) AS mean_severity, min(event_time) AS first_alert, max(event_time) AS last_alert
+FROM a GROUP BY 1, 2
+"""

@@ -83,6 +83,12 @@ def climatology_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
                          "avg_magnitude", "max_magnitude")
 
 
+def station_anomaly_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of significant station-month anomalies per station and month."""
+    return anomalies.station_anomaly_share(
+        anomalies.climatology_anomalies(tables.silver_weather(spark, tables_dir)))
+
+
 def sigma_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Temperatures outside the global mean plus or minus three deviations."""
     return anomalies.sigma_outliers(tables.silver_weather(spark, tables_dir))
@@ -261,3 +267,12 @@ SELECT obs_id, w."date", station_id, "year", w."month", avg_temp, h AS avg_temp_
        coalesce(avg_magnitude, 0.0) AS avg_magnitude, coalesce(max_magnitude, 0.0) AS max_magnitude
 FROM w JOIN st USING (station_id, "month") LEFT JOIN qd ON qd."date" = w."date"
 """, quakes=True)
+
+STATION_ANOMALY_SHARE_SQL = tables.with_silver("""
+WITH st AS (SELECT station_id, "month", avg(avg_temp) AS h, stddev_samp(avg_temp) AS s
+            FROM w GROUP BY 1, 2)
+SELECT station_id, "month", count(*) AS observations,
+       count(*) FILTER (WHERE abs(avg_temp - h) > s * 2) AS significant_anomalies,
+       (count(*) FILTER (WHERE abs(avg_temp - h) > s * 2)) / count(*) AS anomaly_share
+FROM w JOIN st USING (station_id, "month") GROUP BY 1, 2
+""")

@@ -257,6 +257,17 @@ def alert_severity_daily(alerts: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("alert_count"))
 
 
+def alert_region_activity(alerts: DataFrame) -> DataFrame:
+    """Alerts per region (trimmed of spaces, lower-cased, so padded or
+    re-cased spellings meet) and type: count, mean severity, and first and
+    last payload time."""
+    t = event_time("timestamp")
+    return (alerts.withColumns({"region_key": F.lower(F.trim("region")), "_t": t})
+            .groupBy("region_key", "type")
+            .agg(F.count(F.lit(1)).alias("alert_count"), F.avg("severity").alias("mean_severity"),
+                 F.min("_t").alias("first_alert"), F.max("_t").alias("last_alert")))
+
+
 def alert_hourly_profile(alerts: DataFrame) -> DataFrame:
     hour = timeparts.utc_hour(event_time("timestamp"))
     return (alerts.select(hour.alias("hour")).where(F.col("hour").isNotNull())
