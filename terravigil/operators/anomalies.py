@@ -22,20 +22,26 @@ from terravigil.operators.windows import (DEFAULT_BLOCK_ROWS, row_positions,
 STATION_KEYS = ("station_id",)
 
 
-def station_trailing(weather: DataFrame, temp_rows: int = 30, precip_rows: int = 10,
-                     block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+def station_trailing(weather: DataFrame, temp_rows: int | None = 30,
+                     precip_rows: int | None = 10, block_rows: int = DEFAULT_BLOCK_ROWS,
+                     counts: bool = False) -> DataFrame:
     """Per station, ordered by date then ``obs_id``: the trailing mean and
     sample deviation of ``avg_temp`` over the row and ``temp_rows`` before it,
-    and the trailing mean precipitation over ``precip_rows`` before it.
-    Frames ignore date gaps and are shorter at a station's start."""
+    and the trailing mean precipitation over ``precip_rows`` before it
+    (``None`` skips a measure).  Frames ignore date gaps and are shorter at a
+    station's start; ``counts`` adds each frame's length."""
+    frames = []
+    if temp_rows is not None:
+        frames += [("avg_temp_30d", temp_rows, lambda: F.avg("avg_temp")),
+                   ("std_temp_30d", temp_rows, lambda: F.stddev_samp("avg_temp"))]
+        if counts:
+            frames.append(("rows_30d", temp_rows, lambda: F.count(F.lit(1))))
+    if precip_rows is not None:
+        frames.append(("avg_precip_10d", precip_rows, lambda: F.avg("precipitation")))
+        if counts:
+            frames.append(("rows_10d", precip_rows, lambda: F.count(F.lit(1))))
     positioned = row_positions(weather, STATION_KEYS, "date", ["obs_id"])
-    return trailing_frames(positioned, STATION_KEYS, [
-        ("avg_temp_30d", temp_rows, lambda: F.avg("avg_temp")),
-        ("std_temp_30d", temp_rows, lambda: F.stddev_samp("avg_temp")),
-        ("rows_30d", temp_rows, lambda: F.count(F.lit(1))),
-        ("avg_precip_10d", precip_rows, lambda: F.avg("precipitation")),
-        ("rows_10d", precip_rows, lambda: F.count(F.lit(1))),
-    ], block_rows=block_rows)
+    return trailing_frames(positioned, STATION_KEYS, frames, block_rows=block_rows)
 
 
 def station_anomaly_candidates(trailing: DataFrame, z: float = 3.0,
@@ -70,7 +76,7 @@ def temperature_anomalies(weather: DataFrame, preceding: int = 30, z: float = 3.
     before it).  The score is 0 when the deviation is null or 0, or the
     frame has fewer than ``min_rows`` rows."""
     return temperature_anomalies_from(
-        station_trailing(weather, preceding, 0, block_rows), z, min_rows)
+        station_trailing(weather, preceding, None, block_rows, counts=min_rows > 1), z, min_rows)
 
 
 def precipitation_anomalies_from(trailing: DataFrame, flood: float = 50.0,
@@ -91,10 +97,7 @@ def precipitation_anomalies(weather: DataFrame, preceding: int = 10, flood: floa
                             block_rows: int = DEFAULT_BLOCK_ROWS, min_rows: int = 1) -> DataFrame:
     """Drought (no rain on the row and over the frame) and flood-risk (more
     than ``flood`` mm) rows per station over trailing ``preceding + 1`` rows."""
-    positioned = row_positions(weather, STATION_KEYS, "date", ["obs_id"])
-    trailing = trailing_frames(positioned, STATION_KEYS, [
-        ("avg_precip_10d", preceding, lambda: F.avg("precipitation")),
-        ("rows_10d", preceding, lambda: F.count(F.lit(1)))], block_rows=block_rows)
+    trailing = station_trailing(weather, None, preceding, block_rows, counts=min_rows > 1)
     return precipitation_anomalies_from(trailing, flood, min_rows)
 
 

@@ -131,3 +131,18 @@ def test_archive_and_console_run_as_independent_queries(spark, tmp_path, capsys)
     assert len(queries) == 2 and len({q.id for q in queries}) == 2
     assert os.path.isdir(tmp_path / "ckpt" / "archive") and os.path.isdir(tmp_path / "ckpt" / "console")
     assert alerts.read_archive(spark, str(tmp_path / "archive")).count() == 3
+
+
+def test_filters_run_on_a_stream_too(spark, tmp_path):
+    source = tmp_path / "incoming"
+    source.mkdir()
+    _messages(spark, VALUES).write.parquet(str(source / "b1"))
+    stream = alerts.replay_message_files(spark, str(source / "*"))
+    assert stream.isStreaming
+    selected = alerts.filter_alerts(
+        alerts.default_alert_fields(alerts.valid_alerts(alerts.parse_alerts(stream))), 2, ["Séisme"])
+    q = (selected.writeStream.format("memory").queryName("filtered_alerts")
+         .option("checkpointLocation", str(tmp_path / "ckpt")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = spark.sql("SELECT alert_id FROM filtered_alerts").collect()
+    assert [r.alert_id for r in got] == ["a1", "a1"]
