@@ -75,15 +75,6 @@ def quake_intensity_fine(mag: Column | str) -> Column:
     return expr
 
 
-def quake_intensity_ordinal(label: Column | str) -> Column:
-    """1..6 for the fine classes in ascending order, null otherwise."""
-    c = _col(label)
-    expr = None
-    for i, (name, _, _) in enumerate(FINE_INTENSITY_CLASSES, start=1):
-        expr = F.when(c == name, i) if expr is None else expr.when(c == name, i)
-    return expr
-
-
 def severity_from_magnitude(mag: Column | str) -> Column:
     """1..5 severity scale used when a catalogue carries none."""
     m = _col(mag)

@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from terravigil.functions import rules
+from terravigil.functions import rules, timeparts
 from terravigil.functions.stats import ols_slope
 from terravigil.operators.anomalies import top_ranked
 
@@ -208,7 +208,7 @@ def monthly_series(weather: DataFrame) -> DataFrame:
     return (weather.groupBy("year", "month")
             .agg(F.avg("avg_temp").alias("avg_monthly_temp"),
                  F.avg("precipitation").alias("avg_monthly_precip"))
-            .select("year", "month", F.make_date("year", "month", F.lit(1)).alias("date"),
+            .select("year", "month", timeparts.start_of_month("year", "month").alias("date"),
                     "avg_monthly_temp", "avg_monthly_precip"))
 
 

@@ -146,3 +146,14 @@ def test_filters_run_on_a_stream_too(spark, tmp_path):
     q.awaitTermination()
     got = spark.sql("SELECT alert_id FROM filtered_alerts").collect()
     assert [r.alert_id for r in got] == ["a1", "a1"]
+
+
+def test_published_files_read_back_as_messages(spark, tmp_path):
+    parsed = alerts.valid_alerts(alerts.parse_alerts(_messages(spark, VALUES)))
+    encoded = alerts.encode_alerts(alerts.default_alert_fields(parsed))
+    path = alerts.publish_to_files(encoded, str(tmp_path / "topic"))
+    alerts.publish_to_files(encoded, path)
+    back = spark.read.parquet(path)
+    assert back.count() == 2 * encoded.count()
+    again = alerts.valid_alerts(alerts.parse_alerts(back))
+    assert again.count() == back.count()
