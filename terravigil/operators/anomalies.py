@@ -16,7 +16,7 @@ from terravigil.functions import rules
 from terravigil.operators import aggregates
 from terravigil.functions.stats import pearson
 from terravigil.operators.joins import join_small, scalars
-from terravigil.operators.windows import (DEFAULT_BLOCK_ROWS, row_positions,
+from terravigil.operators.windows import (DEFAULT_BLOCK_ROWS, station_day_positions,
                                           trailing_frames)
 
 STATION_KEYS = ("station_id",)
@@ -40,7 +40,7 @@ def station_trailing(weather: DataFrame, temp_rows: int | None = 30,
         frames.append(("avg_precip_10d", precip_rows, lambda: F.avg("precipitation")))
         if counts:
             frames.append(("rows_10d", precip_rows, lambda: F.count(F.lit(1))))
-    positioned = row_positions(weather, STATION_KEYS, "date", ["obs_id"])
+    positioned = station_day_positions(weather, STATION_KEYS, "date", "obs_id")
     return trailing_frames(positioned, STATION_KEYS, frames, block_rows=block_rows)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from terravigil.functions import rules, timeparts
 from terravigil.functions.stats import rounded_mean
 from terravigil.operators.joins import join_small
-from terravigil.operators.windows import row_positions
+from terravigil.operators.windows import station_day_positions
 
 # Marker colour of each fine intensity class on maps; grey for no class.
 INTENSITY_COLOURS = {
@@ -67,11 +67,11 @@ def recent_quakes(quakes: DataFrame, as_of: datetime, days: int = 30,
 def station_series(weather: DataFrame, station: str) -> DataFrame:
     """One station's rows numbered 1.. by date then ``obs_id``.
 
-    The numbering uses ``row_positions``, so a station holding most of the
+    The numbering uses ``station_day_positions``, so a station holding most of the
     data is still numbered in parallel.
     """
     one = weather.where(F.col("station_id") == station)
-    return row_positions(one, ["station_id"], "date", ["obs_id"]).withColumn(
+    return station_day_positions(one, ["station_id"], "date", "obs_id").withColumn(
         "seq", F.col("_pos") + F.lit(1)).drop("_pos")
 
 

@@ -7,9 +7,11 @@ frames in bounded pieces:
 
 1. ``row_positions`` numbers each row within its key by the sort order.  It
    counts rows per (key, coarse order value) with a partial aggregate, turns
-   the counts into running offsets with a window over those counts (one row
-   per key and coarse value, e.g. per station and day, bounded by the
-   calendar), and adds a ``row_number`` within each (key, coarse value).
+   the counts into running offsets with a window over those counts (one
+   small row per key and coarse value), and adds a ``row_number`` within
+   each (key, coarse value).  Station rows use (day, id bucket) as the
+   coarse value, so even a hot station's busiest day is ranked in pieces of
+   at most ``ID_BUCKET_SIZE`` ids.
 2. ``trailing_frames`` cuts each key's numbered rows into blocks of
    ``block_rows`` rows, copies the last ``preceding`` rows of every block into
    the next block as read-only context, and evaluates the frame per
@@ -28,24 +30,33 @@ from terravigil.operators.joins import join_small
 
 #: Rows per block of a trailing frame.
 DEFAULT_BLOCK_ROWS = 50_000
+#: Observation ids per ranking group within one station and day (2^16).
+ID_BUCKET_BITS = 16
+ID_BUCKET_SIZE = 1 << ID_BUCKET_BITS
 
 POS = "_pos"
 _BLOCK = "_block"
 _CONTEXT = "_context"
 
 
-def row_positions(df: DataFrame, keys: Sequence[str], coarse: str,
+def row_positions(df: DataFrame, keys: Sequence[str], coarse: str | Sequence[str],
                   fine: Sequence[str] = (), name: str = POS) -> DataFrame:
     """Add the 0-based position of each row within ``keys`` ordered by
-    ``(coarse, *fine)``.  Rows that tie on the whole order get distinct,
-    consecutive positions in arbitrary order."""
+    ``(*coarse, *fine)``.  Rows that tie on the whole order get distinct,
+    consecutive positions in arbitrary order.
+
+    ``coarse`` columns should be few-valued per key (a day, a file split):
+    the running offsets are a window over one count row per key and coarse
+    value, and the ``row_number`` runs within one key and coarse value.
+    """
     keys = list(keys)
-    counts = df.groupBy(*keys, coarse).agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.partitionBy(*keys).orderBy(coarse)
+    coarse = [coarse] if isinstance(coarse, str) else list(coarse)
+    counts = df.groupBy(*keys, *coarse).agg(F.count(F.lit(1)).alias("_n"))
+    running = Window.partitionBy(*keys).orderBy(*coarse)
     offsets = counts.select(
-        *keys, coarse, (F.sum("_n").over(running) - F.col("_n")).alias("_base"))
-    based = join_small(df, offsets, [*keys, coarse], how="inner")
-    within = Window.partitionBy(*keys, coarse).orderBy(*(fine or [coarse]))
+        *keys, *coarse, (F.sum("_n").over(running) - F.col("_n")).alias("_base"))
+    based = join_small(df, offsets, [*keys, *coarse], how="inner")
+    within = Window.partitionBy(*keys, *coarse).orderBy(*(fine or coarse))
     return based.withColumn(
         name, F.col("_base") + F.row_number().over(within) - F.lit(1)).drop("_base")
 
@@ -78,3 +89,14 @@ def trailing_frames(positioned: DataFrame, keys: Sequence[str],
         out: agg().over(ordered.rowsBetween(-preceding, 0))
         for out, preceding, agg in frames})
     return evaluated.where(~F.col(_CONTEXT)).drop(_BLOCK, _CONTEXT)
+
+
+def station_day_positions(df: DataFrame, keys: Sequence[str] = ("station_id",),
+                          day: str = "date", order_id: str = "obs_id") -> DataFrame:
+    """``row_positions`` by day then id, ranking each day in id buckets.
+
+    The bucket (the id shifted right by ``ID_BUCKET_BITS``) grows with the
+    id, so ordering by (day, bucket, id) is ordering by (day, id).
+    """
+    bucketed = df.withColumn("_id_bucket", F.shiftright(F.col(order_id), ID_BUCKET_BITS))
+    return row_positions(bucketed, keys, [day, "_id_bucket"], [order_id]).drop("_id_bucket")
