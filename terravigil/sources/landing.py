@@ -193,7 +193,7 @@ def read_feed_documents(spark: SparkSession, path: str, multiline: bool = False)
     reader = spark.read.schema(FEED_DOCUMENT_SCHEMA)
     if multiline:
         reader = reader.option("multiLine", True)
-    return reader.json(path).withColumn("file_name", F.input_file_name())
+    return reader.json(path).withColumn("file_name", F.col("_metadata.file_path"))
 
 
 def landed_csv_sets(lines: DataFrame) -> DataFrame:

@@ -156,3 +156,26 @@ def test_first_available_maps_missing_cells_to_null(spark):
     short = [r for r in rows if r.line_no == 3][0]
     assert set(short.fields) == {"DATE_TIME", "STATION_ID", "LAT", "LON", "temp_f"}
     assert short.fields["temp_f"] is None
+
+
+def test_feed_documents_read_with_fixed_schema(spark, tmp_path):
+    import json
+    from terravigil.operators.cleaning import flatten_feed
+    # A made-up feed document for the test, with an extra unknown property.
+    doc = {"type": "FeatureCollection", "metadata": {"generated": 1, "count": 1},
+           "features": [{"type": "Feature", "id": "ev1",
+                         "properties": {"mag": 4.0, "time": 1700000000000, "updated": 5,
+                                        "place": " 10 km N of X ", "unknown": "x"},
+                         "geometry": {"type": "Point", "coordinates": [1.5, 2.5, 10.0]}}]}
+    compact = tmp_path / "compact"
+    compact.mkdir()
+    (compact / "a.json").write_text(json.dumps(doc) + "\n")
+    pretty = tmp_path / "pretty"
+    pretty.mkdir()
+    (pretty / "b.json").write_text(json.dumps(doc, indent=2))
+    for folder, multiline in ((compact, False), (pretty, True)):
+        docs = landing.read_feed_documents(spark, str(folder), multiline=multiline)
+        row = flatten_feed(docs).first()
+        assert (row.event_id, row.mag, row.place, row.latitude, row.depth_km) == (
+            "ev1", 4.0, " 10 km N of X ", 2.5, 10.0)
+        assert row.file_name.endswith(".json")
