@@ -4,6 +4,8 @@ import datetime as dt
 import json
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from terravigil.functions.schemas import ALERT_FIELDS, MESSAGE_SCHEMA
@@ -157,3 +159,15 @@ def test_published_files_read_back_as_messages(spark, tmp_path):
     assert back.count() == 2 * encoded.count()
     again = alerts.valid_alerts(alerts.parse_alerts(back))
     assert again.count() == back.count()
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_archive_query_equals_batch_parse(spark, data_root, scale):
+    from terravigil.plans import alert_queries, tables
+    folder = os.path.join(data_root, scale)
+    if not os.path.isdir(folder):
+        folder = os.path.join(os.path.dirname(data_root.rstrip("/")), scale)
+    streamed = alert_queries.alert_stream_archive(spark, folder).drop("processing_timestamp")
+    batch = alerts.archive_rows(tables.load(spark, folder, tables.ALERT_MESSAGES)).drop(
+        "processing_timestamp").select(*streamed.columns)
+    assert sorted(map(tuple, streamed.collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
