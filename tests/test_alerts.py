@@ -5,7 +5,6 @@ import json
 import os
 
 import pytest
-
 from pyspark.sql import functions as F
 
 from terravigil.functions.schemas import ALERT_FIELDS, MESSAGE_SCHEMA
