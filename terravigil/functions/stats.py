@@ -68,3 +68,9 @@ def rounded_mean(c: Column | str, places: int) -> Column:
     rounded the same way whatever order the partial sums arrive in.
     """
     return F.bround(F.avg(_col(c).cast("decimal(38,10)")), places).cast("double")
+
+
+def exact_sum(c: Column | str) -> Column:
+    """Sum of readings computed on decimals, so a total is exact and the
+    same whatever order partial sums meet in; returned as a double."""
+    return F.sum(_col(c).cast("decimal(38,10)")).cast("double")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terravigil.functions import rules, timeparts
+from terravigil.functions.stats import exact_sum
 
 
 def weather_daily(weather: DataFrame) -> DataFrame:
@@ -25,8 +26,8 @@ def weather_daily(weather: DataFrame) -> DataFrame:
                  F.avg("min_temp").alias("avg_min_temp"),
                  F.avg("avg_temp").alias("avg_daily_temp"),
                  F.avg("avg_wind_speed").alias("avg_wind_speed"),
-                 F.sum("precipitation").alias("total_precipitation"),
-                 F.sum("snow").alias("total_snow"),
+                 exact_sum("precipitation").alias("total_precipitation"),
+                 exact_sum("snow").alias("total_snow"),
                  F.count(F.lit(1)).alias("measurement_count"))
             .select("date", "station_id", F.year(d).alias("year"), F.month(d).alias("month"),
                     F.dayofmonth(d).alias("day"), "avg_max_temp", "avg_min_temp",

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terravigil.functions import rules, timeparts
-from terravigil.functions.stats import rounded_mean
+from terravigil.functions.stats import exact_sum, rounded_mean
 from terravigil.operators.joins import join_small
 from terravigil.operators.windows import station_day_positions
 
@@ -105,7 +105,7 @@ def weather_kpis(weather: DataFrame) -> DataFrame:
         F.avg("avg_temp").alias("mean_temp"),
         F.avg("humidity").alias("mean_humidity"),
         F.max("avg_wind_speed").alias("max_wind"),
-        F.sum("precipitation").alias("total_precipitation"))
+        exact_sum("precipitation").alias("total_precipitation"))
 
 
 def quake_kpis(quakes: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from terravigil.functions.stats import nan_to_null, two_sided_normal_p
+from terravigil.functions.stats import exact_sum, nan_to_null, two_sided_normal_p
 from terravigil.operators.joins import join_small, scalars
 
 WEATHER_MEASURES = ("avg_temp", "max_temp", "min_temp", "precipitation", "snow",
@@ -225,5 +225,5 @@ def magnitude_density(df: DataFrame, cell_deg: float = 1.0) -> DataFrame:
             .groupBy(F.floor(lat / cell_deg).cast("int").alias("cell_lat"),
                      F.floor(lon / cell_deg).cast("int").alias("cell_lon"))
             .agg(F.count(F.lit(1)).alias("quake_count"),
-                 F.sum("magnitude").alias("magnitude_sum")))
+                 exact_sum("magnitude").alias("magnitude_sum")))
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from terravigil.functions import rules, timeparts
-from terravigil.functions.stats import ols_slope
+from terravigil.functions.stats import exact_sum, ols_slope
 from terravigil.operators.anomalies import top_ranked
 
 WELL_OBSERVED = 50
@@ -26,8 +26,8 @@ def climate_monthly(weather: DataFrame) -> DataFrame:
         F.avg("avg_temp").alias("avg_monthly_temp"),
         F.avg("max_temp").alias("avg_max_temp"),
         F.avg("min_temp").alias("avg_min_temp"),
-        F.sum("precipitation").alias("total_precipitation"),
-        F.sum("snow").alias("total_snow"),
+        exact_sum("precipitation").alias("total_precipitation"),
+        exact_sum("snow").alias("total_snow"),
         F.avg("avg_wind_speed").alias("avg_wind_speed"),
         F.count(F.lit(1)).alias("measurement_count"))
 
@@ -53,7 +53,7 @@ def climate_yearly(monthly: DataFrame) -> DataFrame:
     """Yearly figures as unweighted means (and a sum) of monthly figures."""
     return monthly.groupBy("year").agg(
         F.avg("avg_monthly_temp").alias("avg_yearly_temp"),
-        F.sum("total_precipitation").alias("total_yearly_precipitation"),
+        exact_sum("total_precipitation").alias("total_yearly_precipitation"),
         F.avg("avg_wind_speed").alias("avg_yearly_wind_speed"))
 
 

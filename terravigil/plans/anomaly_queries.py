@@ -8,16 +8,19 @@ from terravigil.operators import aggregates, anomalies
 from terravigil.plans import tables
 
 
+@tables.presented
 def anomaly_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Temperature anomalies against each station's trailing 31 observations."""
     return anomalies.temperature_anomalies(tables.silver_weather(spark, tables_dir))
 
 
+@tables.presented
 def precipitation_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drought and flood-risk observations against the trailing 11 observations."""
     return anomalies.precipitation_anomalies(tables.silver_weather(spark, tables_dir))
 
 
+@tables.presented
 def seismic_swarms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Region-days with unusually many earthquakes."""
     return anomalies.seismic_swarms(tables.silver_quakes(spark, tables_dir))
@@ -28,49 +31,58 @@ def _quake_day_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
                                           tables.silver_quakes(spark, tables_dir))
 
 
+@tables.presented
 def compound_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Significant station-month anomalies on earthquake days, with a risk score."""
     return anomalies.high_risk_observations(_quake_day_scores(spark, tables_dir))
 
 
+@tables.presented
 def anomaly_quake_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Correlations of temperature anomalies with same-day earthquake activity."""
     return anomalies.anomaly_quake_correlation(_quake_day_scores(spark, tables_dir))
 
 
+@tables.presented
 def anomaly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-row summary of station-month anomalies over all observations."""
     return anomalies.anomaly_summary(
         anomalies.climatology_anomalies(tables.silver_weather(spark, tables_dir)))
 
 
+@tables.presented
 def seismic_context_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean and peak same-day earthquake context of observations on quake days."""
     return anomalies.seismic_context_summary(_quake_day_scores(spark, tables_dir))
 
 
+@tables.presented
 def top_risk_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten highest compound-risk observations."""
-    return anomalies.top_risk_days(compound_risk(spark, tables_dir))
+    return anomalies.top_risk_days(compound_risk.__wrapped__(spark, tables_dir))
 
 
+@tables.presented
 def latitude_incoherence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Observations far warmer than their latitude band's monthly mean."""
     return anomalies.latitude_incoherence(tables.silver_weather(spark, tables_dir))
 
 
+@tables.presented
 def quake_region_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Earthquake count, mean magnitude and depth per region and UTC day,
     before any swarm filter."""
     return aggregates.quake_region_daily(tables.silver_quakes(spark, tables_dir))
 
 
+@tables.presented
 def latitude_band_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean and sample deviation of temperature per 5-degree latitude band
     and calendar month."""
     return anomalies.latitude_band_stats(tables.silver_weather(spark, tables_dir))
 
 
+@tables.presented
 def climatology_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every observation scored against its station and calendar month,
     with the same UTC day's earthquake figures (0 on days without quakes)."""
@@ -83,22 +95,26 @@ def climatology_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
                          "avg_magnitude", "max_magnitude")
 
 
+@tables.presented
 def station_anomaly_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of significant station-month anomalies per station and month."""
     return anomalies.station_anomaly_share(
         anomalies.climatology_anomalies(tables.silver_weather(spark, tables_dir)))
 
 
+@tables.presented
 def sigma_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Temperatures outside the global mean plus or minus three deviations."""
     return anomalies.sigma_outliers(tables.silver_weather(spark, tables_dir))
 
 
+@tables.presented
 def threshold_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Temperatures more than 5 degrees from the global mean."""
     return anomalies.threshold_anomalies(tables.silver_weather(spark, tables_dir))
 
 
+@tables.presented
 def extreme_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Observations at or above the 95th percentile of temperature, wind or rain."""
     return anomalies.extreme_events(tables.silver_weather(spark, tables_dir))
@@ -276,3 +292,22 @@ SELECT station_id, "month", count(*) AS observations,
        (count(*) FILTER (WHERE abs(avg_temp - h) > s * 2)) / count(*) AS anomaly_share
 FROM w JOIN st USING (station_id, "month") GROUP BY 1, 2
 """)
+
+
+# Reference statements present doubles as the queries do.
+ANOMALY_DETECTION_SQL = tables.rounded_sql(ANOMALY_DETECTION_SQL, ('avg_temp', 'avg_temp_30d', 'z_score', 'latitude', 'longitude'))
+ANOMALY_QUAKE_CORRELATION_SQL = tables.rounded_sql(ANOMALY_QUAKE_CORRELATION_SQL, ('corr_temp_earthquake_count', 'corr_temp_avg_magnitude', 'corr_score_earthquake_count'))
+ANOMALY_SUMMARY_SQL = tables.rounded_sql(ANOMALY_SUMMARY_SQL, ('avg_anomaly', 'std_anomaly'))
+CLIMATOLOGY_ANOMALIES_SQL = tables.rounded_sql(CLIMATOLOGY_ANOMALIES_SQL, ('avg_temp', 'avg_temp_historical', 'std_temp_historical', 'temp_anomaly', 'anomaly_score', 'avg_magnitude', 'max_magnitude'))
+COMPOUND_RISK_SQL = tables.rounded_sql(COMPOUND_RISK_SQL, ('avg_temp', 'temp_anomaly', 'anomaly_score', 'avg_magnitude', 'max_magnitude', 'risk_score'))
+EXTREME_EVENTS_SQL = tables.rounded_sql(EXTREME_EVENTS_SQL, ('avg_temp', 'avg_wind_speed', 'precipitation'))
+LATITUDE_BAND_STATS_SQL = tables.rounded_sql(LATITUDE_BAND_STATS_SQL, ('mean_temp_lat', 'std_temp_lat'))
+LATITUDE_INCOHERENCE_SQL = tables.rounded_sql(LATITUDE_INCOHERENCE_SQL, ('latitude', 'avg_temp', 'mean_temp_lat', 'std_temp_lat'))
+PRECIPITATION_ANOMALIES_SQL = tables.rounded_sql(PRECIPITATION_ANOMALIES_SQL, ('precipitation', 'avg_precip_10d', 'latitude', 'longitude'))
+QUAKE_REGION_DAILY_SQL = tables.rounded_sql(QUAKE_REGION_DAILY_SQL, ('avg_magnitude', 'avg_depth'))
+SEISMIC_CONTEXT_SUMMARY_SQL = tables.rounded_sql(SEISMIC_CONTEXT_SUMMARY_SQL, ('avg_earthquakes_per_day', 'avg_magnitude'))
+SEISMIC_SWARMS_SQL = tables.rounded_sql(SEISMIC_SWARMS_SQL, ('avg_magnitude', 'avg_depth', 'avg_quakes_7d'))
+SIGMA_OUTLIERS_SQL = tables.rounded_sql(SIGMA_OUTLIERS_SQL, ('value', 'lower', 'upper', 'outlier_pct'))
+STATION_ANOMALY_SHARE_SQL = tables.rounded_sql(STATION_ANOMALY_SHARE_SQL, ('anomaly_share',))
+THRESHOLD_ANOMALIES_SQL = tables.rounded_sql(THRESHOLD_ANOMALIES_SQL, ('avg_temp', 'deviation', 'anomaly_score'))
+TOP_RISK_DAYS_SQL = tables.rounded_sql(TOP_RISK_DAYS_SQL, ('risk_score', 'anomaly_score', 'avg_magnitude'))

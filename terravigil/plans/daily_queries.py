@@ -8,16 +8,19 @@ from terravigil.operators import aggregates
 from terravigil.plans import tables
 
 
+@tables.presented
 def weather_daily_by_station(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per station and day weather aggregates with a precipitation category."""
     return aggregates.weather_daily(tables.silver_weather(spark, tables_dir))
 
 
+@tables.presented
 def quake_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day earthquake statistics with an activity level."""
     return aggregates.quake_daily(tables.silver_quakes(spark, tables_dir))
 
 
+@tables.presented
 def daily_cross_aggregation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day, the network's weather beside seismic activity, with a
     weather-seismic label."""
@@ -26,19 +29,21 @@ def daily_cross_aggregation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return aggregates.cross_daily(weather, quakes)
 
 
+@tables.presented
 def weekly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monday-based weekly roll-up of the cross-daily table."""
-    return aggregates.weekly_report(daily_cross_aggregation(spark, tables_dir))
+    return aggregates.weekly_report(daily_cross_aggregation.__wrapped__(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- reference SQL
 
-_STATION_DAY_SQL = """
+_STATION_DAY_SQL = f"""
 sd AS (
   SELECT "date", station_id, "year", "month", "day",
          avg(max_temp) AS avg_max_temp, avg(min_temp) AS avg_min_temp,
          avg(avg_temp) AS avg_daily_temp, avg(avg_wind_speed) AS avg_wind_speed,
-         sum(precipitation) AS total_precipitation, sum(snow) AS total_snow,
+         {tables.exact_sum_sql("precipitation")} AS total_precipitation,
+         {tables.exact_sum_sql("snow")} AS total_snow,
          count(*) AS measurement_count
   FROM w GROUP BY 1, 2, 3, 4, 5)"""
 
@@ -99,3 +104,10 @@ SELECT CAST(date_trunc('week', "date") AS DATE) AS week_start,
        CAST(sum(earthquake_count) AS BIGINT) AS total_quakes, count(*) AS days
 FROM cross_daily GROUP BY 1
 """, quakes=True)
+
+
+# Reference statements present doubles as the queries do.
+DAILY_CROSS_AGGREGATION_SQL = tables.rounded_sql(DAILY_CROSS_AGGREGATION_SQL, ('avg_temp_all_stations', 'max_temp_day', 'min_temp_day', 'avg_precipitation', 'avg_magnitude'))
+QUAKE_DAILY_SQL = tables.rounded_sql(QUAKE_DAILY_SQL, ('avg_magnitude', 'max_magnitude', 'min_magnitude', 'avg_depth'))
+WEATHER_DAILY_BY_STATION_SQL = tables.rounded_sql(WEATHER_DAILY_BY_STATION_SQL, ('avg_max_temp', 'avg_min_temp', 'avg_daily_temp', 'avg_wind_speed', 'total_precipitation', 'total_snow'))
+WEEKLY_REPORT_SQL = tables.rounded_sql(WEEKLY_REPORT_SQL, ('mean_temp', 'total_precipitation'))

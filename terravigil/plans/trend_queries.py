@@ -8,71 +8,85 @@ from terravigil.operators import trends
 from terravigil.plans import tables
 
 
+@tables.presented
 def trend_calculation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly climate over all stations with month-over-month labels."""
     return trends.climate_trends(trends.climate_monthly(tables.silver_weather(spark, tables_dir)))
 
 
+@tables.presented
 def seismic_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly seismic activity with direction labels."""
     return trends.seismic_trends(trends.seismic_monthly(tables.silver_quakes(spark, tables_dir)))
 
 
+@tables.presented
 def climate_yearly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yearly climate as unweighted means of monthly figures."""
     return trends.climate_yearly(trends.climate_monthly(tables.silver_weather(spark, tables_dir)))
 
 
+@tables.presented
 def seismic_yearly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yearly earthquake totals and the unweighted mean of monthly magnitudes."""
     return trends.seismic_yearly(trends.seismic_monthly(tables.silver_quakes(spark, tables_dir)))
 
 
+@tables.presented
 def global_warming_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Least-squares warming rate of yearly mean temperature, per decade."""
-    return trends.global_warming_rate(climate_yearly(spark, tables_dir), tables.DEFAULT_AS_OF)
+    return trends.global_warming_rate(climate_yearly.__wrapped__(spark, tables_dir), tables.DEFAULT_AS_OF)
 
 
+@tables.presented
 def station_moving_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-station daily mean temperature with a trailing 30-row average."""
     return trends.moving_average(trends.station_daily(tables.silver_weather(spark, tables_dir)))
 
 
+@tables.presented
 def station_yearly_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yearly temperature statistics per station."""
     return trends.station_yearly(tables.silver_weather(spark, tables_dir))
 
 
+@tables.presented
 def station_decadal_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decadal temperature statistics per station."""
     return trends.station_decadal(tables.silver_weather(spark, tables_dir))
 
 
+@tables.presented
 def station_seasonality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-station calendar-month temperature profile."""
     return trends.station_seasonality(tables.silver_weather(spark, tables_dir))
 
 
+@tables.presented
 def interannual_variability(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-station spread of yearly mean temperatures."""
-    return trends.interannual_variability(station_yearly_stats(spark, tables_dir))
+    return trends.interannual_variability(station_yearly_stats.__wrapped__(spark, tables_dir))
 
 
+@tables.presented
 def station_warming_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-station warming rates over well-observed years."""
-    return trends.station_warming_rates(station_yearly_stats(spark, tables_dir))
+    return trends.station_warming_rates(station_yearly_stats.__wrapped__(spark, tables_dir))
 
 
+@tables.presented
 def top_warming_stations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five stations warming fastest."""
-    return trends.top_warming_stations(station_warming_rates(spark, tables_dir))
+    return trends.top_warming_stations(station_warming_rates.__wrapped__(spark, tables_dir))
 
 
+@tables.presented
 def change_since_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Change of yearly mean temperature since each station's first good year."""
-    return trends.change_since_baseline(station_yearly_stats(spark, tables_dir))
+    return trends.change_since_baseline(station_yearly_stats.__wrapped__(spark, tables_dir))
 
 
+@tables.presented
 def long_term_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-row summary of coverage, annual statistics, warming rates and decades."""
     weather = tables.silver_weather(spark, tables_dir)
@@ -80,11 +94,13 @@ def long_term_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.trend_summary(weather, yearly, trends.station_warming_rates(yearly))
 
 
+@tables.presented
 def monthly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly mean temperature and precipitation with a first-of-month date."""
     return trends.monthly_series(tables.silver_weather(spark, tables_dir))
 
 
+@tables.presented
 def seasonal_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean temperature, wind and precipitation by calendar month."""
     return trends.seasonal_profile(tables.silver_weather(spark, tables_dir))
@@ -92,15 +108,15 @@ def seasonal_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL
 
-_MONTHLY_SQL = """
+_MONTHLY_SQL = f"""
 cm AS (
   SELECT "year", "month", avg(avg_temp) AS avg_monthly_temp, avg(max_temp) AS avg_max_temp,
-         avg(min_temp) AS avg_min_temp, sum(precipitation) AS total_precipitation,
-         sum(snow) AS total_snow, avg(avg_wind_speed) AS avg_wind_speed,
+         avg(min_temp) AS avg_min_temp, {tables.exact_sum_sql("precipitation")} AS total_precipitation,
+         {tables.exact_sum_sql("snow")} AS total_snow, avg(avg_wind_speed) AS avg_wind_speed,
          count(*) AS measurement_count
   FROM w GROUP BY 1, 2)"""
 
-_SEISMIC_MONTHLY_SQL = """
+_SEISMIC_MONTHLY_SQL = f"""
 sm AS (
   SELECT "year", "month", count(*) AS earthquake_count, avg(magnitude) AS avg_magnitude,
          avg(depth) AS avg_depth, count(*) FILTER (WHERE severity >= 3) AS significant_quakes,
@@ -167,7 +183,7 @@ FROM n
 _CLIMATE_YEARLY_SQL = f"""
 WITH {_MONTHLY_SQL},
 cy AS (SELECT "year", avg(avg_monthly_temp) AS avg_yearly_temp,
-              sum(total_precipitation) AS total_yearly_precipitation,
+              {tables.exact_sum_sql("total_precipitation")} AS total_yearly_precipitation,
               avg(avg_wind_speed) AS avg_yearly_wind_speed
        FROM cm GROUP BY 1)"""
 
@@ -271,3 +287,22 @@ SELECT "month", avg(avg_temp) AS mean_temp, avg(avg_wind_speed) AS mean_wind,
        avg(precipitation) AS mean_precipitation
 FROM w GROUP BY 1
 """)
+
+
+# Reference statements present doubles as the queries do.
+CHANGE_SINCE_BASELINE_SQL = tables.rounded_sql(CHANGE_SINCE_BASELINE_SQL, ('year_mean_temp', 'temp_diff'))
+CLIMATE_YEARLY_SQL = tables.rounded_sql(CLIMATE_YEARLY_SQL, ('avg_yearly_temp', 'total_yearly_precipitation', 'avg_yearly_wind_speed'))
+GLOBAL_WARMING_RATE_SQL = tables.rounded_sql(GLOBAL_WARMING_RATE_SQL, ('value',))
+INTERANNUAL_VARIABILITY_SQL = tables.rounded_sql(INTERANNUAL_VARIABILITY_SQL, ('interannual_variability', 'avg_annual_variability'))
+LONG_TERM_TRENDS_SQL = tables.rounded_sql(LONG_TERM_TRENDS_SQL, ('avg_annual_temp', 'std_annual_temp', 'global_min_temp', 'global_max_temp', 'avg_warming_rate', 'min_warming_rate', 'max_warming_rate'))
+MONTHLY_SERIES_SQL = tables.rounded_sql(MONTHLY_SERIES_SQL, ('avg_monthly_temp', 'avg_monthly_precip'))
+SEASONAL_PROFILE_SQL = tables.rounded_sql(SEASONAL_PROFILE_SQL, ('mean_temp', 'mean_wind', 'mean_precipitation'))
+SEISMIC_TRENDS_SQL = tables.rounded_sql(SEISMIC_TRENDS_SQL, ('avg_magnitude', 'avg_depth', 'mag_prev_month'))
+SEISMIC_YEARLY_SQL = tables.rounded_sql(SEISMIC_YEARLY_SQL, ('avg_yearly_magnitude',))
+STATION_DECADAL_STATS_SQL = tables.rounded_sql(STATION_DECADAL_STATS_SQL, ('decade_mean_temp', 'decade_std_temp'))
+STATION_MOVING_AVERAGE_SQL = tables.rounded_sql(STATION_MOVING_AVERAGE_SQL, ('avg_temp', 'ma30'))
+STATION_SEASONALITY_SQL = tables.rounded_sql(STATION_SEASONALITY_SQL, ('monthly_avg_temp', 'monthly_std_temp'))
+STATION_WARMING_RATES_SQL = tables.rounded_sql(STATION_WARMING_RATES_SQL, ('overall_avg_temp', 'max_year_temp', 'min_year_temp', 'warming_rate_c_per_year', 'ols_slope_c_per_year'))
+STATION_YEARLY_STATS_SQL = tables.rounded_sql(STATION_YEARLY_STATS_SQL, ('year_mean_temp', 'year_min_temp', 'year_max_temp', 'year_std_temp'))
+TOP_WARMING_STATIONS_SQL = tables.rounded_sql(TOP_WARMING_STATIONS_SQL, ('warming_rate_c_per_year', 'overall_avg_temp'))
+TREND_CALCULATION_SQL = tables.rounded_sql(TREND_CALCULATION_SQL, ('avg_monthly_temp', 'avg_max_temp', 'avg_min_temp', 'total_precipitation', 'total_snow', 'avg_wind_speed', 'temp_prev_month', 'temp_next_month', 'precip_prev_month'))
