@@ -150,10 +150,16 @@ PRESENTED_PLACES = 9
 
 
 def round_doubles(df: DataFrame, places: int = PRESENTED_PLACES) -> DataFrame:
-    """Round every top-level double column to ``places`` decimals."""
+    """Round every top-level double column to ``places`` decimals.
+
+    Plain floating-point arithmetic (scale, round to the nearest integer,
+    scale back) keeps this inside generated code at the cost of two
+    multiplications per value.
+    """
     from pyspark.sql import functions as F
     from pyspark.sql import types as T
-    cols = [F.round(F.col(f"`{f.name}`"), places).alias(f.name)
+    scale = F.lit(float(10 ** places))
+    cols = [(F.rint(F.col(f"`{f.name}`") * scale) / scale).alias(f.name)
             if isinstance(f.dataType, T.DoubleType) else F.col(f"`{f.name}`")
             for f in df.schema.fields]
     return df.select(*cols)
@@ -173,5 +179,6 @@ def rounded_sql(sql: str, columns) -> str:
     """The reference statement with the same presentation of its doubles."""
     if not columns:
         return sql
-    items = ", ".join(f'round("{c}", {PRESENTED_PLACES}) AS "{c}"' for c in columns)
+    scale = f"{float(10 ** PRESENTED_PLACES)!r}"
+    items = ", ".join(f'round_even("{c}" * {scale}, 0) / {scale} AS "{c}"' for c in columns)
     return f"SELECT * REPLACE ({items}) FROM ({sql.strip()}) AS presented"
