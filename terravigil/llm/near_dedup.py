@@ -8,8 +8,8 @@ agree in all values of a band share a bucket.  Full shingle sets confirm every l
 Equal sets are one class from the start.  Within a bucket not all pairs are
 compared: members are first linked to a pivot, then to the member with the most
 links so far.  Links inside a component change nothing, so after that only
-members outside a bucket's main component remain to be compared with the others,
-in blocks of bounded size, and by signature before any text is fetched.
+members outside a bucket's main component remain to be compared, with each other
+and with that component, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -97,6 +97,15 @@ def sketch(docs: DataFrame) -> DataFrame:
         run, "doc_id long, n_shingles long, same_set binary, signature binary, bands array<long>")
 
 
+LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+
+
+def similar(left: np.ndarray, right: np.ndarray) -> bool:
+    """Whether two shingle sets are linked."""
+    common = len(np.intersect1d(left, right, assume_unique=True))
+    return 100 * common >= SIMILARITY * (len(left) + len(right) - common)
+
+
 def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         yield from zip(*(column.to_pylist() for column in batch.columns))
@@ -128,9 +137,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
             for a, b, left, right in rows_of([batch]):
                 if b != last:  # rows come sorted by b
                     last, pivot = b, shingle_set(words_of(right), hashes)
-                own = shingle_set(words_of(left), hashes)
-                common = len(np.intersect1d(own, pivot, assume_unique=True))
-                keep.append(100 * common >= SIMILARITY * (len(own) + len(pivot) - common))
+                keep.append(similar(shingle_set(words_of(left), hashes), pivot))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     texts = docs.select("doc_id", "text")
@@ -147,34 +154,33 @@ def pivot_pairs(members: DataFrame, order: Column) -> DataFrame:
             .where("doc_id != b").select(F.col("doc_id").alias("a"), "b").distinct())
 
 
-def remaining_pairs(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """All pairs of a bucket that lie in different components and agree in their signatures.
-
-    One of each pair is outside the bucket's largest component.  Both sides are
-    dealt to blocks, and a pair is reported only in the first band that both share.
-    """
+def outer_members(members: DataFrame) -> DataFrame:
+    """Members outside their bucket's largest component ``main``; ``n`` counts them."""
     sizes = members.groupBy("bucket", "component").count()
     buckets = sizes.groupBy("bucket").agg(F.max_by("component", F.struct("count", "component")).alias("main"),
-                                          F.sum("count").alias("n"), F.max("count").alias("most"))
-    # Of two members, the pair with the pivot has been compared already.
-    rows = (members.join(buckets.where("n > 2 and most < n"), "bucket")
-            .withColumn("outer_blocks", F.ceil((F.col("n") - F.col("most")) / BLOCK_MEMBERS))
-            .withColumn("blocks", F.ceil(F.col("n") / BLOCK_MEMBERS)))
-    spread = F.xxhash64("doc_id", F.lit(3))
-    outer = rows.where("component != main").select(
-        "bucket", F.pmod(spread, "outer_blocks").alias("i"),
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("j"), F.lit(0).alias("side"),
-        "doc_id", "component")
-    every = rows.select(
-        "bucket", F.explode(F.sequence(F.lit(0), F.col("outer_blocks") - 1)).alias("i"),
-        F.pmod(spread, "blocks").alias("j"), F.lit(1).alias("side"), "doc_id", "component")
+                                          (F.sum("count") - F.max("count")).alias("n"))
+    return (members.join(buckets.where("n > 0"), "bucket").where("component != main")
+            .select("bucket", "doc_id", "component", "main", "n"))
+
+
+def outer_pairs(outer: DataFrame, classes: DataFrame) -> DataFrame:
+    """Pairs of ``outer_members`` of one bucket that agree in their signatures.
+
+    They are dealt to blocks, every two of which meet, and a pair is reported
+    only in the first band that both share.
+    """
+    rows = outer.where("n > 1").withColumn("blocks", F.ceil(F.col("n") / BLOCK_MEMBERS))
+    own = F.pmod(F.xxhash64("doc_id", F.lit(3)), "blocks")
+    others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    outer = rows.select("bucket", own.alias("i"), others.alias("j"), F.lit(0).alias("side"), "doc_id", "component")
+    every = rows.select("bucket", others.alias("i"), own.alias("j"), F.lit(1).alias("side"), "doc_id", "component")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (bucket, _, _), found in groupby(rows_of(batches), key=lambda row: row[:3]):
             sides: tuple[list, list] = ([], [])
             for row in found:
                 sides[row[3]].append(row[4:])
-            if not sides[0] or not sides[1]:
+            if not sides[0] or not sides[1]:  # a block that chance left empty
                 continue
             ids, parts = (np.array([row[i] for row in sides[1]]) for i in (0, 1))
             signature = np.frombuffer(b"".join(row[2] for row in sides[1]), np.uint8).reshape(len(ids), -1)
@@ -193,6 +199,51 @@ def remaining_pairs(members: DataFrame, classes: DataFrame) -> DataFrame:
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
+def links_to_main(outer: DataFrame, components: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
+    """For each of ``outer_members``, a link into the main component of its buckets, if there is one.
+
+    One link joins two components, so a member is compared with the most similar
+    signatures first and no further than the first link.  Those without any are
+    compared with every member whose signature agrees.
+    """
+    wanted = outer.select(F.col("main").alias("component"), "doc_id").distinct()
+    inner = (classes.select("doc_id").join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+             .select("doc_id", F.coalesce("component", "doc_id").alias("component")))
+    sizes = (inner.join(wanted.select("component").distinct(), "component").groupBy("component")
+             .agg(F.ceil(F.count(F.lit(1)) / BLOCK_MEMBERS).alias("blocks")))
+    block = F.pmod(F.xxhash64("doc_id", F.lit(3)), "blocks")
+    rows = (wanted.join(sizes, "component").select(
+        "component", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(1).alias("side"), "doc_id")
+        .union(inner.join(sizes, "component").select("component", block.alias("block"), F.lit(0).alias("side"), "doc_id")))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for _, found in groupby(rows_of(batches), key=lambda row: row[:2]):
+            ids, own, sets, links = [], [], [], []
+            for _, _, side, doc_id, signature, text in found:
+                shingles = shingle_set(words_of(text), hashes)
+                if side == 0:
+                    ids.append(doc_id)
+                    own.append(np.frombuffer(signature, np.uint8))
+                    sets.append(shingles)
+                elif ids:
+                    if isinstance(own, list):  # side 0 comes first and is complete now
+                        own = np.stack(own)
+                    agreement = (own == np.frombuffer(signature, np.uint8)).mean(axis=1)
+                    for other in np.argsort(-agreement, kind="stable"):
+                        if agreement[other] < LEAST_AGREEMENT:
+                            break
+                        if similar(shingles, sets[other]):
+                            links.append({"a": doc_id, "b": ids[other]})
+                            break
+            yield pa.RecordBatch.from_pylist(links, schema=LINKS)
+
+    return (rows.join(classes.select("doc_id", "signature"), "doc_id").join(texts, "doc_id")
+            .select("component", "block", "side", "doc_id", "signature", "text")
+            .repartition("component", "block").sortWithinPartitions("component", "block", "side")
+            .mapInArrow(run, "a long, b long"))
+
+
 def link_classes(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """``node`` and ``component`` of all classes that are linked with another."""
     buckets = classes.select("doc_id", F.explode("bands").alias("bucket"))
@@ -201,24 +252,23 @@ def link_classes(docs: DataFrame, classes: DataFrame) -> DataFrame:
     texts = docs.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
     texts = materialise(texts.select("doc_id", "text").dropDuplicates(["doc_id"]), "near-texts")
 
-    links = components = None
-    by_hash = members.select("bucket", "doc_id", F.col("doc_id").alias("component"),
-                             F.xxhash64("doc_id").alias("rank"))
-    for step in ("first pivots", "best-linked pivots", "others"):
-        if components is None:
-            pairs = agreeing(pivot_pairs(by_hash, F.col("rank")), classes)
-        else:
-            degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count()
-            now = (members.join(components.join(degrees, "node").withColumnRenamed("node", "doc_id"),
-                                "doc_id", "left")
-                   .select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"),
-                           F.coalesce(-F.col("count"), F.lit(0)).alias("rank")))
-            pairs = (agreeing(pivot_pairs(now, F.col("rank")), classes) if step != "others"
-                     else remaining_pairs(now, classes))
-        found = materialise(confirmed(pairs, texts), "near-links")
-        links = found if links is None else links.union(found)
+    alone = members.select("bucket", "doc_id", F.col("doc_id").alias("component"))
+    pairs = pivot_pairs(alone, F.xxhash64("doc_id"))
+    links = materialise(confirmed(agreeing(pairs, classes), texts), "near-links")
+    for step in ("best-linked pivots", "others"):
         components = materialise(connected_components(links), "near-components")
-    return components
+        degrees = links.select(F.explode(F.array("a", "b")).alias("doc_id")).groupBy("doc_id").count()
+        now = (members.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+               .join(degrees, "doc_id", "left")
+               .select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"), "count"))
+        if step == "best-linked pivots":
+            found = confirmed(agreeing(pivot_pairs(now, F.coalesce(-F.col("count"), F.lit(0))), classes), texts)
+        else:
+            outer = materialise(outer_members(now), "near-outer-members")
+            found = confirmed(outer_pairs(outer, classes), texts).union(
+                links_to_main(outer, components, classes, texts))
+        links = links.union(materialise(found, "near-links"))
+    return materialise(connected_components(links), "near-components")
 
 
 def near_copies(docs: DataFrame) -> DataFrame:
