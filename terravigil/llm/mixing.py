@@ -125,7 +125,10 @@ def draw_slots(spark, sizes: Sequence[int], targets: Sequence[float], seed: int)
 
     counts = spark.range(-(-total // SHARD_SLOTS)).mapInArrow(draw, "shard long, source_no int, slots long")
     before = Window.partitionBy("source_no").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    # A row stands for thousands of slots, so the rows are dealt out by number.
+    tasks = 1 + total // 1_000_000
     return (counts.withColumn("first", F.coalesce(F.sum("slots").over(before), F.lit(0)))
+            .repartition(tasks, "shard", "source_no")
             .mapInArrow(assign, "shard long, source_no int, block long, pass int"))
 
 
@@ -164,7 +167,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, volume: float = VOL
                       (F.least(last, (F.col("block") + 1) * BLOCK_WORDS) - first).alias("last")))
     slots = draw_slots(spark, [n for _, n in totals], targets, seed)
     return (sizes.select("doc_id", "size", "source_size", "target"),
-            pieces.join(slots, ["source_no", "block"]).drop("source_no"))
+            pieces.join(slots.hint("merge"), ["source_no", "block"]).drop("source_no"))
 
 
 def words_taken(docs: DataFrame, **options) -> DataFrame:
