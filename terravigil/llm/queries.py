@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from terravigil.llm import exact_dedup, mixing, near_dedup, packing, token_planes, toxicity
+from terravigil.llm import (exact_dedup, mixing, near_dedup, neighbours, packing, sharding,
+                            token_planes, toxicity)
 from terravigil.llm.shared import read_table
 from terravigil.session import work_dir
 
@@ -40,3 +41,13 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its group of near copies and whether it stays."""
     return near_dedup.near_copies(read_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth embedding, the twenty with the largest inner product."""
+    return neighbours.nearest(read_table(spark, folder, "embeddings"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the shard of bounded size that it belongs to."""
+    return sharding.assign_shards(read_table(spark, folder, "documents"))
