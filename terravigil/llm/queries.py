@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from terravigil.llm import (exact_dedup, mixing, near_dedup, neighbours, packing, sharding,
-                            token_planes, toxicity)
+from terravigil.llm import (exact_dedup, language_model, mixing, near_dedup, neighbours,
+                            packing, sharding, token_planes, toxicity)
 from terravigil.llm.shared import read_table
 from terravigil.session import work_dir
 
@@ -51,3 +51,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, the shard of bounded size that it belongs to."""
     return sharding.assign_shards(read_table(spark, folder, "documents"))
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents by a language model of four fifths of them."""
+    return language_model.score_documents(read_table(spark, folder, "documents"))
