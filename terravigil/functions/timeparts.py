@@ -53,7 +53,8 @@ def parse_instant(text: Column | str) -> Column:
     """
     s = F.trim(_col(text))
     with_zone = F.when(s.rlike(ZONE_SUFFIX), s).otherwise(F.concat(s, F.lit("Z")))
-    return F.try_to_timestamp(with_zone)
+    # A time alone would be read as one of today.
+    return F.when(s.rlike(r"^[+-]?\d{4,6}-"), F.try_to_timestamp(with_zone))
 
 
 def parse_utc_local(text: Column | str, patterns: tuple[str, ...]) -> Column:

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from terravigil.functions import rules
 from terravigil.operators import aggregates
 from terravigil.functions.stats import pearson
-from terravigil.operators.joins import join_small, scalars
+from terravigil.operators.joins import scalars
+from terravigil.operators.stats import exact_quantiles
 from terravigil.operators.windows import (DEFAULT_BLOCK_ROWS, station_day_positions,
                                           trailing_frames)
 
@@ -132,7 +133,7 @@ def climatology_anomalies(weather: DataFrame, k: float = 2.0) -> DataFrame:
     stats = (weather.groupBy("station_id", "month")
              .agg(F.avg("avg_temp").alias("avg_temp_historical"),
                   F.stddev_samp("avg_temp").alias("std_temp_historical")))
-    joined = join_small(weather, stats, ["station_id", "month"], how="inner")
+    joined = weather.join(stats, ["station_id", "month"], how="inner")
     dev = F.col("avg_temp") - F.col("avg_temp_historical")
     s = F.col("std_temp_historical")
     return joined.withColumns({
@@ -149,7 +150,7 @@ def anomalies_with_quakes(scored: DataFrame, daily_quakes: DataFrame,
     With ``how="left"`` days without quakes get 0 for the three figures.
     The daily table has one row per day, so it is a small, checked side.
     """
-    joined = join_small(scored, daily_quakes, "date", how=how)
+    joined = scored.join(daily_quakes, "date", how=how)
     if how == "left":
         joined = joined.withColumns({
             "earthquake_count": F.coalesce("earthquake_count", F.lit(0).cast("long")),
@@ -248,7 +249,7 @@ def attach_band_stats(weather: DataFrame, width: int = 5) -> DataFrame:
     (null when the latitude is)."""
     stats = latitude_band_stats(weather, width)
     banded = weather.withColumn("lat_band", rules.latitude_band("latitude", width))
-    return join_small(banded, stats, ["lat_band", "month"], how="left")
+    return banded.join(stats, ["lat_band", "month"], how="left")
 
 
 def latitude_incoherence(weather: DataFrame, k: float = 3.0, two_sided: bool = False,
@@ -306,13 +307,16 @@ def extreme_events(df: DataFrame, q: float = 0.95, exact: bool = True) -> DataFr
     """Rows at or above the global ``q``-quantile of temperature, wind or
     precipitation, flagged by which.
 
-    ``exact`` uses Spark's exact, linearly interpolated ``percentile``, whose
-    buffer holds one entry per distinct value (bounded for readings of fixed
-    resolution); ``exact=False`` uses the bounded-memory approximation.
+    ``exact`` interpolates linearly over counted values; ``exact=False`` uses the
+    bounded-memory approximation.
     """
     measures = {"hot": "avg_temp", "windy": "avg_wind_speed", "wet": "precipitation"}
-    agg = F.percentile if exact else F.percentile_approx
-    st = scalars(df, **{flag: agg(c, q) for flag, c in measures.items()})
+    if exact:
+        found = {r["column_name"]: r["q"][0]
+                 for r in exact_quantiles(df, list(measures.values()), [q]).collect()}
+        st = {flag: found.get(c) for flag, c in measures.items()}
+    else:
+        st = scalars(df, **{flag: F.percentile_approx(c, q) for flag, c in measures.items()})
     flags = {flag: F.coalesce(F.col(c) >= _lit(st[flag]), F.lit(False))
              for flag, c in measures.items()}
     return (df.withColumns(flags).where(F.col("hot") | F.col("windy") | F.col("wet"))

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from terravigil.functions import rules, timeparts
 from terravigil.functions.stats import exact_sum, rounded_mean
-from terravigil.operators.joins import join_small
 from terravigil.operators.windows import station_day_positions
 
 # Marker colour of each fine intensity class on maps; grey for no class.
@@ -155,7 +154,7 @@ def enrich_stations(weather: DataFrame, stations: DataFrame) -> DataFrame:
     dim = stations.select(
         "station_id", "station_name", F.col("latitude").alias("station_latitude"),
         F.col("longitude").alias("station_longitude"), F.col("elevation_m").alias("altitude_m"))
-    return join_small(weather, dim, "station_id", how="left")
+    return weather.join(dim, "station_id", how="left")
 
 
 def station_summary(weather: DataFrame, stations: DataFrame) -> DataFrame:
@@ -169,7 +168,7 @@ def station_summary(weather: DataFrame, stations: DataFrame) -> DataFrame:
         rounded_mean("avg_temp", 1).alias("mean_temp"),
         rounded_mean("humidity", 1).alias("mean_humidity"))
     dim = stations.select("station_id", "station_name", F.col("elevation_m").alias("altitude_m"))
-    joined = join_small(per_station, dim, "station_id", how="left")
+    joined = per_station.join(dim, "station_id", how="left")
     return joined.select(
         "station_id", "station_name", F.bround("pos.latitude", 4).alias("latitude"),
         F.bround("pos.longitude", 4).alias("longitude"), "altitude_m",

@@ -1,33 +1,8 @@
-"""Joins against a side whose size is checked before it is broadcast.
-
-A broadcast join ships the small side to every executor and avoids shuffling
-the large one, which is also immune to skewed keys on the large side.  It is
-only safe when the small side really is small, so ``join_small`` counts it
-first (it is persisted, so the count is not paid twice) and falls back to a
-shuffled join, where adaptive execution splits skewed partitions, when it is
-over the limit.
-"""
+"""Single-row aggregates used as literals instead of a join."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-#: Largest number of rows broadcast by default.
-MAX_BROADCAST_ROWS = 500_000
-
-
-def join_small(big: DataFrame, small: DataFrame, on: str | Sequence[str],
-               how: str = "left", max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Join ``big`` with ``small``, broadcasting ``small`` when it is small enough."""
-    cached = small.persist(StorageLevel.MEMORY_AND_DISK)
-    if cached.count() <= max_rows:
-        return big.join(F.broadcast(cached), on, how)
-    cached.unpersist(blocking=False)
-    return big.join(small, on, how)
 
 
 def scalars(df: DataFrame, **aggregates) -> dict:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terravigil.functions.stats import exact_sum, nan_to_null, two_sided_normal_p
-from terravigil.operators.joins import join_small, scalars
+from terravigil.operators.joins import scalars
 
 WEATHER_MEASURES = ("avg_temp", "max_temp", "min_temp", "precipitation", "snow",
                     "avg_wind_speed", "humidity", "pressure")
@@ -99,6 +99,19 @@ def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if f.dataType.typeName() in ("double", "float")]
 
 
+def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float]) -> DataFrame:
+    """``column_name`` and ``q``, the linearly interpolated quantiles of each column.
+
+    Equal values are counted first, in parallel, so that the last step sees each
+    value once however many rows hold it.
+    """
+    values = df.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), nan_to_null(c).cast("double").alias("v")) for c in cols])))
+    counted = values.where(F.col("v").isNotNull()).groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n"))
+    return counted.groupBy("column_name").agg(
+        F.percentile("v", F.array(*map(F.lit, probs)), F.col("n")).alias("q"))
+
+
 def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None,
                      exact: bool = True) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max of each column,
@@ -106,15 +119,14 @@ def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None,
     statistics (``exact``) or come from the bounded-memory approximation."""
     cols = list(cols) if cols is not None else numeric_columns(df)
     clean = df.select(*[nan_to_null(c).cast("double").alias(c) for c in cols])
-    probs = F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))
-    stats = []
-    for c in cols:
-        q = F.percentile(c, probs) if exact else F.percentile_approx(c, probs)
-        stats.append(F.struct(
-            F.lit(c).alias("column_name"), F.count(c).alias("count"), F.avg(c).alias("mean"),
-            F.stddev_samp(c).alias("std"), F.min(c).alias("min"),
-            q.alias("q"), F.max(c).alias("max")))
+    probs = (0.25, 0.5, 0.75)
+    stats = [F.struct(F.lit(c).alias("column_name"), F.count(c).alias("count"), F.avg(c).alias("mean"),
+                      F.stddev_samp(c).alias("std"), F.min(c).alias("min"), F.max(c).alias("max"),
+                      (F.lit(None) if exact else F.percentile_approx(c, F.lit(probs))).alias("q"))
+             for c in cols]
     rows = clean.agg(F.array(*stats).alias("s")).select(F.inline("s"))
+    if exact:
+        rows = rows.drop("q").join(exact_quantiles(clean, cols, probs), "column_name", "left")
     return rows.select("column_name", "count", "mean", "std", "min",
                        F.get("q", 0).alias("q25"), F.get("q", 1).alias("q50"),
                        F.get("q", 2).alias("q75"), "max")
@@ -143,9 +155,12 @@ def histogram(df: DataFrame, col: str, bins: int = 30, by: str | None = None,
     grouped = df.select((F.col(by).cast("string") if by else F.lit(all_label)).alias("group"),
                         nan_to_null(col).cast("double").alias("v")).where(F.col("v").isNotNull())
     extent = grouped.groupBy("group").agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
-    joined = join_small(grouped, extent, "group", how="inner")
-    w = (F.col("hi") - F.col("lo")) / F.lit(float(bins))
-    raw_bin = F.floor((F.col("v") - F.col("lo")) / w).cast("int") + F.lit(1)
+    joined = grouped.join(extent, "group", how="inner")
+    # On decimals, so that a value on an edge falls in the bin that the edge opens.
+    v, lo, hi = (F.col(c).try_cast("decimal(24,9)") for c in ("v", "lo", "hi"))
+    exact_bin = F.floor(F.try_divide((v - lo) * F.lit(bins), hi - lo))
+    rough_bin = F.floor((F.col("v") - F.col("lo")) / (F.col("hi") - F.col("lo")) * bins)
+    raw_bin = F.coalesce(exact_bin.cast("int"), rough_bin.cast("int")) + F.lit(1)
     b = F.when(F.col("hi") > F.col("lo"), F.least(raw_bin, F.lit(bins))).otherwise(F.lit(1))
     counted = (joined.withColumn("bin", b).groupBy("group", "bin", "lo", "hi")
                .agg(F.count(F.lit(1)).alias("value_count")))
@@ -161,17 +176,19 @@ def box_stats(df: DataFrame, col: str, by: str) -> DataFrame:
     values within 1.5 IQR of the box, and the number of values outside."""
     v = nan_to_null(col).cast("double")
     rows = df.select(F.col(by), v.alias("v")).where(F.col("v").isNotNull())
+    rows = rows.groupBy(by, "v").agg(F.count(F.lit(1)).alias("n"))
     quart = rows.groupBy(by).agg(
-        F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"))
+        F.percentile("v", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("n")).alias("q"))
     quart = quart.select(by, F.get("q", 0).alias("q1"), F.get("q", 1).alias("median"),
                          F.get("q", 2).alias("q3"))
-    joined = join_small(rows, quart, by, how="inner")
+    joined = rows.join(quart, by, how="inner")
     iqr = F.col("q3") - F.col("q1")
     low_fence, high_fence = F.col("q1") - iqr * 1.5, F.col("q3") + iqr * 1.5
     return joined.groupBy(by, "q1", "median", "q3").agg(
         F.min(F.when(F.col("v") >= low_fence, F.col("v"))).alias("whisker_low"),
         F.max(F.when(F.col("v") <= high_fence, F.col("v"))).alias("whisker_high"),
-        F.count_if((F.col("v") < low_fence) | (F.col("v") > high_fence)).alias("outlier_count"))
+        F.sum(F.when((F.col("v") < low_fence) | (F.col("v") > high_fence), F.col("n")).otherwise(0))
+        .alias("outlier_count"))
 
 
 def hexbin_density(df: DataFrame, gridsize: int = 20, x: str = "longitude",

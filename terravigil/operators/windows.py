@@ -9,9 +9,8 @@ frames in bounded pieces:
    counts rows per (key, coarse order value) with a partial aggregate, turns
    the counts into running offsets with a window over those counts (one
    small row per key and coarse value), and adds a ``row_number`` within
-   each (key, coarse value).  Station rows use (day, id bucket) as the
-   coarse value, so even a hot station's busiest day is ranked in pieces of
-   at most ``ID_BUCKET_SIZE`` ids.
+   each (key, coarse value).  Station rows use the day as the coarse value:
+   thirty years are about 11,000 counts, however many rows a station has.
 2. ``trailing_frames`` cuts each key's numbered rows into blocks of
    ``block_rows`` rows, copies the last ``preceding`` rows of every block into
    the next block as read-only context, and evaluates the frame per
@@ -26,13 +25,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from terravigil.operators.joins import join_small
-
 #: Rows per block of a trailing frame.
 DEFAULT_BLOCK_ROWS = 50_000
-#: Observation ids per ranking group within one station and day (2^16).
-ID_BUCKET_BITS = 16
-ID_BUCKET_SIZE = 1 << ID_BUCKET_BITS
 
 POS = "_pos"
 _BLOCK = "_block"
@@ -55,7 +49,7 @@ def row_positions(df: DataFrame, keys: Sequence[str], coarse: str | Sequence[str
     running = Window.partitionBy(*keys).orderBy(*coarse)
     offsets = counts.select(
         *keys, *coarse, (F.sum("_n").over(running) - F.col("_n")).alias("_base"))
-    based = join_small(df, offsets, [*keys, *coarse], how="inner")
+    based = df.join(offsets, [*keys, *coarse], how="inner")
     within = Window.partitionBy(*keys, *coarse).orderBy(*(fine or coarse))
     return based.withColumn(
         name, F.col("_base") + F.row_number().over(within) - F.lit(1)).drop("_base")
@@ -93,10 +87,5 @@ def trailing_frames(positioned: DataFrame, keys: Sequence[str],
 
 def station_day_positions(df: DataFrame, keys: Sequence[str] = ("station_id",),
                           day: str = "date", order_id: str = "obs_id") -> DataFrame:
-    """``row_positions`` by day then id, ranking each day in id buckets.
-
-    The bucket (the id shifted right by ``ID_BUCKET_BITS``) grows with the
-    id, so ordering by (day, bucket, id) is ordering by (day, id).
-    """
-    bucketed = df.withColumn("_id_bucket", F.shiftright(F.col(order_id), ID_BUCKET_BITS))
-    return row_positions(bucketed, keys, [day, "_id_bucket"], [order_id]).drop("_id_bucket")
+    """``row_positions`` by day then id: one offset row per station and day."""
+    return row_positions(df, keys, day, [order_id])

@@ -28,7 +28,6 @@ def parsed_alerts(spark: SparkSession, tables_dir: str, keep=()) -> DataFrame:
     return alerts.valid_alerts(alerts.parse_alerts(_messages(spark, tables_dir), keep))
 
 
-@tables.presented
 def alert_stream_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the archive stream over the message table and read the archive back.
 
@@ -37,9 +36,9 @@ def alert_stream_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     partition columns.
     """
     base = work_dir(spark, "alert-archive")
-    stream = (spark.readStream.schema(alerts.MESSAGE_SCHEMA)
-              .option("pathGlobFilter", f"{tables.ALERT_MESSAGES}.parquet")
-              .parquet(tables_dir.rstrip("/")))
+    # As a pattern, the path may name a single file as well as a folder of part files.
+    stream = spark.readStream.schema(alerts.MESSAGE_SCHEMA).parquet(
+        f"{tables_dir.rstrip('/')}/{{{tables.ALERT_MESSAGES}.parquet}}")
     query = alerts.archive_alerts(alerts.archive_rows(stream), f"{base}/archive",
                                   f"{base}/checkpoint", available_now=True)
     query.awaitTermination()
@@ -48,68 +47,57 @@ def alert_stream_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
                            "year", "month", "day", "hour")
 
 
-@tables.presented
 def alert_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages that are null, not JSON objects, or lack an alert id."""
     return alerts.split_quarantine(_messages(spark, tables_dir))
 
 
-@tables.presented
 def alert_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Defaulted alerts of severity 2 or more whose type is a quake or storm."""
     defaulted = alerts.default_alert_fields(parsed_alerts(spark, tables_dir))
     return alerts.filter_alerts(defaulted, 2, DEFAULT_TYPES, DEFAULT_REGIONS)
 
 
-@tables.presented
 def alert_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alert count, mean severity and most frequent type."""
     return alerts.alert_kpis(parsed_alerts(spark, tables_dir))
 
 
-@tables.presented
 def alert_severity_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean alert severity per UTC day of the payload time."""
     return alerts.alert_severity_daily(parsed_alerts(spark, tables_dir))
 
 
-@tables.presented
 def alert_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alerts per type, most frequent first."""
     return explore.value_counts(parsed_alerts(spark, tables_dir), "type", "alert_count")
 
 
-@tables.presented
 def alert_region_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alert counts, mean severity and time span per normalised region and type."""
     return alerts.alert_region_activity(parsed_alerts(spark, tables_dir))
 
 
-@tables.presented
 def alert_hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alerts per UTC hour of the payload time."""
     return alerts.alert_hourly_profile(parsed_alerts(spark, tables_dir))
 
 
-@tables.presented
 def latest_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten newest alerts."""
     return alerts.latest_alerts(parsed_alerts(spark, tables_dir, keep=("partition", "offset")))
 
 
-@tables.presented
 def alert_map_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Map markers of alerts sized by severity."""
     return alerts.alert_map_points(alerts.default_alert_fields(parsed_alerts(spark, tables_dir)))
 
 
-@tables.presented
 def quake_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Alert records for earthquakes stronger than magnitude 4.5."""
     return alerts.quake_alerts(tables.silver_quakes(spark, tables_dir))
 
 
-@tables.presented
 def combine_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored (defaulted) alerts together with alerts raised from strong
     quakes, whose fields differ; duplicates kept."""
@@ -120,7 +108,6 @@ def combine_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alerts.combine_alerts(stored, raised)
 
 
-@tables.presented
 def publish_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Defaulted alerts encoded as unkeyed UTF-8 JSON messages."""
     return alerts.encode_alerts(alerts.default_alert_fields(parsed_alerts(spark, tables_dir)))
@@ -222,9 +209,3 @@ FROM a GROUP BY 1, 2
 
 
 # Reference statements present doubles as the queries do.
-ALERT_FILTER_SQL = tables.rounded_sql(ALERT_FILTER_SQL, ('latitude', 'longitude'))
-ALERT_KPIS_SQL = tables.rounded_sql(ALERT_KPIS_SQL, ('mean_severity',))
-ALERT_MAP_POINTS_SQL = tables.rounded_sql(ALERT_MAP_POINTS_SQL, ('latitude', 'longitude'))
-ALERT_REGION_ACTIVITY_SQL = tables.rounded_sql(ALERT_REGION_ACTIVITY_SQL, ('mean_severity',))
-ALERT_SEVERITY_DAILY_SQL = tables.rounded_sql(ALERT_SEVERITY_DAILY_SQL, ('mean_severity',))
-QUAKE_ALERTS_SQL = tables.rounded_sql(QUAKE_ALERTS_SQL, ('latitude', 'longitude', 'magnitude', 'depth'))

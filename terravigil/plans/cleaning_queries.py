@@ -12,39 +12,33 @@ from terravigil.plans import tables
 from terravigil.sources import landing
 
 
-@tables.presented
 def silver_cleaning(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw weather observations cleaned into the silver layer."""
     return tables.silver_weather(spark, tables_dir)
 
 
-@tables.presented
 def quake_silver_cleaning(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw earthquake records cleaned into the silver layer."""
     return tables.silver_quakes(spark, tables_dir)
 
 
-@tables.presented
 def silver_normalization(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed CSV files of differing layouts normalised to one silver schema."""
     return landing.normalize_landed_weather(tables.load(spark, tables_dir, tables.LANDED_CSV_LINES))
 
 
-@tables.presented
 def feed_quake_normalization(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Polled feed features turned into typed quakes, one current version per event."""
     feed = tables.load(spark, tables_dir, tables.QUAKE_FEED)
     return cleaning.normalize_feed_quakes(cleaning.flatten_feed(feed))
 
 
-@tables.presented
 def first_available_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of the first usable landed weather file, trying files in name order."""
     lines = tables.load(spark, tables_dir, tables.LANDED_CSV_LINES)
     return landing.first_available(lines)
 
 
-@tables.presented
 def data_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Completeness, validity, consistency and freshness of raw weather rows."""
     raw = tables.load(spark, tables_dir, tables.WEATHER_OBS)
@@ -90,7 +84,3 @@ QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY updated DESC NULLS LAS
 
 
 # Reference statements present doubles as the queries do.
-DATA_QUALITY_SCORES_SQL = tables.rounded_sql(DATA_QUALITY_SCORES_SQL, ('completeness', 'validity', 'consistency', 'freshness'))
-FEED_QUAKE_NORMALIZATION_SQL = tables.rounded_sql(FEED_QUAKE_NORMALIZATION_SQL, ('magnitude', 'latitude', 'longitude', 'depth_km'))
-QUAKE_SILVER_CLEANING_SQL = tables.rounded_sql(QUAKE_SILVER_CLEANING_SQL, ('magnitude', 'longitude', 'latitude', 'depth', 'gap', 'rms'))
-SILVER_CLEANING_SQL = tables.rounded_sql(SILVER_CLEANING_SQL, ('max_temp', 'min_temp', 'precipitation', 'snow', 'avg_wind_speed', 'latitude', 'longitude', 'humidity', 'pressure', 'avg_temp'))

@@ -17,26 +17,22 @@ DEFAULT_REGIONS = ("USA_West", "Alaska")
 DEFAULT_INTENSITIES = ("Léger", "Modéré", "Fort", "Majeur")
 
 
-@tables.presented
 def weather_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headline weather figures."""
     return explore.weather_kpis(tables.silver_weather(spark, tables_dir))
 
 
-@tables.presented
 def quake_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headline earthquake figures."""
     return explore.quake_kpis(tables.silver_quakes(spark, tables_dir))
 
 
-@tables.presented
 def station_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-station position, altitude, name and rounded means."""
     return explore.station_summary(tables.silver_weather(spark, tables_dir),
                                    tables.load(spark, tables_dir, tables.WEATHER_STATIONS))
 
 
-@tables.presented
 def observations_with_station_meta(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each observation with its station's name, position and altitude."""
     enriched = explore.enrich_stations(tables.silver_weather(spark, tables_dir),
@@ -45,38 +41,32 @@ def observations_with_station_meta(spark: SparkSession, tables_dir: str) -> Data
                            "station_latitude", "station_longitude", "altitude_m")
 
 
-@tables.presented
 def quake_region_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-region earthquake statistics to two places."""
     return explore.region_summary(tables.silver_quakes(spark, tables_dir))
 
 
-@tables.presented
 def region_quake_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Earthquakes per region, summed from region-day counts."""
     return explore.region_totals(
         aggregates.quake_region_daily(tables.silver_quakes(spark, tables_dir)))
 
 
-@tables.presented
 def intensity_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Earthquakes in each of six intensity classes, zero-filled."""
     return explore.intensity_distribution(tables.silver_quakes(spark, tables_dir))
 
 
-@tables.presented
 def quake_weekday_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Earthquakes per weekday, Monday to Sunday."""
     return explore.weekday_profile(tables.silver_quakes(spark, tables_dir))
 
 
-@tables.presented
 def quake_hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Earthquakes per UTC hour of day."""
     return explore.hourly_profile(tables.silver_quakes(spark, tables_dir))
 
 
-@tables.presented
 def weather_station_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Observations of chosen stations within -10..30 degrees."""
     rows = explore.filter_weather(tables.silver_weather(spark, tables_dir), DEFAULT_STATIONS)
@@ -84,7 +74,6 @@ def weather_station_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
                        "avg_wind_speed")
 
 
-@tables.presented
 def quake_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Earthquakes of magnitude 2.5 or more in chosen regions and classes."""
     rows = explore.filter_quakes(tables.silver_quakes(spark, tables_dir), DEFAULT_REGIONS,
@@ -93,7 +82,6 @@ def quake_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
                        "region", "intensity_fine")
 
 
-@tables.presented
 def recent_quakes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Earthquakes of magnitude 3 or more in the 30 days before the report date."""
     rows = explore.recent_quakes(tables.silver_quakes(spark, tables_dir), tables.DEFAULT_AS_OF)
@@ -101,33 +89,28 @@ def recent_quakes(spark: SparkSession, tables_dir: str) -> DataFrame:
                        "longitude", "depth")
 
 
-@tables.presented
 def quake_map_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Map markers of earthquakes sized and coloured by intensity."""
     return explore.quake_map_points(tables.silver_quakes(spark, tables_dir))
 
 
-@tables.presented
 def station_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One station's observations in date order."""
     rows = explore.station_series(tables.silver_weather(spark, tables_dir), DEFAULT_STATION)
     return rows.select("seq", "obs_id", "date", "avg_temp", "precipitation")
 
 
-@tables.presented
 def dashboard_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first thousand cleaned weather rows in a stable order."""
     return explore.dashboard_sample(tables.silver_weather(spark, tables_dir))
 
 
-@tables.presented
 def distinct_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct station and year pairs for selection lists."""
     return explore.distinct_values(tables.silver_weather(spark, tables_dir),
                                    ["station_id", "year"])
 
 
-@tables.presented
 def lake_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One nested summary record of cleaned weather and quakes."""
     return explore.lake_report(tables.silver_weather(spark, tables_dir),
@@ -269,14 +252,3 @@ FROM a, b
 
 
 # Reference statements present doubles as the queries do.
-DASHBOARD_SAMPLE_SQL = tables.rounded_sql(DASHBOARD_SAMPLE_SQL, ('avg_temp', 'precipitation', 'avg_wind_speed', 'latitude'))
-OBSERVATIONS_WITH_STATION_META_SQL = tables.rounded_sql(OBSERVATIONS_WITH_STATION_META_SQL, ('avg_temp', 'station_latitude', 'station_longitude', 'altitude_m'))
-QUAKE_KPIS_SQL = tables.rounded_sql(QUAKE_KPIS_SQL, ('max_magnitude', 'mean_magnitude', 'mean_depth'))
-QUAKE_MAP_POINTS_SQL = tables.rounded_sql(QUAKE_MAP_POINTS_SQL, ('latitude', 'longitude', 'magnitude', 'marker_size'))
-QUAKE_REGION_SUMMARY_SQL = tables.rounded_sql(QUAKE_REGION_SUMMARY_SQL, ('mean_magnitude', 'max_magnitude', 'min_magnitude', 'mean_depth'))
-QUAKE_SELECTION_SQL = tables.rounded_sql(QUAKE_SELECTION_SQL, ('magnitude', 'depth', 'latitude', 'longitude'))
-RECENT_QUAKES_SQL = tables.rounded_sql(RECENT_QUAKES_SQL, ('magnitude', 'latitude', 'longitude', 'depth'))
-STATION_SERIES_SQL = tables.rounded_sql(STATION_SERIES_SQL, ('avg_temp', 'precipitation'))
-STATION_SUMMARY_SQL = tables.rounded_sql(STATION_SUMMARY_SQL, ('latitude', 'longitude', 'altitude_m', 'mean_temp', 'mean_humidity'))
-WEATHER_KPIS_SQL = tables.rounded_sql(WEATHER_KPIS_SQL, ('mean_temp', 'mean_humidity', 'max_wind', 'total_precipitation'))
-WEATHER_STATION_FILTER_SQL = tables.rounded_sql(WEATHER_STATION_FILTER_SQL, ('avg_temp', 'precipitation', 'avg_wind_speed'))

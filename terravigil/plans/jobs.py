@@ -16,9 +16,11 @@ Layout under a lake ``root``::
 
 from __future__ import annotations
 
+import json
 import logging
 import re
 from datetime import date, datetime
+from zlib import crc32
 
 from pyspark.sql import DataFrame
 
@@ -45,7 +47,9 @@ def _report_rejected(rejected: DataFrame) -> tuple[int, list[str]]:
 
 
 def _layout_name(header: list[str]) -> str:
-    return re.sub(r"[^0-9A-Za-z]+", "_", "-".join(header)).strip("_").lower() or "empty"
+    """A readable folder name, made unique by a checksum of the exact header."""
+    readable = re.sub(r"[^0-9A-Za-z]+", "_", "-".join(header)).strip("_").lower()[:80] or "empty"
+    return f"{readable}_{crc32(json.dumps(header).encode()):08x}"
 
 
 def run_ingest_job(lines: DataFrame, feed_documents: DataFrame, root: str,
@@ -92,7 +96,9 @@ def run_normalization_job(lines: DataFrame, feed_documents: DataFrame, root: str
                           run_id: str) -> dict:
     """Loosely shaped landed files -> silver: weather by year, feed quakes
     (latest version per event) by date, and the list of rejected files."""
-    rejected_count, rejected = _report_rejected(landing.rejected_files(lines))
+    files = landing.rejected_files(lines)
+    lake.write_snapshot(files, f"{root}/silver", "rejected_csv", run_id)
+    rejected_count, rejected = _report_rejected(files)
     weather = landing.normalize_landed_weather(lines)
     quakes = cleaning.normalize_feed_quakes(cleaning.flatten_feed(feed_documents))
     return {
@@ -117,8 +123,8 @@ def run_daily_job(weather: DataFrame, quakes: DataFrame, root: str, run_id: str)
         "quake_daily": lake.write_snapshot(aggregates.quake_daily(quakes), gold,
                                            "quake_daily", run_id, by=("year", "month")),
     }
-    wd = lake.read_snapshots(spark, gold, "weather_daily")
-    qd = lake.read_snapshots(spark, gold, "quake_daily")
+    wd = lake.read_snapshots(spark, gold, "weather_daily", run_id=run_id)
+    qd = lake.read_snapshots(spark, gold, "quake_daily", run_id=run_id)
     out["cross_daily"] = lake.write_snapshot(aggregates.cross_daily(wd, qd), gold,
                                              "cross_daily", run_id)
     return out
@@ -160,14 +166,14 @@ def run_trend_job(weather: DataFrame, quakes: DataFrame, root: str, run_id: str,
             trends.seismic_trends(trends.seismic_monthly(quakes)), gold, "seismic_monthly",
             run_id, by=("year",)),
     }
-    cm = lake.read_snapshots(spark, gold, "climate_monthly")
-    sm = lake.read_snapshots(spark, gold, "seismic_monthly")
+    cm = lake.read_snapshots(spark, gold, "climate_monthly", run_id=run_id)
+    sm = lake.read_snapshots(spark, gold, "seismic_monthly", run_id=run_id)
     cy = trends.climate_yearly(cm)
     out["climate_yearly"] = lake.write_snapshot(cy, gold, "climate_yearly", run_id)
     out["seismic_yearly"] = lake.write_snapshot(trends.seismic_yearly(sm), gold,
                                                 "seismic_yearly", run_id)
     out["warming_rate"] = lake.write_snapshot(
-        trends.global_warming_rate(lake.read_snapshots(spark, gold, "climate_yearly"), as_of),
+        trends.global_warming_rate(lake.read_snapshots(spark, gold, "climate_yearly", run_id=run_id), as_of),
         gold, "warming_rate", run_id)
     return out
 
@@ -182,7 +188,7 @@ def run_risk_job(weather: DataFrame, quakes: DataFrame, root: str, run_id: str)
     joined = anomalies.anomalies_with_quakes(scored, aggregates.quake_daily_stats(quakes))
     out = {"scored": lake.write_snapshot(joined, gold, "temperature_anomalies", run_id,
                                          by=("year",))}
-    stored = lake.read_snapshots(spark, gold, "temperature_anomalies")
+    stored = lake.read_snapshots(spark, gold, "temperature_anomalies", run_id=run_id)
     out["correlation"] = lake.write_snapshot(anomalies.anomaly_quake_correlation(stored), gold,
                                              "correlation_analysis", run_id)
     out["high_risk"] = lake.write_snapshot(anomalies.high_risk_observations(stored), gold,
@@ -207,12 +213,12 @@ def run_long_term_job(weather: DataFrame, root: str, run_id: str) -> dict:
         "monthly_trends": lake.write_snapshot(trends.station_seasonality(weather), gold,
                                               "monthly_trends", run_id),
     }
-    yearly = lake.read_snapshots(spark, gold, "yearly")
+    yearly = lake.read_snapshots(spark, gold, "yearly", run_id=run_id)
     out["variability"] = lake.write_snapshot(trends.interannual_variability(yearly), gold,
                                              "variability", run_id)
     out["warming_rates"] = lake.write_snapshot(trends.station_warming_rates(yearly), gold,
                                                "warming_rates", run_id)
-    rates = lake.read_snapshots(spark, gold, "warming_rates")
+    rates = lake.read_snapshots(spark, gold, "warming_rates", run_id=run_id)
     out["summary"] = lake.write_snapshot(trends.trend_summary(weather, yearly, rates), gold,
                                          "summary", run_id)
     return out

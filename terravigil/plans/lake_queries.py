@@ -19,7 +19,6 @@ DEFAULT_INGEST_DATE = date(2025, 1, 1)
 CONVERSION_COLUMNS = ("earthquake_id", "magnitude", "place", "time", "depth")
 
 
-@tables.presented
 def landed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the raw inputs into a fresh lake and return the flattened feed.
 
@@ -34,7 +33,6 @@ def landed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.flatten_feed(feed, DEFAULT_INGEST_DATE)
 
 
-@tables.presented
 def dataset_conversion(spark: SparkSession, tables_dir: str, fmt: str = "csv",
                        compress: bool = True) -> DataFrame:
     """Export the earthquake catalogue and read it back with its schema."""
@@ -44,13 +42,11 @@ def dataset_conversion(spark: SparkSession, tables_dir: str, fmt: str = "csv",
     return lake.load_dataset(spark, path, fmt, df.schema)
 
 
-@tables.presented
 def table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Columns, types and counts of the raw weather table."""
     return lake.profile_table(tables.load(spark, tables_dir, tables.WEATHER_OBS))
 
 
-@tables.presented
 def lake_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Datasets of the input folder with file counts and byte totals."""
     return lake.lake_inventory(spark, tables_dir)
@@ -80,5 +76,3 @@ DATASET_CONVERSION_SQL = f"SELECT {', '.join(CONVERSION_COLUMNS)} FROM quake_eve
 
 
 # Reference statements present doubles as the queries do.
-DATASET_CONVERSION_SQL = tables.rounded_sql(DATASET_CONVERSION_SQL, ('magnitude', 'depth'))
-LANDED_INGEST_SQL = tables.rounded_sql(LANDED_INGEST_SQL, ('mag', 'cdi', 'mmi', 'dmin', 'rms', 'gap', 'longitude', 'latitude', 'depth_km'))

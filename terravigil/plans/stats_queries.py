@@ -11,50 +11,42 @@ from terravigil.plans import tables
 QUANTILE_MEASURES = ("avg_temp", "max_temp", "min_temp", "precipitation", "avg_wind_speed")
 
 
-@tables.presented
 def approx_weather_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate quartiles and 95th percentile of weather measures."""
     return stats.approx_quantiles(tables.silver_weather(spark, tables_dir), QUANTILE_MEASURES)
 
 
-@tables.presented
 def correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairwise-complete correlations between weather measures, long form."""
     return stats.correlation_matrix(tables.silver_weather(spark, tables_dir))
 
 
-@tables.presented
 def correlation_significance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weather-measure correlations labelled by strength and significance."""
-    return stats.correlation_significance(correlation_matrix.__wrapped__(spark, tables_dir))
+    return stats.correlation_significance(correlation_matrix(spark, tables_dir))
 
 
-@tables.presented
 def numeric_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and quartiles of raw weather columns."""
     return stats.describe_numeric(tables.load(spark, tables_dir, tables.WEATHER_OBS))
 
 
-@tables.presented
 def value_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """30-bin magnitude histogram per region."""
     quakes = tables.silver_quakes(spark, tables_dir)
     return stats.histogram(with_region(quakes), "magnitude", bins=30, by="region")
 
 
-@tables.presented
 def box_plot_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Box-plot figures of temperature per station."""
     return stats.box_stats(tables.silver_weather(spark, tables_dir), "avg_temp", "station_id")
 
 
-@tables.presented
 def hexbin_density(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Earthquake counts in hexagonal longitude-latitude cells."""
     return stats.hexbin_density(tables.silver_quakes(spark, tables_dir))
 
 
-@tables.presented
 def magnitude_density_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Magnitude-weighted earthquake density on a one-degree grid."""
     return stats.magnitude_density(tables.silver_quakes(spark, tables_dir))
@@ -125,7 +117,8 @@ WITH g AS (SELECT {tables.REGION_SQL} AS grp, magnitude AS v FROM q
            WHERE magnitude IS NOT NULL AND NOT isnan(magnitude)),
 e AS (SELECT grp, min(v) AS lo, max(v) AS hi FROM g GROUP BY 1),
 b AS (SELECT g.grp, lo, hi,
-             CASE WHEN hi > lo THEN least(CAST(floor((v - lo) / ((hi - lo) / 30.0)) AS INTEGER) + 1, 30)
+             CASE WHEN hi > lo THEN least(CAST((CAST(round((v - lo) * 1e9) AS HUGEINT) * 30)
+                                // CAST(round((hi - lo) * 1e9) AS HUGEINT) AS INTEGER) + 1, 30)
                   ELSE 1 END AS bin
       FROM g JOIN e USING (grp))
 SELECT grp AS "group", bin, lo + (bin - 1) * ((hi - lo) / 30.0) AS bin_start,
@@ -154,9 +147,3 @@ FROM q GROUP BY 1, 2
 
 
 # Reference statements present doubles as the queries do.
-BOX_PLOT_STATS_SQL = tables.rounded_sql(BOX_PLOT_STATS_SQL, ('q1', 'median', 'q3', 'whisker_low', 'whisker_high'))
-CORRELATION_MATRIX_SQL = tables.rounded_sql(CORRELATION_MATRIX_SQL, ('r',))
-CORRELATION_SIGNIFICANCE_SQL = tables.rounded_sql(CORRELATION_SIGNIFICANCE_SQL, ('r', 'p_value'))
-MAGNITUDE_DENSITY_GRID_SQL = tables.rounded_sql(MAGNITUDE_DENSITY_GRID_SQL, ('magnitude_sum',))
-NUMERIC_SUMMARY_SQL = tables.rounded_sql(NUMERIC_SUMMARY_SQL, ('mean', 'std', 'min', 'q25', 'q50', 'q75', 'max'))
-VALUE_HISTOGRAM_SQL = tables.rounded_sql(VALUE_HISTOGRAM_SQL, ('bin_start', 'bin_end'))

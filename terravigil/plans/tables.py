@@ -138,47 +138,3 @@ def rounded_mean_sql(x: str, places: int) -> str:
     rounded = (f"(CASE WHEN 2 * {r} > {den} THEN {fl} + 1 "
                f"WHEN 2 * {r} = {den} AND {fl} % 2 <> 0 THEN {fl} + 1 ELSE {fl} END)")
     return f"(CASE WHEN count({x}) = 0 THEN NULL ELSE CAST({rounded} AS DOUBLE) / {10 ** places} END)"
-
-
-# ---------------------------------------------------------------- presentation
-
-#: Decimal places of double outputs of the named queries.  Sums and means are
-#: exact to far fewer places than a double carries, and the last bits depend
-#: on the order partial results meet; a fixed presentation makes results
-#: reproducible across runs, partitionings and engines.
-PRESENTED_PLACES = 9
-
-
-def round_doubles(df: DataFrame, places: int = PRESENTED_PLACES) -> DataFrame:
-    """Round every top-level double column to ``places`` decimals.
-
-    Plain floating-point arithmetic (scale, round to the nearest integer,
-    scale back) keeps this inside generated code at the cost of two
-    multiplications per value.
-    """
-    from pyspark.sql import functions as F
-    from pyspark.sql import types as T
-    scale = F.lit(float(10 ** places))
-    cols = [(F.rint(F.col(f"`{f.name}`") * scale) / scale).alias(f.name)
-            if isinstance(f.dataType, T.DoubleType) else F.col(f"`{f.name}`")
-            for f in df.schema.fields]
-    return df.select(*cols)
-
-
-def presented(fn):
-    """Decorate a named query so its double columns are presented rounded."""
-    import functools
-
-    @functools.wraps(fn)
-    def wrapper(spark: SparkSession, tables_dir: str, *args, **kwargs) -> DataFrame:
-        return round_doubles(fn(spark, tables_dir, *args, **kwargs))
-    return wrapper
-
-
-def rounded_sql(sql: str, columns) -> str:
-    """The reference statement with the same presentation of its doubles."""
-    if not columns:
-        return sql
-    scale = f"{float(10 ** PRESENTED_PLACES)!r}"
-    items = ", ".join(f'round_even("{c}" * {scale}, 0) / {scale} AS "{c}"' for c in columns)
-    return f"SELECT * REPLACE ({items}) FROM ({sql.strip()}) AS presented"

@@ -164,24 +164,22 @@ def complete_runs(spark: SparkSession, root: str, name: str) -> list[str]:
         return []
 
 
-def read_snapshots(spark: SparkSession, root: str, name: str, which: str = "latest") -> DataFrame:
-    """Read dataset ``name``: the latest complete run, or all complete runs
-    with a ``run_id`` column."""
+def read_snapshots(spark: SparkSession, root: str, name: str, which: str = "latest",
+                   run_id: str | None = None) -> DataFrame:
+    """Read dataset ``name``: the complete run ``run_id``, else the latest
+    complete run, or all complete runs with a ``run_id`` column."""
     runs = complete_runs(spark, root, name)
+    if run_id is not None:
+        runs = [run for run in runs if run == run_id]
     if not runs:
         raise FileNotFoundError(f"no complete run of {name} under {root}")
     base = f"{root.rstrip('/')}/{name}"
     if which == "latest":
         return spark.read.parquet(f"{base}/{RUN_COLUMN}={runs[-1]}")
     if which == "all":
-        # One scan per complete run, tagged with its id as text; the number
-        # of runs is small and each scan is pruned and pushed down as usual.
-        parts = [spark.read.parquet(f"{base}/{RUN_COLUMN}={r}")
-                 .withColumn(RUN_COLUMN, F.lit(r)) for r in runs]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        # One scan over the runs' folders; the id comes from each file's path, as text.
+        run = F.regexp_extract(F.col("_metadata.file_path"), f"/{RUN_COLUMN}=([^/]+)/", 1)
+        return spark.read.parquet(*[f"{base}/{RUN_COLUMN}={r}" for r in runs]).withColumn(RUN_COLUMN, run)
     raise ValueError("which must be 'latest' or 'all'")
 
 

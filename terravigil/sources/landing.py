@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from terravigil.functions import timeparts
 from terravigil.functions.schemas import FEED_DOCUMENT_SCHEMA
-from terravigil.operators.joins import join_small
 from terravigil.operators.windows import POS, row_positions
 
 # Header names, by priority, of each silver field.
@@ -62,6 +61,10 @@ def read_landed_lines(spark: SparkSession, path: str) -> DataFrame:
                            (F.col(POS) + F.lit(1)).cast("int").alias("line_no"), "line")
 
 
+#: A plain decimal number, spaces around it allowed.
+NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
+
 def split_cells(line: Column) -> Column:
     """CSV cells of a line: split on unquoted commas, trimmed of space, tab
     and carriage return, surrounding quotes removed and doubled quotes
@@ -108,17 +111,29 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
     data = lines.where(F.col("line_no") > 1).select(
         "file_id", "file_name", "line_no",
         split_cells(F.col("line")).alias("cells"))
-    joined = join_small(data, headers, "file_id", how="inner")
-    values = F.transform("header", lambda _, i: F.get(F.col("cells"), i))
-    fields = F.map_from_arrays(F.col("header"), values)
+    joined = data.join(headers, "file_id", how="inner")
+    # A repeated header name stands for its first column.
+    names = F.array_distinct("header")
+    values = F.transform(names, lambda name: _cell_of(F.col("header"), name))
+    fields = F.map_from_arrays(names, values)
     return joined.select("file_id", "file_name", "line_no", "header", fields.alias("fields"))
 
 
-def _cell(fields: Column, key: Column) -> Column:
-    v = F.try_element_at(fields, key)
+def _cell_of(header: Column, name: Column) -> Column:
+    """The cell below the first header cell called ``name``; null without one."""
+    return F.get(F.col("cells"), (F.array_position(header, name) - 1).cast("int"))
+
+
+def _cell(header: Column, name: Column) -> Column:
+    v = _cell_of(header, name)
     return F.when(~v.isin(*MISSING_CELLS), v)
 
 
+def _number(text: Column) -> Column:
+    """Text as a double; null for anything but a plain number, such as ``50F`` or ``NaN``."""
+    return F.when(text.rlike(NUMBER), text.try_cast("double"))
+
+
 def normalize_landed_weather(lines: DataFrame) -> DataFrame:
     """Silver weather from landed CSV files of any known layout.
 
@@ -139,20 +154,16 @@ def normalize_landed_weather(lines: DataFrame) -> DataFrame:
         F.col("header"))
     data = lines.where(F.col("line_no") > 1).select(
         "file_id", split_cells(F.col("line")).alias("cells"))
-    joined = join_small(data, headers, "file_id", how="inner")
-    n = F.least(F.size("header"), F.size("cells"))
-    fields = F.map_from_arrays(F.slice("header", 1, n), F.slice("cells", 1, n))
-    rows = joined.select("k_temp_f", "k_temp", "k_date", "k_lat", "k_lon", "k_station",
-                         fields.alias("m"))
-    m = F.col("m")
-    temp_f = _cell(m, F.col("k_temp_f")).try_cast("double")
+    joined = data.join(headers, "file_id", how="inner")
+    m = F.col("header")
+    temp_f = _number(_cell(m, F.col("k_temp_f")))
     temp = F.when(F.col("k_temp_f").isNotNull(), fahrenheit_to_celsius(temp_f)).otherwise(
-        _cell(m, F.col("k_temp")).try_cast("double"))
+        _number(_cell(m, F.col("k_temp"))))
     date = timeparts.parse_utc_local(_cell(m, F.col("k_date")), DATE_PATTERNS)
-    out = rows.select(
+    out = joined.select(
         date.alias("date"), _cell(m, F.col("k_station")).alias("station_id"),
-        _cell(m, F.col("k_lat")).try_cast("double").alias("latitude"),
-        _cell(m, F.col("k_lon")).try_cast("double").alias("longitude"),
+        _number(_cell(m, F.col("k_lat"))).alias("latitude"),
+        _number(_cell(m, F.col("k_lon"))).alias("longitude"),
         temp.alias("temp_c"))
     return out.where(F.col("date").isNotNull()).withColumn(
         "year", timeparts.utc_year("date"))
@@ -208,7 +219,7 @@ def raw_csv_table(lines: DataFrame, header: Sequence[str]) -> DataFrame:
     columns are the header names, all text."""
     wanted = F.array(*[F.lit(h) for h in header])
     headers = file_headers(lines).where(F.col("header") == wanted).select("file_id")
-    picked = join_small(lines, headers.distinct(), "file_id", how="left_semi")
+    picked = lines.join(headers.distinct(), "file_id", how="left_semi")
     data = picked.where(F.col("line_no") > 1).select(
         "file_name", "line_no",
         split_cells(F.col("line")).alias("cells"))

@@ -67,12 +67,11 @@ def test_block_must_exceed_frame(spark):
         trailing_frames(pos, ["station_id"], [("m", 10, lambda: F.avg("x"))], block_rows=5)
 
 
-def test_station_day_positions_rank_across_id_buckets(spark):
-    from terravigil.operators.windows import ID_BUCKET_SIZE, station_day_positions
-    ids = [5, ID_BUCKET_SIZE - 1, ID_BUCKET_SIZE, 3 * ID_BUCKET_SIZE + 7, -4, -ID_BUCKET_SIZE - 1]
-    rows = [(i, "S", 1) for i in ids] + [(ID_BUCKET_SIZE, "S", 1), (2, "S", 0)]
+def test_station_day_positions_need_one_offset_row_per_station_and_day(spark):
+    from terravigil.operators.windows import station_day_positions
+    # Ids that have nothing to do with the days.
+    rows = [((i * 7_919_777) % 10_000_019 - 500, "S", i % 4) for i in range(40)]
     df = spark.createDataFrame(rows, "obs_id long, station_id string, day int")
     got = sorted((r._pos, r.obs_id) for r in station_day_positions(df, ["station_id"], "day").collect())
-    order = sorted(rows, key=lambda r: (r[2], r[0]))
-    assert [g[1] for g in got] == [r[0] for r in order]
+    assert [g[1] for g in got] == [r[0] for r in sorted(rows, key=lambda r: (r[2], r[0]))]
     assert [g[0] for g in got] == list(range(len(rows)))
