@@ -94,8 +94,8 @@ def label_terms(examples: DataFrame, n: int, toxic: int) -> list[bytes]:
     """Words whose presence depends on the label more than chance explains.
 
     The test is a likelihood ratio, which stays reliable for words of few documents;
-    its bound grows with the number of words tested, so that hardly any passes by
-    chance.
+    its bound grows with the number of words tested, so that a word passes by chance
+    in about one corpus of twenty.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,7 +119,7 @@ def label_terms(examples: DataFrame, n: int, toxic: int) -> list[bytes]:
     part = lambda seen, expected: F.when(seen > 0, seen * F.log(seen / ((a + b) * expected))).otherwise(0.0)
     ratio = 2 * (part(a, share) + part(b, 1 - share))
     return [bytes(row["term"]) for row in
-            counts.select("term", ratio.alias("ratio")).where(F.col("ratio") > 2 * float(np.log(tested)))
+            counts.select("term", ratio.alias("ratio")).where(F.col("ratio") > 2 * float(np.log(20 * tested)))
             .orderBy(F.desc("ratio"), "term").limit(MAX_TERMS).collect()]
 
 
@@ -173,7 +173,7 @@ def build_index(docs: DataFrame, labels: DataFrame) -> tuple[ExampleIndex, float
     rows = examples.mapInArrow(reduce, "doc_id long, toxic int, terms array<binary>").where(
         "size(terms) > 0").orderBy("doc_id").collect()
     return ExampleIndex([(row["doc_id"], row["toxic"], Counter(map(bytes, row["terms"]))) for row in rows],
-                        idf), (toxic + 0.5) / (n + 1)
+                        idf), toxic / (n + 1)
 
 
 def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
