@@ -132,12 +132,11 @@ def held_out() -> Column:
     return F.coalesce(id_fold(FOLDS) == HELD_OUT_FOLD, F.lit(False))
 
 
-def train(vocabulary: DataFrame, tokens: int, seed: int = 1) -> DataFrame:
-    """``word``, ``n``, ``log10_spelled`` and ``log10_probability`` of each word of ``vocabulary``.
+def train(vocabulary: DataFrame, tokens: int, seed: int = 1) -> tuple[DataFrame, float]:
+    """``word``, ``n`` and ``log10_probability`` of each word of ``vocabulary``.
 
-    Both agree for words of the training documents.  For others, ``log10_spelled``
-    is the probability of just that word, and ``log10_probability`` that of the one
-    event "a word not seen in training".
+    Also returns the log10 probability of the one event "a word not seen in
+    training", which all such words share.
     """
     spark = vocabulary.sparkSession
     once, twice = vocabulary.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
@@ -174,11 +173,11 @@ def train(vocabulary: DataFrame, tokens: int, seed: int = 1) -> DataFrame:
                     draw = np.random.default_rng([seed, sweep, len(words), *words[0][:8]])
                     yield pa.RecordBatch.from_pydict({
                         "word": batch.column(0), "n": batch.column(1),
-                        "tables": seat(n, weight * parent, discount, draw), "parent": parent,
-                        "total": batch.column(2)})
+                        "tables": seat(n, weight * parent, discount, draw),
+                        "parent": parent.astype(np.float32), "total": batch.column(2).cast(pa.float32())})
 
         state = materialise(state.select("word", "n", "total").mapInArrow(
-            sit, "word binary, n long, tables double, parent double, total double"), "word-seats")
+            sit, "word binary, n long, tables double, parent float, total float"), "word-seats")
         all_tables, seen = map(float, state.agg(
             F.coalesce(F.sum("tables"), F.lit(0)),
             F.coalesce(F.sum(F.when(F.col("n") > 0, F.col("parent"))), F.lit(0))).first())
@@ -187,9 +186,8 @@ def train(vocabulary: DataFrame, tokens: int, seed: int = 1) -> DataFrame:
             chance = (F.col("n") - discount * F.col("tables") + (STRENGTH + discount * all_tables) * F.col("parent")
                       ) / (STRENGTH + tokens)
             state = state.withColumn("total", F.col("total") + chance)
-    spelled_log = F.log10(F.col("total") / (SWEEPS - 1))
-    return state.select("word", "n", spelled_log.alias("log10_spelled"), F.when(F.col("n") > 0, spelled_log).otherwise(
-        float(np.log10(max(unseen, 1e-300) / (SWEEPS - 1)))).alias("log10_probability"))
+    return (state.select("word", "n", F.log10(F.col("total") / (SWEEPS - 1)).cast("float").alias("log10_probability")),
+            float(np.log10(max(unseen, 1e-300) / (SWEEPS - 1))))
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -208,7 +206,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
         F.monotonically_increasing_id() / BLOCK_DOCUMENTS).alias("block")), "scored-texts")
     vocabulary = materialise(count_words(texts), "vocabulary")
     tokens, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    model = train(vocabulary, tokens)
+    model, unseen = train(vocabulary, tokens)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, words = None, set()
@@ -226,9 +224,9 @@ def score_documents(docs: DataFrame) -> DataFrame:
         yield take()
 
     answers = texts.select("block", "text").mapInArrow(ask, "block long, word binary").join(model, "word")
-    rows = answers.select("block", F.lit(0).alias("side"), "word", "n", "log10_probability", "log10_spelled",
+    rows = answers.select("block", F.lit(0).alias("side"), "word", "n", "log10_probability",
                           F.lit(None).cast("long").alias("doc_id"), F.lit(None).cast("string").alias("text")).union(
-        texts.select("block", F.lit(1), *[F.lit(None)] * 4, "doc_id", "text"))
+        texts.select("block", F.lit(1), *[F.lit(None)] * 3, "doc_id", "text"))
     schema = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
                         ("base_score", pa.float64()), ("score", pa.float64()), ("spelled_score", pa.float64())])
 
@@ -236,20 +234,21 @@ def score_documents(docs: DataFrame) -> DataFrame:
         block, places, counts, logs = None, {}, [], []
         for batch in batches:
             out = []
-            for now, side, word, n, log, spelled_log, doc_id, text in zip(*(column.to_pylist() for column in batch.columns)):
+            for now, side, word, n, log, doc_id, text in zip(*(column.to_pylist() for column in batch.columns)):
                 if now != block:
                     block, places, counts, logs = now, {}, [], []
                 if side == 0:
                     places[word] = len(counts)
                     counts.append(n)
-                    logs.append((log, spelled_log))
+                    logs.append(log)
                     continue
                 if isinstance(counts, list):  # a block's words come before its documents
                     counts, logs = np.array(counts), np.array(logs)
                     base = np.log10((counts + 0.5) / (tokens + 0.5 * (distinct + 1)))
                     # Words that two tasks asked for came twice; the last place holds the same values.
                 own = np.fromiter(map(places.__getitem__, [*words_of(text), END]), np.int64)
-                score, spelled_score = logs[own].sum(axis=0).tolist()
+                spelled_score = float(logs[own].sum())
+                score = float(np.where(counts[own] > 0, logs[own], unseen).sum())
                 out.append({"doc_id": doc_id, "n_tokens": len(own), "n_known": int((counts[own] > 0).sum()),
                             "base_score": float(base[own].sum()), "score": score, "spelled_score": spelled_score})
             yield pa.RecordBatch.from_pylist(out, schema=schema)

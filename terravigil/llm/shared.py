@@ -28,7 +28,7 @@ def materialise(df: DataFrame, label: str) -> DataFrame:
     again instead of repeating the work that made them.
     """
     path = work_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
