@@ -153,7 +153,7 @@ def train(vocabulary: DataFrame, tokens: int, seed: int = 1) -> tuple[DataFrame,
                 yield pa.RecordBatch.from_pydict({"code": codes, "n": np.bincount(back, weights)})
 
     state = vocabulary.select("word", "n", (F.col("n") > 0).cast("double").alias("tables"),
-                              F.lit(0.0).alias("parent"), F.lit(0.0).alias("total"))
+                              F.lit(0.0).alias("parent"), F.lit(None).cast("float").alias("total"))
     all_tables = unseen = 0.0
     for sweep in range(SWEEPS):
         rows = (state.where("tables > 0").select("word", "tables").mapInArrow(orders, "code long, n double")
@@ -168,25 +168,29 @@ def train(vocabulary: DataFrame, tokens: int, seed: int = 1) -> tuple[DataFrame,
             for batch in batches:
                 if batch.num_rows:
                     words, n = batch.column(0).to_pylist(), batch.column(1).to_numpy()
-                    parent = np.exp(spelling.value.log_probability(words))
+                    parent = spelling.value.log_probability(words)
                     # The seed follows from the words, so that a repeated task draws the same.
                     draw = np.random.default_rng([seed, sweep, len(words), *words[0][:8]])
                     yield pa.RecordBatch.from_pydict({
                         "word": batch.column(0), "n": batch.column(1),
-                        "tables": seat(n, weight * parent, discount, draw),
-                        "parent": parent.astype(np.float32), "total": batch.column(2).cast(pa.float32())})
+                        "tables": seat(n, weight * np.exp(parent), discount, draw),
+                        "parent": parent.astype(np.float32), "total": batch.column(2)})
 
         state = materialise(state.select("word", "n", "total").mapInArrow(
             sit, "word binary, n long, tables double, parent float, total float"), "word-seats")
         all_tables, seen = map(float, state.agg(
             F.coalesce(F.sum("tables"), F.lit(0)),
-            F.coalesce(F.sum(F.when(F.col("n") > 0, F.col("parent"))), F.lit(0))).first())
+            F.coalesce(F.sum(F.when(F.col("n") > 0, F.exp("parent"))), F.lit(0))).first())
         if sweep:
             unseen += (STRENGTH + discount * all_tables) * (1 - seen) / (STRENGTH + tokens)
-            chance = (F.col("n") - discount * F.col("tables") + (STRENGTH + discount * all_tables) * F.col("parent")
-                      ) / (STRENGTH + tokens)
-            state = state.withColumn("total", F.col("total") + chance)
-    return (state.select("word", "n", F.log10(F.col("total") / (SWEEPS - 1)).cast("float").alias("log10_probability")),
+            # In logarithms, as the probability of a very long word is too small for a double.
+            new = float(np.log((STRENGTH + discount * all_tables) / (STRENGTH + tokens)))
+            old = (F.col("n") - discount * F.col("tables")) / (STRENGTH + tokens)
+            chance = F.when(F.col("n") > 0, F.log(old + F.exp(new + F.col("parent")))).otherwise(new + F.col("parent"))
+            both = F.greatest("total", chance) + F.log1p(F.exp(-F.abs(F.col("total") - chance)))
+            state = state.withColumn("total", F.coalesce(both, chance).cast("float"))
+    log10 = (F.col("total") - float(np.log(SWEEPS - 1))) / float(np.log(10))
+    return (state.select("word", "n", log10.cast("float").alias("log10_probability")),
             float(np.log10(max(unseen, 1e-300) / (SWEEPS - 1))))
 
 

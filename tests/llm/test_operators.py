@@ -24,7 +24,7 @@ def _texts():
         near = base.copy()
         near[rng.choice(150, edits, replace=False)] = "edit"
         texts.append(" ".join(near))
-    return [*texts, texts[3], texts[3].replace(" ", " \n\t"), None, "", " ", "one", "One", "Ünï　cödé <|endoftext|>",
+    return [*texts, texts[3], texts[3].replace(" ", " \n\t"), None, "", " ", "one", "One", "Ünï　cödé <|endoftext|>", "z" * 3000,
             " ".join(rng.choice(WORDS, 9000))]
 
 
