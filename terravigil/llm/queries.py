@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from terravigil.llm import (exact_dedup, language_model, mixing, near_dedup, neighbours,
-                            packing, sharding, token_planes, toxicity)
+                            packing, repeats, sharding, token_planes, toxicity)
 from terravigil.llm.shared import read_table
 from terravigil.session import work_dir
 
@@ -56,3 +57,10 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score all documents by a language model of four fifths of them."""
     return language_model.score_documents(read_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, what is left without the passages that occur more than once."""
+    cut = repeats.cut_repeats(read_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                      F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from terravigil.llm import (exact_dedup, language_model, mixing, near_dedup, neighbours, packing,
-                            sharding, token_planes, tokens, toxicity)
+                            repeats, sharding, token_planes, tokens, toxicity)
 from terravigil.llm.components import connected_components
 
 WORDS = [f"w{i}" for i in range(400)]
@@ -247,3 +247,50 @@ def test_repeated_rows_and_missing_ids_are_tolerated(spark, docs, labels):
         assert result.count() == n
     assert packing.pack(more).where("start = 0").count() == n
     assert mixing.words_taken(more).count() == n
+
+
+def _repeats_by_brute_force(texts, length):
+    """Per text, whether each byte lies in a string of ``length`` bytes that starts elsewhere too."""
+    data = [(text or "").encode() for text in texts]
+    counts = Counter(text[i:i + length] for text in data for i in range(len(text) - length + 1))
+    for text in data:
+        covered = np.zeros(len(text), bool)
+        for i in range(len(text) - length + 1):
+            if counts[text[i:i + length]] > 1:
+                covered[i:i + length] = True
+        yield text, covered
+
+
+@pytest.mark.parametrize("length", [60, 400])
+def test_repeated_passages_equal_brute_force(spark, length):
+    rng = np.random.default_rng(length)
+    letters = lambda n: "".join(rng.choice(list("abcdefgh é"), n))
+    shared = [letters(n) for n in (length - 8, length // 2, length, length, length + 1, 3 * length)]
+    texts = [letters(rng.integers(0, 300)) + shared[i % 6] + letters(rng.integers(0, 300)) for i in range(60)]
+    whole = letters(5 * length)
+    texts += [whole, whole, whole[:777] + "#" + whole[777:], whole[50:length + 70], None, None, "",
+              "z" * (length + 1), "z" * (length - 1), "ab" * length, "abc" * length, shared[2], letters(2000) * 2]
+    rows = [(None if i == 7 else i, text, "x") for i, text in enumerate(texts)]
+    docs = spark.createDataFrame([*rows, rows[3]], "doc_id long, text string, first string").repartition(3)
+    found = defaultdict(list)
+    for row in repeats.cut_repeats(docs, length).collect():
+        found[row.doc_id].append(row)
+    assert len(found) == len(rows) and len(found[3]) == 2
+    for (doc_id, *_), (text, covered) in zip(rows, _repeats_by_brute_force([*texts, texts[3]], length)):
+        for row in found[doc_id]:
+            assert row.kept == bytes(np.frombuffer(text, np.uint8)[~covered]), doc_id
+            assert row.n_bytes == len(text)
+            assert len(row.spans) == np.sum(np.diff(np.append(0, covered.astype(int))) == 1)
+
+
+def test_long_texts_are_read_in_chunks(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "CHUNK", 500)
+    repeats._constants.cache_clear()
+    text = "".join(np.random.default_rng(3).choice(list("abcd"), 3000))
+    pieces = [piece for group in repeats._pieces([text, "x" + text], 100) for piece in group]
+    assert sum(len(data) - 99 for *_, data in pieces) == 2901 + 2902
+    repeats._constants.cache_clear()
+
+
+def test_no_documents_have_no_repeated_passages(spark, docs):
+    assert repeats.cut_repeats(docs.limit(0)).count() == 0
