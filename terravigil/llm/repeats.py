@@ -180,9 +180,10 @@ def _read_samples(docs: DataFrame, samples: DataFrame, length: int) -> DataFrame
                         pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64())))],
                     ["doc_id", "row_key", "first", "copies", "core", "passages"])
 
-    # Equal rows have equal passages, and a sample stands for one of them.
+    # Where a row is repeated, each of its copies is read.  That does no harm: its blocks
+    # all lie in runs of two or more, which only serve to find the passages of others.
     wanted = samples.groupBy(*ROW).agg(F.collect_list(F.struct("first", "last", "copies")).alias("blocks"))
-    return _with_row(docs.dropDuplicates(ROW), wanted, "inner").mapInArrow(tasks, STRETCHES)
+    return _with_row(docs, wanted, "inner").mapInArrow(tasks, STRETCHES)
 
 
 def _with_row(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
