@@ -6,6 +6,8 @@ stream uses; ``alert_stream_archive`` runs the stream itself.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,22 @@ def parsed_alerts(spark: SparkSession, tables_dir: str, keep=()) -> DataFrame:
     return alerts.valid_alerts(alerts.parse_alerts(_messages(spark, tables_dir), keep))
 
 
+def _message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The message table as a file stream."""
+    # As a pattern, the path may name a single file as well as a folder of part files.
+    return spark.readStream.schema(alerts.MESSAGE_SCHEMA).parquet(
+        f"{tables_dir.rstrip('/')}/{{{tables.ALERT_MESSAGES}.parquet}}")
+
+
+def alert_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts that users are notified of, each issued once, picked from the message stream."""
+    base = work_dir(spark, "alert-notifications")
+    query = alerts.issue_notifications(_message_stream(spark, tables_dir), f"{base}/issued",
+                                       f"{base}/checkpoint", available_now=True)
+    query.awaitTermination()
+    return alerts.read_notifications(spark, f"{base}/issued")
+
+
 def alert_stream_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the archive stream over the message table and read the archive back.
 
@@ -36,9 +54,7 @@ def alert_stream_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     partition columns.
     """
     base = work_dir(spark, "alert-archive")
-    # As a pattern, the path may name a single file as well as a folder of part files.
-    stream = spark.readStream.schema(alerts.MESSAGE_SCHEMA).parquet(
-        f"{tables_dir.rstrip('/')}/{{{tables.ALERT_MESSAGES}.parquet}}")
+    stream = _message_stream(spark, tables_dir)
     query = alerts.archive_alerts(alerts.archive_rows(stream), f"{base}/archive",
                                   f"{base}/checkpoint", available_now=True)
     query.awaitTermination()
@@ -52,10 +68,12 @@ def alert_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alerts.split_quarantine(_messages(spark, tables_dir))
 
 
-def alert_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Defaulted alerts of severity 2 or more whose type is a quake or storm."""
+def alert_filter(spark: SparkSession, tables_dir: str, min_severity: int = 2,
+                 types: Sequence[str] = DEFAULT_TYPES,
+                 regions: Sequence[str] = DEFAULT_REGIONS) -> DataFrame:
+    """Defaulted alerts above a severity, by parts of their type and region."""
     defaulted = alerts.default_alert_fields(parsed_alerts(spark, tables_dir))
-    return alerts.filter_alerts(defaulted, 2, DEFAULT_TYPES, DEFAULT_REGIONS)
+    return alerts.filter_alerts(defaulted, min_severity, types, regions)
 
 
 def alert_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -207,5 +225,9 @@ SELECT lower(trim(region)) AS region_key, "type", count(*) AS alert_count,
 FROM a GROUP BY 1, 2
 """
 
-
-# Reference statements present doubles as the queries do.
+ALERT_NOTIFICATIONS_KEYS_SQL = """
+WITH m AS (SELECT CASE WHEN json_valid(decode("value")) THEN decode("value")::JSON END AS j FROM alert_messages)
+SELECT DISTINCT j->>'alert_id' AS alert_id FROM m
+WHERE j->>'alert_id' IS NOT NULL AND (j->>'type' IN ('Tempête', 'Inondation')
+  OR (j->>'type' = 'Séisme' AND TRY_CAST(j->>'magnitude' AS DOUBLE) > 4.5))
+"""

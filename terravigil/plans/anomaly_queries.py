@@ -276,6 +276,3 @@ SELECT station_id, "month", count(*) AS observations,
        (count(*) FILTER (WHERE abs(avg_temp - h) > s * 2)) / count(*) AS anomaly_share
 FROM w JOIN st USING (station_id, "month") GROUP BY 1, 2
 """)
-
-
-# Reference statements present doubles as the queries do.

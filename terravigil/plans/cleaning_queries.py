@@ -5,6 +5,8 @@ Each takes a session and a folder of input tables and returns a DataFrame.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from terravigil.operators import cleaning
@@ -33,10 +35,11 @@ def feed_quake_normalization(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.normalize_feed_quakes(cleaning.flatten_feed(feed))
 
 
-def first_available_source(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows of the first usable landed weather file, trying files in name order."""
+def first_available_source(spark: SparkSession, tables_dir: str,
+                           order: Sequence[str] | None = None) -> DataFrame:
+    """Rows of the first usable landed weather file, trying files in a given or in name order."""
     lines = tables.load(spark, tables_dir, tables.LANDED_CSV_LINES)
-    return landing.first_available(lines)
+    return landing.first_available(lines, order)
 
 
 def data_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,6 +84,3 @@ FROM p
 WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND event_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY updated DESC NULLS LAST) = 1
 """
-
-
-# Reference statements present doubles as the queries do.

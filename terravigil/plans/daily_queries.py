@@ -100,6 +100,3 @@ SELECT CAST(date_trunc('week', "date") AS DATE) AS week_start,
        CAST(sum(earthquake_count) AS BIGINT) AS total_quakes, count(*) AS days
 FROM cross_daily GROUP BY 1
 """, quakes=True)
-
-
-# Reference statements present doubles as the queries do.

@@ -3,6 +3,9 @@ profiles, map points and summaries."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from terravigil.operators import aggregates, explore
@@ -67,24 +70,29 @@ def quake_hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return explore.hourly_profile(tables.silver_quakes(spark, tables_dir))
 
 
-def weather_station_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Observations of chosen stations within -10..30 degrees."""
-    rows = explore.filter_weather(tables.silver_weather(spark, tables_dir), DEFAULT_STATIONS)
+def weather_station_filter(spark: SparkSession, tables_dir: str,
+                           stations: Sequence[str] = DEFAULT_STATIONS,
+                           lo: float = -10.0, hi: float = 30.0) -> DataFrame:
+    """Observations of chosen stations within a temperature range."""
+    rows = explore.filter_weather(tables.silver_weather(spark, tables_dir), stations, lo, hi)
     return rows.select("obs_id", "date", "station_id", "avg_temp", "precipitation",
                        "avg_wind_speed")
 
 
-def quake_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Earthquakes of magnitude 2.5 or more in chosen regions and classes."""
-    rows = explore.filter_quakes(tables.silver_quakes(spark, tables_dir), DEFAULT_REGIONS,
-                                 DEFAULT_INTENSITIES)
+def quake_selection(spark: SparkSession, tables_dir: str, min_mag: float = 2.5,
+                    regions: Sequence[str] = DEFAULT_REGIONS,
+                    intensities: Sequence[str] = DEFAULT_INTENSITIES) -> DataFrame:
+    """Earthquakes above a magnitude in chosen regions and classes."""
+    rows = explore.filter_quakes(tables.silver_quakes(spark, tables_dir), regions, intensities,
+                                 min_mag)
     return rows.select("quake_id", "timestamp", "magnitude", "depth", "latitude", "longitude",
                        "region", "intensity_fine")
 
 
-def recent_quakes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Earthquakes of magnitude 3 or more in the 30 days before the report date."""
-    rows = explore.recent_quakes(tables.silver_quakes(spark, tables_dir), tables.DEFAULT_AS_OF)
+def recent_quakes(spark: SparkSession, tables_dir: str, as_of: datetime = tables.DEFAULT_AS_OF,
+                  days: int = 30, min_mag: float = 3.0) -> DataFrame:
+    """Earthquakes above a magnitude since some days before the report date."""
+    rows = explore.recent_quakes(tables.silver_quakes(spark, tables_dir), as_of, days, min_mag)
     return rows.select("quake_id", "timestamp", "magnitude", "location", "latitude",
                        "longitude", "depth")
 
@@ -94,9 +102,10 @@ def quake_map_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return explore.quake_map_points(tables.silver_quakes(spark, tables_dir))
 
 
-def station_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+def station_series(spark: SparkSession, tables_dir: str,
+                   station: str = DEFAULT_STATION) -> DataFrame:
     """One station's observations in date order."""
-    rows = explore.station_series(tables.silver_weather(spark, tables_dir), DEFAULT_STATION)
+    rows = explore.station_series(tables.silver_weather(spark, tables_dir), station)
     return rows.select("seq", "obs_id", "date", "avg_temp", "precipitation")
 
 
@@ -249,6 +258,3 @@ SELECT {tables.AS_OF_SQL} AS generation_date,
        {{'total_earthquakes': b.n, 'avg_magnitude': b.m, 'max_magnitude': b.mx}} AS usgs_stats
 FROM a, b
 """, quakes=True)
-
-
-# Reference statements present doubles as the queries do.

@@ -16,16 +16,14 @@ Layout under a lake ``root``::
 
 from __future__ import annotations
 
-import json
 import logging
 import re
 from datetime import date, datetime
-from zlib import crc32
 
 from pyspark.sql import DataFrame
 
-from terravigil.operators import aggregates, anomalies, cleaning, explore, trends
-from terravigil.session import ensure_checkpoint_dir
+from terravigil.operators import aggregates, anomalies, catalogue, cleaning, explore, trends
+from terravigil.session import ensure_checkpoint_dir, work_dir
 from terravigil.sources import lake, landing
 
 log = logging.getLogger(__name__)
@@ -46,10 +44,10 @@ def _report_rejected(rejected: DataFrame) -> tuple[int, list[str]]:
     return count, sample
 
 
-def _layout_name(header: list[str]) -> str:
-    """A readable folder name, made unique by a checksum of the exact header."""
+def _layout_name(header: list[str], key: str) -> str:
+    """A readable folder name, made unique by the key of the exact header."""
     readable = re.sub(r"[^0-9A-Za-z]+", "_", "-".join(header)).strip("_").lower()[:80] or "empty"
-    return f"{readable}_{crc32(json.dumps(header).encode()):08x}"
+    return f"{readable}_{key}"
 
 
 def run_ingest_job(lines: DataFrame, feed_documents: DataFrame, root: str,
@@ -63,12 +61,19 @@ def run_ingest_job(lines: DataFrame, feed_documents: DataFrame, root: str,
     ``ingest_date=<date>``: earlier days and earlier appends stay.
     """
     written = {}
+    spark = lines.sparkSession
+    # The lines are split once, into a folder per layout; each table then reads its own.
+    split = work_dir(spark, "landed-cells")
+    cells = landing.cells_by_layout(lines)
+    lake.write_partitioned(cells, split, ["layout"])
+    schema = cells.drop("layout").schema
+    filled = {row.layout for row in spark.read.schema(cells.schema).parquet(split).select("layout").distinct().collect()}
     # One row per distinct header layout: a handful, whatever the data size.
     for row in landing.landed_csv_sets(lines).collect():
-        header = list(row["header"])
-        path = f"{root}/raw/weather_csv/{_layout_name(header)}"
-        lake.write_table(landing.raw_csv_table(lines, header), path)
-        written[f"weather_csv/{_layout_name(header)}"] = path
+        name = f"weather_csv/{_layout_name(row.header, row.layout)}"
+        own = (spark.read.schema(schema).parquet(f"{split}/layout={row.layout}") if row.layout in filled
+               else spark.createDataFrame([], schema))
+        written[name] = lake.write_table(landing.raw_csv_table(own, row.header), f"{root}/raw/{name}")
     rejected = landing.rejected_files(lines)
     lake.write_table(rejected, f"{root}/raw/rejected_csv")
     rejected_count, rejected_names = _report_rejected(rejected)
@@ -111,6 +116,20 @@ def run_normalization_job(lines: DataFrame, feed_documents: DataFrame, root: str
     }
 
 
+def run_catalogue_job(raw_quakes: DataFrame, feed_documents: DataFrame, root: str,
+                      run_id: str) -> dict:
+    """Catalogue and feed reports merged: the current version of each
+    earthquake, and every report that a later one superseded."""
+    gold = f"{root}/gold"
+    reports = catalogue.quake_reports(raw_quakes, feed_documents)
+    out = {"current": lake.write_snapshot(catalogue.current_reports(reports), gold,
+                                          "quake_catalogue", run_id)}
+    current = lake.read_snapshots(reports.sparkSession, gold, "quake_catalogue", run_id=run_id)
+    out["history"] = lake.write_snapshot(catalogue.superseded_reports(reports, current), gold,
+                                         "quake_history", run_id)
+    return out
+
+
 def run_daily_job(weather: DataFrame, quakes: DataFrame, root: str, run_id: str) -> dict:
     """Station-day weather and daily quakes (by year and month) and the
     cross-daily table (unpartitioned), each a new run readable as latest.

@@ -73,6 +73,3 @@ FROM d
 LANDED_INGEST_SQL = _landed_feature_sql()
 
 DATASET_CONVERSION_SQL = f"SELECT {', '.join(CONVERSION_COLUMNS)} FROM quake_events"
-
-
-# Reference statements present doubles as the queries do.

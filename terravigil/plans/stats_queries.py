@@ -31,10 +31,11 @@ def numeric_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.describe_numeric(tables.load(spark, tables_dir, tables.WEATHER_OBS))
 
 
-def value_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """30-bin magnitude histogram per region."""
+def value_histogram(spark: SparkSession, tables_dir: str, col: str = "magnitude",
+                    bins: int = 30, by: str | None = "region") -> DataFrame:
+    """Histogram of an earthquake measure, per region or another column, or overall."""
     quakes = tables.silver_quakes(spark, tables_dir)
-    return stats.histogram(with_region(quakes), "magnitude", bins=30, by="region")
+    return stats.histogram(with_region(quakes), col, bins=bins, by=by)
 
 
 def box_plot_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,6 +145,3 @@ SELECT CAST(floor(latitude / 1.0) AS INTEGER) AS cell_lat,
        count(*) AS quake_count, {tables.exact_sum_sql("magnitude")} AS magnitude_sum
 FROM q GROUP BY 1, 2
 """, weather=False, quakes=True)
-
-
-# Reference statements present doubles as the queries do.

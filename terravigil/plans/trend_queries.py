@@ -271,6 +271,3 @@ SELECT "month", avg(avg_temp) AS mean_temp, avg(avg_wind_speed) AS mean_wind,
        avg(precipitation) AS mean_precipitation
 FROM w GROUP BY 1
 """)
-
-
-# Reference statements present doubles as the queries do.

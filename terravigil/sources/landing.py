@@ -211,24 +211,39 @@ def landed_csv_sets(lines: DataFrame) -> DataFrame:
     """Recognised files grouped by header layout: one row per distinct header
     with the number of files that share it."""
     return (file_headers(lines).where("recognised")
-            .groupBy("header").agg(F.count_distinct("file_id").alias("file_count")))
+            .groupBy("header", layout_key().alias("layout"))
+            .agg(F.count_distinct("file_id").alias("file_count")))
 
 
-def raw_csv_table(lines: DataFrame, header: Sequence[str]) -> DataFrame:
-    """The data lines of files with the given header as a raw table whose
-    columns are the header names, all text."""
-    wanted = F.array(*[F.lit(h) for h in header])
-    headers = file_headers(lines).where(F.col("header") == wanted).select("file_id")
-    picked = lines.join(headers.distinct(), "file_id", how="left_semi")
-    data = picked.where(F.col("line_no") > 1).select(
-        "file_name", "line_no",
-        split_cells(F.col("line")).alias("cells"))
-    cols = [F.get("cells", i).alias(h) for i, h in enumerate(header)]
-    return data.select("file_name", "line_no", *cols)
+def layout_key(header: Column | str = "header") -> Column:
+    """A short key of an exact header layout."""
+    return F.lower(F.hex(F.xxhash64(header)))
+
+
+def cells_by_layout(lines: DataFrame) -> DataFrame:
+    """The data lines of all recognised files, split into cells, with the key of their layout."""
+    headers = file_headers(lines).where("recognised").select("file_id", layout_key().alias("layout"))
+    return lines.where(F.col("line_no") > 1).join(headers, "file_id").select(
+        "layout", "file_name", "line_no", split_cells(F.col("line")).alias("cells"))
+
+
+def raw_csv_table(cells: DataFrame, header: Sequence[str]) -> DataFrame:
+    """Split lines of one layout as a raw table whose columns are the header names, all text.
+
+    A name that an earlier column has, in any case, gets its position appended.
+    """
+    names, taken = [], {"file_name", "line_no"}
+    for i, name in enumerate(header, start=1):
+        while name.lower() in taken:
+            name = f"{name}_{i}"
+        taken.add(name.lower())
+        names.append(name)
+    return cells.select("file_name", "line_no", *[F.get("cells", i).alias(n) for i, n in enumerate(names)])
 
 
 __all__ = [
     "RECOGNISED_COLUMNS", "read_landed_lines", "split_cells", "file_headers", "rejected_files",
     "parsed_lines", "normalize_landed_weather", "fahrenheit_to_celsius", "first_available",
-    "read_feed_documents", "landed_csv_sets", "raw_csv_table",
+    "read_feed_documents", "landed_csv_sets", "layout_key",
+    "cells_by_layout", "raw_csv_table",
 ]

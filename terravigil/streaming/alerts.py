@@ -37,6 +37,11 @@ DEFAULT_DESCRIPTION = "Alerte non spécifiée"
 STORED_SOURCE = "HDFS"
 QUAKE_ALERT_TYPE = "Séisme"
 QUAKE_ALERT_SOURCE = "USGS"
+# Types that users are always notified of; earthquakes only above a magnitude.
+NOTIFIED_TYPES = ("Tempête", "Inondation")
+NOTIFIED_MAGNITUDE = 4.5
+NOTIFICATION_SCHEMA = ("alert_id string, type string, severity int, region string, latitude double, "
+                       "longitude double, magnitude double, description string, event_time timestamp")
 
 
 # ---------------------------------------------------------------- sources
@@ -165,6 +170,35 @@ def run_alert_archive(spark: SparkSession, messages: DataFrame, archive_path: st
     return queries
 
 
+def notifications(messages: DataFrame) -> DataFrame:
+    """Alerts worth a notification, one for each ``alert_id``, however often it is sent.
+
+    On a stream, the ids issued so far are kept as state for good, since an alert
+    may be sent again after any time.  Give a long-running query the RocksDB state
+    store (``spark.sql.streaming.stateStore.providerClass``), which keeps them on disk.
+    """
+    wanted = F.col("type").isin(*NOTIFIED_TYPES) | (
+        (F.col("type") == QUAKE_ALERT_TYPE) & (F.col("magnitude") > NOTIFIED_MAGNITUDE))
+    return (valid_alerts(parse_alerts(messages)).where(wanted).dropDuplicates(["alert_id"])
+            .select("alert_id", "type", "severity", "region", "latitude", "longitude", "magnitude",
+                    "description", event_time("timestamp").alias("event_time")))
+
+
+def issue_notifications(messages: DataFrame, path: str, checkpoint: str,
+                        available_now: bool = False) -> StreamingQuery:
+    """Write notifications to Parquet.  With its checkpoint a restarted query
+    neither repeats nor misses any."""
+    writer = (notifications(messages).writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", checkpoint).option("path", path))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
+        processingTime=ARCHIVE_TRIGGER)
+    return writer.start()
+
+
+def read_notifications(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(NOTIFICATION_SCHEMA).parquet(path)
+
+
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """Read the archive back with its partition columns as text."""
     schema = T.StructType(ALERT_SCHEMA.fields + [

@@ -108,7 +108,8 @@ def test_raw_tables_per_layout(spark):
     lines = _lines(spark)
     sets = landing.landed_csv_sets(lines).collect()
     assert len(sets) == 5
-    raw = landing.raw_csv_table(lines, FILES["c.csv"][0].split(","))
+    cells = landing.cells_by_layout(lines).where("file_name = 'c.csv'")
+    raw = landing.raw_csv_table(cells, FILES["c.csv"][0].split(","))
     assert raw.columns[2:] == FILES["c.csv"][0].split(",")
     assert {r.NAME for r in raw.collect()} == {"Field, QX", 'Say "hi"'}
 

@@ -1,5 +1,6 @@
 """Small inputs with results worked out by hand."""
 
+import datetime as dt
 import shutil
 
 import numpy as np
@@ -7,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from terravigil.functions import timeparts
+from terravigil.functions.schemas import FEED_DOCUMENT_SCHEMA
 from terravigil.operators import explore, stats
 from terravigil.plans import alert_queries, jobs
 from terravigil.sources import lake, landing
@@ -45,8 +47,16 @@ def test_a_repeated_header_name_stands_for_its_first_column(spark):
     assert landing.parsed_lines(lines).first().fields["TEMP"] == "3"
 
 
-def test_layouts_that_differ_in_case_get_their_own_tables():
-    assert jobs._layout_name(["DATE", "TEMP"]) != jobs._layout_name(["date", "temp"])
+def test_each_header_layout_is_landed_in_its_own_table(spark, tmp_path):
+    lines = _lines(spark, ["DATE,STATION,TEMP", "2024-01-01,S1,1"], ["date,STATION,TEMP", "2024-01-02,S2,2"],
+                   ["DATE,TEMP,temp", "2024-01-03,3,4"], ["DATE,LAT"])
+    feed = spark.createDataFrame([], FEED_DOCUMENT_SCHEMA)
+    out = jobs.run_ingest_job(lines, feed, str(tmp_path), dt.date(2025, 1, 1))["written"]
+    landed = {tuple(t.columns[2:]): [tuple(r)[2:] for r in t.collect()]
+              for t in (spark.read.parquet(path) for name, path in out.items() if name != "quake_feed")}
+    assert landed == {("DATE", "STATION", "TEMP"): [("2024-01-01", "S1", "1")],
+                      ("date", "STATION", "TEMP"): [("2024-01-02", "S2", "2")],
+                      ("DATE", "TEMP", "temp_3"): [("2024-01-03", "3", "4")], ("DATE", "LAT"): []}
 
 
 def test_a_time_without_a_date_is_no_instant(spark):
