@@ -15,6 +15,8 @@ from terravigil.session import work_dir
 WORD = r"[^\x20\x09-\x0D]+"
 #: Words whose hashes one Python worker remembers.
 REMEMBERED_WORDS = 1_000_000
+#: Spark removes a query's shuffle files as soon as it ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -25,11 +27,18 @@ def materialise(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back.
 
     This cuts the lineage: if an executor is lost, later steps read the files
-    again instead of repeating the work that made them.
+    again instead of repeating the work that made them.  The shuffle files of that
+    work are of no more use and are removed, which otherwise waits for the driver's
+    garbage collection.
     """
-    path = work_dir(df.sparkSession, label)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, path = df.sparkSession, work_dir(df.sparkSession, label)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def text_or_empty() -> Column:
