@@ -249,6 +249,7 @@ def cut_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
     docs = docs.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("row_key"),
                        text_or_empty().alias("text"))
-    found = repeated_passages(docs, length).groupBy(*ROW).agg(
-        F.collect_set(F.struct("first", "last")).alias("found"))
+    # Written out first, so that the shuffles behind it are gone when the texts are shuffled.
+    found = materialise(repeated_passages(docs, length).groupBy(*ROW).agg(
+        F.collect_set(F.struct("first", "last")).alias("found")), "repeated-passages")
     return _with_row(docs, found, "left").select("doc_id", "text", "found").mapInArrow(tasks, CUT)
