@@ -25,8 +25,8 @@ def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return near_dedup.drop_near_copies(docs)
+    """Keep one document of each group that shares four fifths of its five-word shingles."""
+    return near_dedup.drop_near_copies(docs, shingle_words=5)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """Near-duplicate documents by min-max hashing.
 
-A document is the set of its distinct two-word shingles.  Each permutation of the
-shingles contributes both its smallest and its largest value to the signature,
-which halves the hashing for the same number of unbiased samples.  Documents that
-agree in all values of a band share a bucket.  Full shingle sets confirm every link.
+A document is the set of its distinct shingles, runs of a given number of words.
+Each permutation of the shingles contributes both its smallest and its largest value
+to the signature, which halves the hashing for the same number of unbiased samples.
+Documents that agree in all values of a band share a bucket.  Full shingle sets
+confirm every link.
 
 Equal sets are one class from the start.  Within a bucket not all pairs are
 compared: members are first linked to a pivot, then to the member with the most
@@ -26,6 +27,8 @@ from pyspark.sql import functions as F
 from terravigil.llm.components import connected_components
 from terravigil.llm.shared import WordHashes, materialise, words_of
 
+#: Words of a shingle.  Longer ones tell texts apart that share phrases but no passages.
+SHINGLE_WORDS = 2
 #: Links need 100 * common shingles >= SIMILARITY * shingles of either.
 SIMILARITY = 80
 BANDS, BAND_VALUES = 42, 6
@@ -41,13 +44,15 @@ SKETCHES = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("same
                       ("signature", pa.binary()), ("bands", pa.list_(pa.int64()))])
 
 
-def shingle_set(words: list[bytes], hashes: WordHashes) -> np.ndarray:
-    """Sorted 64-bit hashes of a text's distinct shingles; a lone word is one by itself."""
+def shingle_set(words: list[bytes], hashes: WordHashes, length: int) -> np.ndarray:
+    """Sorted 64-bit hashes of a text's distinct shingles; a text of fewer words is one by itself."""
     own = hashes.of(words)
-    if len(own) > 1:
-        own = (own[:-1] * _MIX) ^ (own[1:] + _MIX)
-        own = (own ^ (own >> np.uint64(31))) * _MIX
-    return np.unique(own)
+    count = max(len(own) - length, 0) + 1
+    shingles = own[:count]
+    for i in range(1, min(length, len(own))):
+        shingles = (shingles * _MIX) ^ (own[i:i + count] + _MIX)
+        shingles = (shingles ^ (shingles >> np.uint64(31))) * _MIX
+    return np.unique(shingles)
 
 
 def signatures(sets: list[np.ndarray]) -> np.ndarray:
@@ -75,7 +80,7 @@ def band_keys(signature: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def sketch(docs: DataFrame) -> DataFrame:
+def sketch(docs: DataFrame, shingle_words: int) -> DataFrame:
     """Per document its set's size, digest, signature (a byte per value) and bucket keys."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,7 +88,8 @@ def sketch(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                sets = [shingle_set(words_of(text), hashes) for text in part.column(1).to_pylist()]
+                sets = [shingle_set(words_of(text), hashes, shingle_words)
+                        for text in part.column(1).to_pylist()]
                 full = [s for s in sets if len(s)]
                 values = signatures(full) if full else np.zeros((0, 2 * PERMUTATIONS), np.uint32)
                 own = iter(zip((values & 0xFF).astype(np.uint8), band_keys(values)))
@@ -127,7 +133,7 @@ def agreeing(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     return pairs.select("a", "b", "left", "right").mapInArrow(run, "a long, b long")
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+def confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int) -> DataFrame:
     """Those pairs ``a``, ``b`` whose full shingle sets are similar enough."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,8 +142,8 @@ def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
             keep = []
             for a, b, left, right in rows_of([batch]):
                 if b != last:  # rows come sorted by b
-                    last, pivot = b, shingle_set(words_of(right), hashes)
-                keep.append(similar(shingle_set(words_of(left), hashes), pivot))
+                    last, pivot = b, shingle_set(words_of(right), hashes, shingle_words)
+                keep.append(similar(shingle_set(words_of(left), hashes, shingle_words), pivot))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     texts = docs.select("doc_id", "text")
@@ -199,7 +205,8 @@ def outer_pairs(outer: DataFrame, classes: DataFrame) -> DataFrame:
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
-def links_to_main(outer: DataFrame, components: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
+def links_to_main(outer: DataFrame, components: DataFrame, classes: DataFrame, texts: DataFrame,
+                  shingle_words: int) -> DataFrame:
     """For each of ``outer_members``, a link into the main component of its buckets, if there is one.
 
     One link joins two components, so a member is compared with the most similar
@@ -221,7 +228,7 @@ def links_to_main(outer: DataFrame, components: DataFrame, classes: DataFrame, t
         for _, found in groupby(rows_of(batches), key=lambda row: row[:2]):
             ids, own, sets, links = [], [], [], []
             for _, _, side, doc_id, signature, text in found:
-                shingles = shingle_set(words_of(text), hashes)
+                shingles = shingle_set(words_of(text), hashes, shingle_words)
                 if side == 0:
                     ids.append(doc_id)
                     own.append(np.frombuffer(signature, np.uint8))
@@ -244,7 +251,7 @@ def links_to_main(outer: DataFrame, components: DataFrame, classes: DataFrame, t
             .mapInArrow(run, "a long, b long"))
 
 
-def link_classes(docs: DataFrame, classes: DataFrame) -> DataFrame:
+def link_classes(docs: DataFrame, classes: DataFrame, shingle_words: int) -> DataFrame:
     """``node`` and ``component`` of all classes that are linked with another."""
     buckets = classes.select("doc_id", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").count().where("count > 1").select("bucket")
@@ -254,7 +261,7 @@ def link_classes(docs: DataFrame, classes: DataFrame) -> DataFrame:
 
     alone = members.select("bucket", "doc_id", F.col("doc_id").alias("component"))
     pairs = pivot_pairs(alone, F.xxhash64("doc_id"))
-    links = materialise(confirmed(agreeing(pairs, classes), texts), "near-links")
+    links = materialise(confirmed(agreeing(pairs, classes), texts, shingle_words), "near-links")
     for step in ("best-linked pivots", "others"):
         components = materialise(connected_components(links), "near-components")
         degrees = links.select(F.explode(F.array("a", "b")).alias("doc_id")).groupBy("doc_id").count()
@@ -262,30 +269,31 @@ def link_classes(docs: DataFrame, classes: DataFrame) -> DataFrame:
                .join(degrees, "doc_id", "left")
                .select("bucket", "doc_id", F.coalesce("component", "doc_id").alias("component"), "count"))
         if step == "best-linked pivots":
-            found = confirmed(agreeing(pivot_pairs(now, F.coalesce(-F.col("count"), F.lit(0))), classes), texts)
+            found = confirmed(agreeing(pivot_pairs(now, F.coalesce(-F.col("count"), F.lit(0))), classes),
+                              texts, shingle_words)
         else:
             outer = materialise(outer_members(now), "near-outer-members")
-            found = confirmed(outer_pairs(outer, classes), texts).union(
-                links_to_main(outer, components, classes, texts))
+            found = confirmed(outer_pairs(outer, classes), texts, shingle_words).union(
+                links_to_main(outer, components, classes, texts, shingle_words))
         links = links.union(materialise(found, "near-links"))
     return materialise(connected_components(links), "near-components")
 
 
-def near_copies(docs: DataFrame) -> DataFrame:
+def near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Per document ``n_shingles``, ``component_id`` and ``kept``.
 
     ``component_id`` is the smallest ``doc_id`` that links lead to, and the document
     with that id stays.  Texts without words, null ones among them, link with
-    nothing; a single word is a shingle by itself.  Repeated rows share their
+    nothing; a text shorter than ``shingle_words`` is a shingle by itself.  Repeated rows share their
     answer; rows without a ``doc_id`` link with nothing.  Other columns are ignored.
     """
-    sketches = materialise(sketch(docs), "near-sketches")
+    sketches = materialise(sketch(docs, shingle_words), "near-sketches")
     classes = materialise(
         sketches.where("doc_id is not null and n_shingles > 0").groupBy("same_set").agg(
             F.min("doc_id").alias("doc_id"),
             F.min_by(F.struct("signature", "bands"), "doc_id").alias("s")).select("same_set", "doc_id", "s.*"),
         "near-classes")
-    linked = link_classes(docs, classes).withColumnRenamed("node", "class_id")
+    linked = link_classes(docs, classes, shingle_words).withColumnRenamed("node", "class_id")
     # Written out, so that adaptive execution can split a set that very many documents share.
     answers = materialise(classes.select("same_set", F.col("doc_id").alias("class_id"))
                           .join(linked, "class_id", "left")
@@ -297,7 +305,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
-def drop_near_copies(docs: DataFrame) -> DataFrame:
+def drop_near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """One document of each group of near copies, with all its columns."""
-    dropped = near_copies(docs).where("not kept").select("doc_id").distinct()
+    dropped = near_copies(docs, shingle_words).where("not kept").select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti")

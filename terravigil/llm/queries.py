@@ -41,7 +41,7 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its group of near copies and whether it stays."""
-    return near_dedup.near_copies(read_table(spark, folder, "documents"))
+    return near_dedup.near_copies(read_table(spark, folder, "documents"), shingle_words=2)
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

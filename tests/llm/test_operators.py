@@ -8,6 +8,7 @@ from zlib import crc32
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from terravigil.llm import (exact_dedup, language_model, mixing, near_dedup, neighbours, packing,
                             repeats, sharding, token_planes, tokens, toxicity)
 from terravigil.llm.components import connected_components
@@ -65,11 +66,12 @@ def test_exact_copies_and_a_second_batch(spark, docs, rows):
     assert exact_dedup.drop_copies(docs, exact_dedup.new_index(spark)).columns == docs.columns
 
 
-def test_near_copies_match_all_pairs(docs, rows):
+@pytest.mark.parametrize("length", [2, 5])
+def test_near_copies_match_all_pairs(docs, rows, length):
     sets, parent = {}, {}
     for doc_id, text, *_ in rows:
         words = (text or "").encode().lower().split()
-        sets[doc_id] = set(zip(words, words[1:])) if len(words) > 1 else set(words)
+        sets[doc_id] = {tuple(words[i:i + length]) for i in range(max(len(words) - length, 0) + 1)} if words else set()
         parent[doc_id] = doc_id
 
     def root(x):
@@ -82,11 +84,20 @@ def test_near_copies_match_all_pairs(docs, rows):
             if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
                 low, high = sorted((root(a), root(b)))
                 parent[high] = low
-    found = _by_id(near_dedup.near_copies(docs))
+    found = _by_id(near_dedup.near_copies(docs, length))
     assert {i: (r.n_shingles, r.component_id, r.kept) for i, r in found.items()} == {
         i: (len(s), root(i), root(i) == i) for i, s in sets.items()}
 
 
+def test_pipeline_keeps_texts_that_share_only_short_phrases(spark):
+    # Six scattered edits in 150 words leave 0.85 of the two-word shingles, 0.66 of the five-word ones.
+    edited = [f"edit{i}" if i % 25 == 12 else word for i, word in enumerate(WORDS[:150])]
+    table = spark.createDataFrame([(1, " ".join(WORDS[:150])), (2, " ".join(edited)), (3, " ".join(WORDS[:149]))],
+                                  "doc_id long, text string")
+    assert near_dedup.near_copies(table).where("kept").count() == 1
+    assert {row.doc_id for row in corpus_pipeline.drop_near_copies(spark, table, "").collect()} == {1, 2}
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(30)] + [(50, 40)], "a long, b long")
     found = {row.node: row.component for row in connected_components(links).collect()}
