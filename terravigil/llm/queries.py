@@ -50,8 +50,10 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, the shard of bounded size that it belongs to."""
-    return sharding.assign_shards(read_table(spark, folder, "documents"))
+    """Write all documents in shards of bounded size; report each one's shard from the files."""
+    path = work_dir(spark, "document-shards")
+    sharding.write_shards(read_table(spark, folder, "documents"), path)
+    return sharding.read_shards(spark, path)
 
 
 def text_scores(spark: SparkSession, folder: str) -> DataFrame:

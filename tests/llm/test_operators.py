@@ -10,7 +10,7 @@ import pytest
 
 import corpus_pipeline
 from terravigil.llm import (exact_dedup, language_model, mixing, near_dedup, neighbours, packing,
-                            repeats, sharding, token_planes, tokens, toxicity)
+                            queries, repeats, sharding, token_planes, tokens, toxicity)
 from terravigil.llm.components import connected_components
 
 WORDS = [f"w{i}" for i in range(400)]
@@ -214,6 +214,29 @@ def test_shards_keep_their_limit(docs, rows):
     assert not any(b.startswith(a) for a, b in zip(names, names[1:]))
 
 
+def test_written_shards_hold_every_document_once_and_keep_their_limit(spark, docs, rows, tmp_path):
+    # Rows without an id, and two texts under one id, are documents like any other.
+    more = docs.union(spark.createDataFrame([(None, "no id", None, None, 1), (3, "same id", "a", "x", 2)], docs.schema))
+    path = str(tmp_path / "shards")
+    sharding.write_shards(more, path, limit_bytes=4000)
+    written = spark.read.parquet(path)
+    assert sorted(map(str, written.select(docs.columns).collect())) == sorted(map(str, more.collect()))
+    sizes = defaultdict(list)
+    for row in written.collect():
+        sizes[row.shard].append(len((row.text or "").encode()))
+    assert len(sizes) > 5 and all(sum(s) <= 4000 or len(s) == 1 for s in sizes.values())
+    expected = sharding.assign_shards(more, limit_bytes=4000)
+    assert sorted(map(str, sharding.read_shards(spark, path).collect())) == sorted(map(str, expected.collect()))
+
+
+def test_query_of_document_shards_writes_the_texts(spark, docs, rows, tmp_path, monkeypatch):
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr(queries, "work_dir", lambda spark, label: str(tmp_path / label))
+    assert queries.document_shards(spark, str(tmp_path)).count() == len(rows)
+    written = spark.read.parquet(str(tmp_path / "document-shards"))
+    assert Counter(row.text for row in written.collect()) == Counter(row[1] for row in rows)
+
+
 def test_language_model_predicts_held_out_texts_better_than_frequencies(docs, rows):
     found = _by_id(language_model.score_documents(docs))
     counts = Counter()
