@@ -1,11 +1,12 @@
 """Mixing text sources to target weights.
 
-Every source is laid out as one long run of words and cut into blocks of a fixed
-length.  The mix consists of shards with a fixed number of slots.  For each shard
-the slots per source are drawn at random by the sources' shares, and a source's
-slots, counted through all shards, are mapped to its blocks by a pseudorandom
-permutation: the first pass uses each block once, the second once more.  Blocks
-and slots then meet in a plain join on the block's number.
+Every source is laid out as one long run of words and cut into blocks of equal
+length, give or take a word.  A source gets as many slots as its target has blocks.
+They are spread evenly over the mix's shards from a random phase, so that fractions
+of a slot carry over to the next shard and none is lost.  A source's slots, counted
+through all shards, are mapped to its blocks by a pseudorandom permutation: the first
+pass uses each block once, the second once more.  Blocks and slots then meet in a
+plain join on the block's number.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from terravigil.llm.shared import WORD, materialise, text_or_empty
@@ -24,7 +25,9 @@ WEIGHTS = (5, 2, 1)
 VOLUME = 1.5
 #: Times that the mix may use a text.
 MAX_PASSES = 2
+#: Words of a block at most.
 BLOCK_WORDS = 128
+#: Slots of a shard, give or take one for each source.
 SHARD_SLOTS = 65_536
 #: Words per shelf: a run of a source's documents whose positions one task counts.
 SHELF_WORDS = 4_000_000
@@ -88,50 +91,55 @@ def place_documents(sizes: DataFrame) -> DataFrame:
             .withColumn("start", F.col("start") + F.col("before")).drop("shelf", "before"))
 
 
-def draw_slots(spark, sizes: Sequence[int], targets: Sequence[float], seed: int) -> DataFrame:
-    """The mix as slots: ``shard``, ``source_no``, ``block`` and ``pass``."""
+def source_slots(sizes: Sequence[int], targets: Sequence[float]) -> list[int]:
+    """Slots of each source in the whole mix, by the words that its blocks really hold."""
     blocks = [-(-size // BLOCK_WORDS) for size in sizes]
-    total = round(sum(targets) / BLOCK_WORDS)
-    share = np.asarray(targets) / max(sum(targets), 1)
+    return [min(round(target * n / size), MAX_PASSES * n) if size else 0
+            for size, target, n in zip(sizes, targets, blocks)]
 
-    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for shard in batch.column(0).to_pylist():
-                slots = min(SHARD_SLOTS, total - shard * SHARD_SLOTS)
-                # Whole expected slots are certain; chance only decides on the fractions.
-                sure = np.floor(slots * share).astype(np.int64)
-                part = slots * share - sure
-                left = slots - sure.sum()
-                chance = np.random.default_rng([seed, shard]).multinomial(
-                    left, part / part.sum()) if left else 0
-                yield pa.RecordBatch.from_pydict({
-                    "shard": np.full(len(share), shard), "source_no": np.arange(len(share), dtype=np.int32),
-                    "slots": sure + chance})
+
+def slots_before(shard: int, slots: int, total: int, phase: float) -> int:
+    """How many of a source's ``slots`` lie in earlier shards of a mix of ``total`` slots."""
+    return min(int(slots * min(shard * SHARD_SLOTS / total, 1) + phase), slots)
+
+
+def draw_slots(spark, sizes: Sequence[int], targets: Sequence[float], seed: int) -> DataFrame:
+    """The mix as slots: ``shard``, ``source_no``, ``block`` and ``pass``."""
+    blocks, slots = [-(-size // BLOCK_WORDS) for size in sizes], source_slots(sizes, targets)
+    total, phases = sum(slots), np.random.default_rng(seed).random(len(sizes)).tolist()
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                source, n = row["source_no"], blocks[row["source_no"]]
-                # A draw beyond the last pass finds no block: the source has given all it may.
-                slot = np.arange(row["first"], min(row["first"] + row["slots"], MAX_PASSES * n))
+            for number in batch.column(0).to_pylist():
+                shard, source = divmod(number, len(sizes))
+                n = blocks[source]
+                slot = np.arange(*(slots_before(at, slots[source], total, phases[source])
+                                   for at in (shard, shard + 1)))
                 for turn in range(MAX_PASSES):
                     own = slot[slot // n == turn] % n if n else slot[:0]
                     if len(own):
                         yield pa.RecordBatch.from_pydict({
-                            "shard": np.full(len(own), row["shard"]),
+                            "shard": np.full(len(own), shard),
                             "source_no": np.full(len(own), source, np.int32),
                             "block": permuted(own, n, (seed * 1009 + source) * MAX_PASSES + turn),
                             "pass": np.full(len(own), turn, np.int32)}, schema=SLOTS)
 
-    counts = spark.range(-(-total // SHARD_SLOTS)).mapInArrow(draw, "shard long, source_no int, slots long")
-    before = Window.partitionBy("source_no").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    # A row stands for thousands of slots, so the rows are dealt out by number.
-    tasks = 1 + total // 1_000_000
-    return (counts.withColumn("first", F.coalesce(F.sum("slots").over(before), F.lit(0)))
-            .repartition(tasks, "shard", "source_no")
+    # A row for each shard and source; it stands for up to SHARD_SLOTS slots.
+    return (spark.range(0, -(-total // SHARD_SLOTS) * len(sizes), 1, 1 + total // 1_000_000)
             .mapInArrow(assign, "shard long, source_no int, block long, pass int"))
 
 
+def block_of(word: Column) -> Column:
+    """The block with a word of a source: the first ``longer`` blocks hold a word more than ``length``."""
+    edge = F.col("longer") * (F.col("length") + 1)
+    return F.when(word < edge, F.floor(word / (F.col("length") + 1))).otherwise(
+        F.col("longer") + F.floor((word - edge) / F.col("length")))
+
+
+def block_start(block: Column) -> Column:
+    return block * F.col("length") + F.least(block, "longer")
+
+
 def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, volume: float = VOLUME,
         seed: int = 1) -> tuple[DataFrame, DataFrame]:
     """Draw the mix.
@@ -152,19 +160,19 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, volume: float = VOL
     if not totals:
         totals = [(None, 0)]
     targets = source_targets([n for _, n in totals], weights, volume)
+    blocks = [-(-n // BLOCK_WORDS) or 1 for _, n in totals]
     sources = spark.createDataFrame(
-        [(name, no, n, target, -(-n // SHELF_WORDS) or 1)
-         for no, ((name, n), target) in enumerate(zip(totals, targets))],
-        "name string, source_no int, source_size long, target double, shelves long")
+        [(name, no, n, target, -(-n // SHELF_WORDS) or 1, n // count or 1, n % count)
+         for no, ((name, n), target, count) in enumerate(zip(totals, targets, blocks))],
+        "name string, source_no int, source_size long, target double, shelves long, length long, longer long")
     sizes = sizes.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name"))).drop("name", "source")
 
     first, last = F.col("start"), F.col("start") + F.col("size")
     pieces = (place_documents(sizes).where("size > 0")
-              .withColumn("block", F.explode(F.sequence(F.floor(first / BLOCK_WORDS),
-                                                        F.floor((last - 1) / BLOCK_WORDS))))
+              .withColumn("block", F.explode(F.sequence(block_of(first), block_of(last - 1))))
               .select("source_no", "block", "doc_id",
-                      (F.greatest(first, F.col("block") * BLOCK_WORDS) - first).alias("first"),
-                      (F.least(last, (F.col("block") + 1) * BLOCK_WORDS) - first).alias("last")))
+                      (F.greatest(first, block_start(F.col("block"))) - first).alias("first"),
+                      (F.least(last, block_start(F.col("block") + 1)) - first).alias("last")))
     slots = draw_slots(spark, [n for _, n in totals], targets, seed)
     return (sizes.select("doc_id", "size", "source_size", "target"),
             pieces.join(slots.hint("merge"), ["source_no", "block"]).drop("source_no"))

@@ -163,6 +163,30 @@ def test_mix_comes_near_its_targets_and_repeats_itself(docs, rows):
     assert sum(len(row.text.encode().split()) for row in mixed.collect()) == sum(taken.values())
 
 
+def test_tiny_source_beside_a_huge_one_gives_both_passes(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_SLOTS", 100)  # so that the mix has several shards
+    texts = [(i, " ".join(WORDS[:300]), "huge") for i in range(300)]
+    table = spark.createDataFrame([*texts, (1000, " ".join(WORDS[:20]), "tiny"), (1001, " ".join(WORDS[:131]), "tiny too")],
+                                  "doc_id long, text string, source string")
+    for seed in range(4):
+        found = _by_id(mixing.words_taken(table, seed=seed))
+        assert (found[1000].taken, found[1001].taken) == (40, 262)
+        huge = sum(found[i].taken for i in range(300))
+        assert abs(huge - found[0].target) <= mixing.BLOCK_WORDS
+
+
+def test_every_slot_lies_in_one_shard():
+    sizes = [20, 100, 10**9, 0, 3 * 10**8 + 1]
+    targets = mixing.source_targets(sizes)
+    slots = mixing.source_slots(sizes, targets)
+    total = sum(slots)
+    shards = -(-total // mixing.SHARD_SLOTS)
+    assert slots[:2] == [2, 2] and slots[3] == 0
+    for n in slots:
+        before = [mixing.slots_before(shard, n, total, 0.999999) for shard in range(shards + 1)]
+        assert (before[0], before[-1]) == (0, n) and before == sorted(before)
+
+
 def test_toxic_words_are_learned_and_held_out_documents_found(spark):
     # Made up for the test: "badword" marks the toxic texts.
     rng = np.random.default_rng(2)
