@@ -1,13 +1,16 @@
 """Text scores from a hierarchical Pitman-Yor language model.
 
-Words sit in a restaurant whose parent is a model of their spelling: every new
+Each word has a restaurant for the words that follow it.  Their parent is one
+restaurant for all words, whose parent is a model of their spelling: every new
 table of a word orders its bytes from restaurants for the two preceding bytes,
 whose parents are those for one preceding byte, for none, and at last the uniform
 distribution.  So an unseen word still has a probability, by how it is written.
 Gibbs sampling seats the customers anew in each sweep, given all other seats, and
 the predictive probabilities of the sweeps are averaged.
 
-The vocabulary grows with the corpus and stays distributed.  The spelling model has
+The vocabulary and the pairs of neighbouring words grow with the corpus and stay
+distributed.  A pair seen once always has one table, so that only repeated pairs are
+sampled; the others follow from the words' counts.  The spelling model has
 at most 256**3 counts, whatever the corpus, and is sampled in one place.
 """
 
@@ -15,13 +18,14 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from terravigil.llm.shared import id_fold, materialise, words_of
+from terravigil.llm.shared import WordHashes, id_fold, materialise, words_of
 
 FOLDS, HELD_OUT_FOLD = 5, 1
 #: Sweeps of the sampler; the first only settles the seats.
@@ -34,6 +38,9 @@ END = b"\n"
 BLOCK_DOCUMENTS = 10_000
 #: Words that a task counts before it hands them on.
 COUNTED_WORDS = 500_000
+#: Neighbouring words that a task collects before it counts their pairs.
+COUNTED_PAIRS = 2_000_000
+_MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def seat(customers: np.ndarray, new: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
@@ -112,6 +119,7 @@ def count_words(docs: DataFrame) -> DataFrame:
 
         def take() -> pa.RecordBatch:
             return pa.RecordBatch.from_pydict({"word": pa.array(list(found), pa.binary()),
+                                               "hash": WordHashes().of(found).view(np.int64),
                                                "n": pa.array(list(found.values()), pa.int64())})
 
         for batch in batches:
@@ -123,8 +131,76 @@ def count_words(docs: DataFrame) -> DataFrame:
                 found.clear()
         yield take()
 
-    return (docs.select("text", held_out().alias("held_out")).mapInArrow(run, "word binary, n long")
-            .groupBy("word").agg(F.sum("n").alias("n")))
+    return (docs.select("text", held_out().alias("held_out")).mapInArrow(run, "word binary, hash long, n long")
+            .groupBy("word", "hash").agg(F.sum("n").alias("n")))
+
+
+def pair_keys(hashes: np.ndarray) -> np.ndarray:
+    """A 64-bit key for each two neighbours."""
+    keys = (hashes[:-1] * _MIX) ^ hashes[1:]
+    return ((keys ^ (keys >> np.uint64(29))) * _MIX).view(np.int64)
+
+
+def sentence(text: str | None, hashes: WordHashes) -> np.ndarray:
+    """Hashes of a text's words between two ends."""
+    return hashes.of([END, *words_of(text), END])
+
+
+def count_pairs(docs: DataFrame) -> DataFrame:
+    """Pairs of neighbouring words with ``n``, their number in the training documents.
+
+    Pairs seen once are left out unless a held-out document has them too.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, found, size = WordHashes(), [], 0
+
+        def take() -> pa.RecordBatch:
+            pairs, before, after, trained = map(np.concatenate, zip(*found))
+            pairs, first, back = np.unique(pairs, return_index=True, return_inverse=True)
+            n = np.bincount(back, trained).astype(np.int64)
+            return pa.RecordBatch.from_pydict({
+                "pair": pairs, "before": before[first].view(np.int64), "hash": after[first].view(np.int64),
+                "n": n, "asked": np.bincount(back) > n})
+
+        for batch in batches:
+            for text, held_out in zip(*(column.to_pylist() for column in batch.columns)):
+                own = sentence(text, hashes)
+                found.append((pair_keys(own), own[:-1], own[1:], np.full(len(own) - 1, not held_out)))
+                size += len(own)
+                if size > COUNTED_PAIRS:
+                    yield take()
+                    found, size = [], 0
+        if found:
+            yield take()
+
+    return (docs.select("text", held_out().alias("held_out"))
+            .mapInArrow(run, "pair long, before long, hash long, n long, asked boolean")
+            .groupBy("pair").agg(F.min("before").alias("before"), F.min("hash").alias("hash"),
+                                 F.sum("n").alias("n"), F.max("asked").alias("asked"))
+            .where("n > 1 or n = 1 and asked").drop("asked"))
+
+
+def seat_pairs(pairs: DataFrame, words: DataFrame, discount: float, seed: int) -> DataFrame:
+    """Seat the followers of each word anew; ``seated`` sums their tables over the sweeps."""
+
+    def sit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                n, new = batch["n"].to_numpy(), batch["new"].to_numpy()
+                # The seed follows from the pairs, so that a repeated task draws the same.
+                draw = np.random.default_rng([seed, batch.num_rows, abs(batch["pair"][0].as_py())])
+                tables = seat(n, new, discount, draw)
+                yield pa.RecordBatch.from_pydict({
+                    **{name: batch[name] for name in ("pair", "before", "hash", "n")},
+                    "tables": tables, "seated": batch["seated"].to_numpy() + tables})
+
+    weights = words.select(F.col("hash").alias("before"), (STRENGTH + discount * F.col("opened")).alias("weight"))
+    return materialise(
+        pairs.join(words.select("hash", "chance"), "hash").join(weights, "before")
+        .select("pair", "before", "hash", "n", "seated", (F.col("weight") * F.exp("chance")).alias("new"))
+        .sortWithinPartitions("pair")
+        .mapInArrow(sit, "pair long, before long, hash long, n long, tables double, seated double"), "pair-seats")
 
 
 def held_out() -> Column:
@@ -132,15 +208,23 @@ def held_out() -> Column:
     return F.coalesce(id_fold(FOLDS) == HELD_OUT_FOLD, F.lit(False))
 
 
-def train(vocabulary: DataFrame, tokens: int, seed: int = 1) -> tuple[DataFrame, float]:
-    """``word``, ``n`` and ``log10_probability`` of each word of ``vocabulary``.
+def train(vocabulary: DataFrame, pairs: DataFrame, tokens: int, seed: int = 1) -> tuple[DataFrame, DataFrame, float, float]:
+    """``word``, ``n``, ``log10_probability`` and ``log10_new`` of each word of ``vocabulary``.
+
+    The third is its probability whatever stands before it, and the last that of a new
+    table after it.  The second table has ``pair`` and ``own``, its customers less the
+    discounts, for ``pairs``.
 
-    Also returns the log10 probability of the one event "a word not seen in
-    training", which all such words share.
+    The third value is the log10 probability of the one event "a word not seen in
+    training", which all such words share, and the last is ``own`` of a pair seen once.
     """
     spark = vocabulary.sparkSession
     once, twice = vocabulary.agg(F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
     discount = min(max(once / max(once + 2 * twice, 1), 0.1), 0.95)
+    repeated, twice = pairs.where("n > 1").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") == 2)).first()
+    once = tokens - repeated
+    pair_discount = min(max(once / max(once + 2 * twice, 1), 0.1), 0.95)
+    seats = pairs.where("n > 1").select("*", F.lit(1.0).alias("tables"), F.lit(0.0).alias("seated"))
     rng = np.random.default_rng(seed)
 
     def orders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,10 +236,21 @@ def train(vocabulary: DataFrame, tokens: int, seed: int = 1) -> tuple[DataFrame,
                 codes, back = np.unique(codes, return_inverse=True)
                 yield pa.RecordBatch.from_pydict({"code": codes, "n": np.bincount(back, weights)})
 
-    state = vocabulary.select("word", "n", (F.col("n") > 0).cast("double").alias("tables"),
-                              F.lit(0.0).alias("parent"), F.lit(None).cast("float").alias("total"))
+    state = vocabulary.select("word", "hash", "n", (F.col("n") > 0).cast("double").alias("tables"),
+                              F.lit(None).cast("float").alias("total"), F.lit(0.0).alias("all_opened"))
     all_tables = unseen = 0.0
     for sweep in range(SWEEPS):
+        if sweep:
+            seats = seat_pairs(seats, state, pair_discount, seed * SWEEPS + sweep)
+        # Each table after some word is a customer of the restaurant for all words.
+        saved = F.sum(F.col("tables") - F.col("n"))
+        state = (state.join(seats.groupBy("hash").agg(saved.alias("as_word")), "hash", "left")
+                 .join(seats.groupBy(F.col("before").alias("hash")).agg(saved.alias("as_context")), "hash", "left")
+                 .select("word", "hash", "n", "tables", "total", "all_opened",
+                         (F.col("n") + F.coalesce("as_word", F.lit(0.0))).cast("long").alias("customers"),
+                         (F.col("n") + F.coalesce("as_context", F.lit(0.0))).alias("opened")))
+        state = materialise(state, "word-customers")
+        customers = state.agg(F.coalesce(F.sum("customers"), F.lit(0))).first()[0]
         rows = (state.where("tables > 0").select("word", "tables").mapInArrow(orders, "code long, n double")
                 .groupBy("code").agg(F.sum("n").alias("n")).orderBy("code").toArrow())
         spelling = spark.sparkContext.broadcast(
@@ -167,31 +262,39 @@ def train(vocabulary: DataFrame, tokens: int, seed: int = 1) -> tuple[DataFrame,
                 sweep=sweep) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 if batch.num_rows:
-                    words, n = batch.column(0).to_pylist(), batch.column(1).to_numpy()
+                    words, n = batch["word"].to_pylist(), batch["customers"].to_numpy()
                     parent = spelling.value.log_probability(words)
                     # The seed follows from the words, so that a repeated task draws the same.
                     draw = np.random.default_rng([seed, sweep, len(words), *words[0][:8]])
                     yield pa.RecordBatch.from_pydict({
-                        "word": batch.column(0), "n": batch.column(1),
+                        **{name: batch[name] for name in kept},
                         "tables": seat(n, weight * np.exp(parent), discount, draw),
-                        "parent": parent.astype(np.float32), "total": batch.column(2)})
+                        "parent": parent.astype(np.float32)})
 
-        state = materialise(state.select("word", "n", "total").mapInArrow(
-            sit, "word binary, n long, tables double, parent float, total float"), "word-seats")
+        kept = ["word", "hash", "n", "customers", "opened", "all_opened", "total"]
+        state = materialise(state.select(kept).mapInArrow(
+            sit, "word binary, hash long, n long, customers long, opened double, all_opened double, total float, "
+                 "tables double, parent float"), "word-seats")
         all_tables, seen = map(float, state.agg(
             F.coalesce(F.sum("tables"), F.lit(0)),
             F.coalesce(F.sum(F.when(F.col("n") > 0, F.exp("parent"))), F.lit(0))).first())
+        # In logarithms, as the probability of a very long word is too small for a double.
+        new = float(np.log((STRENGTH + discount * all_tables) / (STRENGTH + customers)))
+        old = (F.col("customers") - discount * F.col("tables")) / (STRENGTH + customers)
+        state = state.withColumn("chance", F.when(
+            F.col("n") > 0, F.log(old + F.exp(new + F.col("parent")))).otherwise(new + F.col("parent")))
         if sweep:
-            unseen += (STRENGTH + discount * all_tables) * (1 - seen) / (STRENGTH + tokens)
-            # In logarithms, as the probability of a very long word is too small for a double.
-            new = float(np.log((STRENGTH + discount * all_tables) / (STRENGTH + tokens)))
-            old = (F.col("n") - discount * F.col("tables")) / (STRENGTH + tokens)
-            chance = F.when(F.col("n") > 0, F.log(old + F.exp(new + F.col("parent")))).otherwise(new + F.col("parent"))
-            both = F.greatest("total", chance) + F.log1p(F.exp(-F.abs(F.col("total") - chance)))
-            state = state.withColumn("total", F.coalesce(both, chance).cast("float"))
+            unseen += (STRENGTH + discount * all_tables) * (1 - seen) / (STRENGTH + customers)
+            both = F.greatest("total", "chance") + F.log1p(F.exp(-F.abs(F.col("total") - F.col("chance"))))
+            state = (state.withColumn("total", F.coalesce(both, "chance").cast("float"))
+                     .withColumn("all_opened", F.col("all_opened") + F.col("opened")))
     log10 = (F.col("total") - float(np.log(SWEEPS - 1))) / float(np.log(10))
-    return (state.select("word", "n", log10.cast("float").alias("log10_probability")),
-            float(np.log10(max(unseen, 1e-300) / (SWEEPS - 1))))
+    after = F.log10((STRENGTH + pair_discount * F.col("all_opened") / (SWEEPS - 1)) / (STRENGTH + F.col("n")))
+    own = F.col("n") - pair_discount * F.col("seated") / (SWEEPS - 1)
+    return (state.select("word", "n", log10.cast("float").alias("log10_probability"), after.alias("log10_new")),
+            seats.select("pair", own.alias("own")).union(
+                pairs.where("n = 1").select("pair", F.lit(1 - pair_discount))),
+            float(np.log10(max(unseen, 1e-300) / (SWEEPS - 1))), 1 - pair_discount)
 
 
 def score_documents(docs: DataFrame) -> DataFrame:
@@ -210,7 +313,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
         F.monotonically_increasing_id() / BLOCK_DOCUMENTS).alias("block")), "scored-texts")
     vocabulary = materialise(count_words(texts), "vocabulary")
     tokens, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    model, unseen = train(vocabulary, tokens)
+    pairs = materialise(count_pairs(texts), "word-pairs")
+    model, followers, unseen, once = train(vocabulary, pairs, tokens)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, words = None, set()
@@ -227,35 +331,70 @@ def score_documents(docs: DataFrame) -> DataFrame:
                 words.update(words_of(text))
         yield take()
 
+    def ask_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in batches:
+            blocks = batch["block"].to_numpy()
+            keys = [pair_keys(sentence(text, hashes)) for text in batch["text"].to_pylist()]
+            for block in np.unique(blocks):
+                own = np.unique(np.concatenate([keys[i] for i in np.flatnonzero(blocks == block)]))
+                yield pa.RecordBatch.from_pydict({"block": np.full(len(own), block), "pair": own})
+
+    # Written out, so that the shuffle of all pairs is gone before the texts are shuffled.
+    found = materialise(texts.select("block", "text").mapInArrow(ask_pairs, "block long, pair long")
+                        .join(followers, "pair"), "pair-answers")
     answers = texts.select("block", "text").mapInArrow(ask, "block long, word binary").join(model, "word")
-    rows = answers.select("block", F.lit(0).alias("side"), "word", "n", "log10_probability",
-                          F.lit(None).cast("long").alias("doc_id"), F.lit(None).cast("string").alias("text")).union(
-        texts.select("block", F.lit(1), *[F.lit(None)] * 3, "doc_id", "text"))
+    columns = {"pair": "long", "own": "double", "word": "binary", "n": "long", "log10_probability": "float",
+               "log10_new": "double", "doc_id": "long", "text": "string"}
+
+    def side(number: int, df: DataFrame) -> DataFrame:
+        return df.select("block", F.lit(number).alias("side"), *[
+            F.col(name) if name in df.columns else F.lit(None).cast(kind).alias(name) for name, kind in columns.items()])
+
+    rows = side(0, found).union(side(1, answers)).union(side(2, texts)).withColumn("held_out", held_out())
     schema = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("n_known", pa.int64()),
                         ("base_score", pa.float64()), ("score", pa.float64()), ("spelled_score", pa.float64())])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, places, counts, logs = None, {}, [], []
+        hashes, last, parts = WordHashes(), None, {}
         for batch in batches:
-            out = []
-            for now, side, word, n, log, doc_id, text in zip(*(column.to_pylist() for column in batch.columns)):
-                if now != block:
-                    block, places, counts, logs = now, {}, [], []
+            keys = batch["block"].to_numpy() * 3 + batch["side"].to_numpy()
+            cuts = [0, *(np.flatnonzero(np.diff(keys)) + 1).tolist(), len(keys)] if len(keys) else []
+            for start, end in zip(cuts, cuts[1:]):
+                (block, side), run = divmod(int(keys[start]), 3), batch.slice(start, end - start)
+                if block != last:
+                    last, parts, places, values = block, {"pair": [], "own": []}, {}, []
                 if side == 0:
-                    places[word] = len(counts)
-                    counts.append(n)
-                    logs.append(log)
+                    for name, found in parts.items():
+                        found.append(run[name].to_numpy())
                     continue
-                if isinstance(counts, list):  # a block's words come before its documents
-                    counts, logs = np.array(counts), np.array(logs)
-                    base = np.log10((counts + 0.5) / (tokens + 0.5 * (distinct + 1)))
+                if side == 1:
                     # Words that two tasks asked for came twice; the last place holds the same values.
-                own = np.fromiter(map(places.__getitem__, [*words_of(text), END]), np.int64)
-                spelled_score = float(logs[own].sum())
-                score = float(np.where(counts[own] > 0, logs[own], unseen).sum())
-                out.append({"doc_id": doc_id, "n_tokens": len(own), "n_known": int((counts[own] > 0).sum()),
-                            "base_score": float(base[own].sum()), "score": score, "spelled_score": spelled_score})
-            yield pa.RecordBatch.from_pylist(out, schema=schema)
+                    places.update(zip(run["word"].to_pylist(), count(sum(len(v[0]) for v in values))))
+                    values.append([run[name].to_numpy() for name in ("n", "log10_probability", "log10_new")])
+                    continue
+                if isinstance(values, list):  # a block's pairs and words come before its documents
+                    counts, logs, news = values = tuple(np.concatenate(v) for v in zip(*values))
+                    base = np.log10((counts + 0.5) / (tokens + 0.5 * (distinct + 1)))
+                    # One entry more, so that there is always one to look at.
+                    pair, own = np.concatenate([[0], *parts["pair"]]).astype(np.int64), np.concatenate([[0.0], *parts["own"]])
+                    order = np.argsort(pair)
+                    pair, own = pair[order], own[order]
+                out = []
+                for doc_id, text, held in zip(*(run[name].to_pylist() for name in ("doc_id", "text", "held_out"))):
+                    at = np.fromiter(map(places.__getitem__, [END, *words_of(text), END]), np.int64)
+                    before, at = at[:-1], at[1:]
+                    asked = pair_keys(sentence(text, hashes))
+                    spot = np.minimum(np.searchsorted(pair, asked), len(pair) - 1)
+                    # Pairs without an answer occur in this document only.
+                    seated = np.where(pair[spot] == asked, own[spot], 0.0 if held else once)
+                    known = counts[at] > 0
+                    spelled_log = np.log10(seated / (STRENGTH + counts[before]) + 10 ** (news[before] + logs[at]),
+                                           out=news[before] + logs[at].astype(float), where=known)
+                    out.append({"doc_id": doc_id, "n_tokens": len(at), "n_known": int(known.sum()),
+                                "base_score": float(base[at].sum()), "spelled_score": float(spelled_log.sum()),
+                                "score": float(np.where(known, spelled_log, news[before] + unseen).sum())})
+                yield pa.RecordBatch.from_pylist(out, schema=schema)
 
     return (rows.repartition("block").sortWithinPartitions("block", "side").mapInArrow(
         score, "doc_id long, n_tokens long, n_known long, base_score double, score double, spelled_score double")

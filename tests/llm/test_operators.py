@@ -277,6 +277,18 @@ def test_language_model_predicts_held_out_texts_better_than_frequencies(docs, ro
     assert held and sum(row.score for row in held) > 1.02 * sum(row.base_score for row in held)
 
 
+def test_language_model_knows_which_words_follow_each_other(spark):
+    rng = np.random.default_rng(6)
+    pairs = [f"{a} {b}" for a, b in zip(WORDS[:20], WORDS[20:40])]
+    texts = [" ".join(rng.choice(pairs, 30)) for _ in range(100)]
+    held = [i for i in range(1000, 1100) if crc32(str(i).encode()) % 5 == 1][:2]
+    reordered = " ".join(sorted(texts[0].split(), key=lambda word: int(word[1:])))
+    rows = [*enumerate(texts), (held[0], texts[0]), (held[1], reordered)]
+    found = _by_id(language_model.score_documents(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert found[held[0]].base_score == pytest.approx(found[held[1]].base_score)
+    assert found[held[0]].score > found[held[1]].score + 20 and found[held[0]].score > found[held[0]].base_score + 20
+
+
 def test_spelling_probabilities_sum_to_one():
     codes, _ = language_model.spelled([b"abc", b"abd", b"b"])
     codes, counts = np.unique(codes, return_counts=True)
