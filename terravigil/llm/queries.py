@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terravigil.llm import (exact_dedup, language_model, mixing, near_dedup, neighbours,
-                            packing, repeats, sharding, token_planes, toxicity)
+from terravigil.llm import (exact_dedup, language_id, language_model, lexical_search, mixing, near_dedup,
+                            neighbours, packing, repeats, sharding, token_planes, toxicity, whitening)
 from terravigil.llm.shared import read_table
 from terravigil.session import work_dir
 
@@ -66,3 +66,18 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     cut = repeats.cut_repeats(read_table(spark, folder, "documents"))
     return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
                       F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings along their eight leading principal components, scaled to variance one."""
+    return whitening.whiten(read_table(spark, folder, "embeddings"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """For each benchmark item, the fifty documents whose words match it best."""
+    return lexical_search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict every document's language, learning from three quarters of them."""
+    return language_id.predict_languages(read_table(spark, folder, "documents"))
