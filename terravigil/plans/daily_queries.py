@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
 from terravigil.operators import aggregates
-from terravigil.plans import tables
+from terravigil.plans import refresh, tables
+from terravigil.session import work_dir
+
+#: Landing instants between which the incremental refresh brings its table up to date.
+LAST_RUN = datetime(2010, 1, 1, tzinfo=timezone.utc)
+THIS_RUN = datetime(2011, 1, 1, tzinfo=timezone.utc)
 
 
 def weather_daily_by_station(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,6 +38,20 @@ def weekly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return aggregates.weekly_report(daily_cross_aggregation(spark, tables_dir))
 
 
+def daily_incremental_refresh(spark: SparkSession, tables_dir: str, last_run: datetime = LAST_RUN,
+                              this_run: datetime = THIS_RUN) -> DataFrame:
+    """The days that rows landed from ``last_run`` to ``this_run`` concern, brought up to date.
+
+    A first run writes the daily table of ``last_run``, a second one refreshes it.
+    """
+    root = work_dir(spark, "daily-refresh")
+    weather = tables.load(spark, tables_dir, tables.WEATHER_OBS)
+    quakes = tables.load(spark, tables_dir, tables.QUAKE_EVENTS)
+    for upto in (last_run, this_run):
+        refresh.run_daily_refresh(weather, quakes, root, upto)
+    return refresh.read_refreshed_days(spark, root, this_run)
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _STATION_DAY_SQL = f"""
@@ -100,3 +121,27 @@ SELECT CAST(date_trunc('week', "date") AS DATE) AS week_start,
        CAST(sum(earthquake_count) AS BIGINT) AS total_quakes, count(*) AS days
 FROM cross_daily GROUP BY 1
 """, quakes=True)
+
+
+def _landed_before(sql: str, instant: datetime) -> str:
+    """A statement over only the raw rows landed before an instant."""
+    end = f"TIMESTAMPTZ '{instant.isoformat()}'"
+    return (sql.replace("FROM weather_obs)", f'FROM weather_obs WHERE "INGESTION_TIMESTAMP" < {end})')
+            .replace("FROM quake_events)", f"FROM quake_events WHERE ingestion_timestamp < {end})"))
+
+
+_LAST_RUN_SQL = f"TIMESTAMPTZ '{LAST_RUN.isoformat()}'"
+
+DAILY_INCREMENTAL_REFRESH_SQL = _landed_before(tables.with_silver(_CROSS_SQL + f""",
+landed AS (
+  SELECT "date", ingestion_timestamp >= {_LAST_RUN_SQL} AS fresh, 1 AS weather, 0 AS quake FROM w
+  UNION ALL
+  SELECT {tables.UTC_DATE_SQL}, ingestion_timestamp >= {_LAST_RUN_SQL}, 0, 1 FROM q),
+days AS (
+  SELECT "date", CAST(coalesce(sum(weather) FILTER (WHERE fresh), 0) AS BIGINT) AS new_weather_rows,
+         CAST(coalesce(sum(quake) FILTER (WHERE fresh), 0) AS BIGINT) AS new_quake_rows,
+         bool_and(fresh) AS is_new_day
+  FROM landed GROUP BY 1)
+SELECT c.*, new_weather_rows, new_quake_rows, is_new_day
+FROM cross_daily c JOIN days USING ("date") WHERE new_weather_rows + new_quake_rows > 0
+""", quakes=True), THIS_RUN)
