@@ -92,6 +92,22 @@ def cross_daily(station_daily: DataFrame, daily_quakes: DataFrame) -> DataFrame:
     return filled.withColumn("weather_seismic_correlation", rules.weather_seismic_label())
 
 
+def landed_daily(weather: DataFrame, quakes: DataFrame) -> DataFrame:
+    """Per UTC date, the normalised readings of landed weather files beside the
+    earthquakes of the polled feed.  Numbers missing on a day are 0; readings and
+    earthquakes without a date don't count."""
+    readings = (weather.groupBy(timeparts.utc_date("date").alias("date"), "station_id")
+                .agg(F.count(F.lit(1)).alias("rows"), F.sum("temp_c").alias("total"), F.count("temp_c").alias("temps"))
+                .groupBy("date").agg(F.sum("rows").alias("observation_count"), F.count("station_id").alias("station_count"),
+                                     F.try_divide(F.sum("total"), F.sum("temps")).alias("mean_temp_c")))
+    struck = (quakes.where(F.col("date").isNotNull()).groupBy("date")
+              .agg(F.count(F.lit(1)).alias("earthquake_count"), F.avg("magnitude").alias("avg_magnitude"),
+                   F.max("magnitude").alias("max_magnitude")))
+    joined = readings.join(struck, "date", "full")
+    return joined.select("date", *[F.coalesce(c, F.lit(0).cast(joined.schema[c].dataType)).alias(c)
+                                   for c in joined.columns if c != "date"])
+
+
 def quake_region_daily(quakes: DataFrame) -> DataFrame:
     """Per UTC calendar day and box region: count, mean magnitude and depth."""
     return (quakes.withColumn("region", rules.assign_region("latitude", "longitude"))

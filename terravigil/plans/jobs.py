@@ -20,9 +20,9 @@ import logging
 import re
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from terravigil.operators import aggregates, anomalies, catalogue, cleaning, explore, trends
+from terravigil.operators import aggregates, anomalies, catalogue, cleaning, explore, forecast, trends
 from terravigil.session import ensure_checkpoint_dir, work_dir
 from terravigil.sources import lake, landing
 
@@ -116,6 +116,28 @@ def run_normalization_job(lines: DataFrame, feed_documents: DataFrame, root: str
     }
 
 
+def run_landed_files_job(spark: SparkSession, csv_path: str, feed_path: str, root: str, run_id: str,
+                         ingest_date: date) -> dict:
+    """Every layer from landed files: weather CSV files under ``csv_path`` and feed
+    documents, one per file, under ``feed_path``.
+
+    Both are landed raw and normalised, and each day's weather is put beside its
+    earthquakes in ``gold/landed_daily``.  File names and their order don't matter, nor
+    does a document that landed twice.  Files that aren't weather data are rejected and
+    named; they don't stop the run.
+    """
+    # Numbering lines takes a shuffle, so it is done once for all steps.
+    numbered = landing.read_landed_lines(spark, csv_path)
+    lines = spark.read.schema(numbered.schema).parquet(lake.write_table(numbered, work_dir(spark, "landed-lines")))
+    documents = landing.read_feed_documents(spark, feed_path, multiline=True)
+    out = {"ingest": run_ingest_job(lines, documents, root, ingest_date),
+           "normalization": run_normalization_job(lines, documents, root, run_id)}
+    daily = aggregates.landed_daily(lake.read_snapshots(spark, f"{root}/silver", "weather_landed", run_id=run_id),
+                                    lake.read_snapshots(spark, f"{root}/silver", "quakes_feed", run_id=run_id))
+    out["daily"] = lake.write_snapshot(daily, f"{root}/gold", "landed_daily", run_id)
+    return out
+
+
 def run_catalogue_job(raw_quakes: DataFrame, feed_documents: DataFrame, root: str,
                       run_id: str) -> dict:
     """Catalogue and feed reports merged: the current version of each
@@ -243,6 +265,16 @@ def run_long_term_job(weather: DataFrame, root: str, run_id: str) -> dict:
     return out
 
 
+def run_forecast_job(station_daily: DataFrame, root: str, run_id: str, cutoff: date) -> dict:
+    """Train the station temperature model on the days before ``cutoff`` and
+    forecast the later ones.  Both are kept; the forecast reads the written model."""
+    gold = f"{root}/gold/forecast"
+    out = {"model": lake.write_snapshot(forecast.train(station_daily, cutoff), gold, "model", run_id)}
+    model = lake.read_snapshots(station_daily.sparkSession, gold, "model", run_id=run_id)
+    out["forecast"] = lake.write_snapshot(forecast.forecast(station_daily, model, cutoff), gold, "temperature", run_id)
+    return out
+
+
 def write_lake_report(weather: DataFrame, quakes: DataFrame, path: str, as_of: datetime) -> str:
     """The one-record lake report as JSON."""
     return lake.export_json(explore.lake_report(weather, quakes, as_of).coalesce(1), path)

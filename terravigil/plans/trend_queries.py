@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from terravigil.operators import trends
-from terravigil.plans import tables
+from terravigil.operators import aggregates, trends
+from terravigil.plans import jobs, tables
+from terravigil.session import work_dir
+from terravigil.sources import lake
+
+#: First day that station temperatures are forecast for; earlier ones train the model.
+FORECAST_FROM = date(2023, 1, 1)
 
 
 def trend_calculation(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,6 +97,14 @@ def seasonal_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.seasonal_profile(tables.silver_weather(spark, tables_dir))
 
 
+def station_temperature_forecast(spark: SparkSession, tables_dir: str, cutoff: date = FORECAST_FROM) -> DataFrame:
+    """Measured and forecast daily mean temperature per station, from a model of the days before."""
+    root = work_dir(spark, "forecast")
+    daily = aggregates.weather_daily(tables.silver_weather(spark, tables_dir)).select("station_id", "date", "avg_daily_temp")
+    jobs.run_forecast_job(daily, root, "r1", cutoff)
+    return lake.read_snapshots(spark, f"{root}/gold/forecast", "temperature", run_id="r1")
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _MONTHLY_SQL = f"""
