@@ -39,19 +39,23 @@ def ols_slope(y: Column | str, x: Column | str) -> Column:
     return F.try_divide(F.regr_sxy(yy, xx), F.regr_sxx(yy, xx))
 
 
-# Abramowitz and Stegun 7.1.26: erfc(x) ~ poly(t) * exp(-x^2), t = 1/(1 + P x),
-# absolute error below 1.5e-7 for x >= 0.
-ERFC_P = 0.3275911
-ERFC_COEFFS = (0.254829592, -0.284496736, 1.421413741, -1.453152027, 1.061405429)
+# Below this point the series of erf is used, above it the continued fraction of erfc.
+ERFC_SPLIT = 2.0
+ERFC_TERMS = 50
 
 
 def erfc_nonneg(x: Column) -> Column:
-    """Complementary error function for x >= 0 as a column expression."""
-    t = F.lit(1.0) / (F.lit(1.0) + F.lit(ERFC_P) * x)
-    poly = F.lit(0.0)
-    for a in reversed(ERFC_COEFFS):
-        poly = (poly + F.lit(a)) * t
-    return poly * F.exp(-(x * x))
+    """Complementary error function for x >= 0 as a column expression.
+
+    Its relative error stays below 1e-12, however small the result.
+    """
+    bell = F.exp(-(x * x))
+    series, fraction = F.lit(1.0), x
+    for k in range(ERFC_TERMS, 0, -1):
+        series = F.lit(1.0) + series * x * x * F.lit(2.0 / (2 * k + 1))
+        fraction = x + F.lit(k / 2.0) / fraction
+    below = F.lit(1.0) - F.lit(2 / math.sqrt(math.pi)) * x * bell * series
+    return F.when(x < ERFC_SPLIT, below).otherwise(bell / (F.lit(math.sqrt(math.pi)) * fraction))
 
 
 def two_sided_normal_p(z: Column | str) -> Column:

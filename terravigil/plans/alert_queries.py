@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from terravigil.operators import cleaning, explore
 from terravigil.plans import tables
 from terravigil.session import work_dir
-from terravigil.streaming import alerts
+from terravigil.streaming import alerts, rates
 
 #: Default dashboard filter: quake and storm alerts of severity 2 or more.
 DEFAULT_TYPES = ("Séisme", "Tempête")
@@ -131,6 +131,13 @@ def publish_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return alerts.encode_alerts(alerts.default_alert_fields(parsed_alerts(spark, tables_dir)))
 
 
+def alert_rate_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts per hour raised and type, counted by the stream over the message table."""
+    base = work_dir(spark, "alert-rates")
+    rates.publish_rates(_message_stream(spark, tables_dir), base, f"{base}/checkpoint", available_now=True).awaitTermination()
+    return rates.read_rates(spark, base)
+
+
 # ---------------------------------------------------------------- reference SQL
 
 def _field_sql(name: str, kind: str) -> str:
@@ -231,3 +238,11 @@ SELECT DISTINCT j->>'alert_id' AS alert_id FROM m
 WHERE j->>'alert_id' IS NOT NULL AND (j->>'type' IN ('Tempête', 'Inondation')
   OR (j->>'type' = 'Séisme' AND TRY_CAST(j->>'magnitude' AS DOUBLE) > 4.5))
 """
+
+ALERT_RATE_WINDOWS_SQL = _PARSED_SQL + """
+SELECT date_trunc('hour', event_time) AS window_start, "type", count(DISTINCT alert_id) AS alert_count,
+       max(severity) AS max_severity
+FROM a JOIN m USING ("partition", "offset")
+WHERE event_time BETWEEN broker_ts - INTERVAL 7 DAY AND broker_ts + INTERVAL 1 DAY
+GROUP BY 1, 2
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from terravigil.operators import aggregates, anomalies
+from terravigil.operators import aggregates, anomalies, spells
 from terravigil.plans import tables
 
 
@@ -104,6 +104,11 @@ def extreme_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return anomalies.extreme_events(tables.silver_weather(spark, tables_dir))
 
 
+def weather_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Heat waves and dry spells of each station, with start, end and length."""
+    return spells.weather_spells(tables.silver_weather(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 ANOMALY_DETECTION_SQL = tables.with_silver("""
@@ -276,3 +281,15 @@ SELECT station_id, "month", count(*) AS observations,
        (count(*) FILTER (WHERE abs(avg_temp - h) > s * 2)) / count(*) AS anomaly_share
 FROM w JOIN st USING (station_id, "month") GROUP BY 1, 2
 """)
+
+WEATHER_SPELLS_SQL = tables.with_silver("""
+WITH d AS (SELECT station_id, "date", max(max_temp) AS peak, max(precipitation) AS rain FROM w GROUP BY 1, 2),
+k AS (SELECT station_id, "date", peak, 'Vague de chaleur' AS spell_type, 3 AS least FROM d WHERE peak >= 35
+      UNION ALL SELECT station_id, "date", peak, 'Sécheresse', 10 FROM d WHERE rain = 0),
+s AS (SELECT *, CASE WHEN lag("date") OVER o = "date" - 1 THEN 0 ELSE 1 END AS begins
+      FROM k WINDOW o AS (PARTITION BY station_id, spell_type ORDER BY "date")),
+r AS (SELECT *, sum(begins) OVER (PARTITION BY station_id, spell_type ORDER BY "date") AS run FROM s)
+SELECT station_id, spell_type, min("date") AS start_date, max("date") AS end_date, count(*) AS day_count,
+       max(peak) AS peak_temp
+FROM r GROUP BY station_id, spell_type, run, least HAVING count(*) >= least
+""")

@@ -36,9 +36,7 @@ def refresh_id(upto: datetime) -> str:
 
 def read_daily(spark: SparkSession, root: str) -> DataFrame:
     """The table as it is now: each day from the latest run that has it."""
-    runs = lake.read_snapshots(spark, root, DATASET, which="all").drop(*NOTES)
-    day = F.struct(*[c for c in runs.columns if c != lake.RUN_COLUMN])
-    return runs.groupBy("date").agg(F.max_by(day, lake.RUN_COLUMN).alias("day")).select("day.*")
+    return lake.read_latest_by(spark, root, DATASET, "date").drop(*NOTES)
 
 
 def run_daily_refresh(raw_weather: DataFrame, raw_quakes: DataFrame, root: str, upto: datetime) -> bool:

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from terravigil.operators import stats
+from terravigil.operators import stats, summaries
 from terravigil.operators.cleaning import with_region
 from terravigil.plans import tables
+from terravigil.session import work_dir
 
 QUANTILE_MEASURES = ("avg_temp", "max_temp", "min_temp", "precipitation", "avg_wind_speed")
 
@@ -53,6 +54,14 @@ def magnitude_density_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.magnitude_density(tables.silver_quakes(spark, tables_dir))
 
 
+def weather_period_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Temperature quantiles and station counts of every month, year and the whole span, from
+    stored daily summaries."""
+    root = work_dir(spark, "weather-summaries")
+    summaries.add_summaries(tables.silver_weather(spark, tables_dir), root, "r1")
+    return summaries.calendar_summaries(summaries.read_summaries(spark, root))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 def _clean(c: str) -> str:
@@ -82,20 +91,17 @@ _MATRIX_SQL = _correlation_pairs_sql(stats.WEATHER_MEASURES)
 
 CORRELATION_MATRIX_SQL = tables.with_silver(_MATRIX_SQL)
 
-# Two-sided normal tail from the same erfc approximation the query uses.
-_P, (_A1, _A2, _A3, _A4, _A5) = 0.3275911, (0.254829592, -0.284496736, 1.421413741,
-                                            -1.453152027, 1.061405429)
+# The complementary error function: by the series of erf for small u, else by its integral over
+# a quarter circle, whose midpoint sum converges fast.
+_ERFC_SQL = """CASE WHEN u < 1
+  THEN 1 - 2 / sqrt(pi()) * list_sum(list_transform(range(0, 25), lambda k: pow(-1, k) * pow(u, 2 * k + 1) / (factorial(CAST(k AS INTEGER)) * (2 * k + 1))))
+  ELSE list_sum(list_transform(range(0, 400), lambda k: exp(-u * u / pow(sin((k + 0.5) * pi() / 800), 2)))) / 400 END"""
 
 CORRELATION_SIGNIFICANCE_SQL = tables.with_silver(f"""
 WITH m AS ({_MATRIX_SQL}),
 s AS (SELECT *, abs(atanh(r) * sqrt(n - 3)) / sqrt(2.0) AS u FROM m
       WHERE x < y AND n > 3 AND r IS NOT NULL),
-t AS (SELECT *, 1.0 / (1.0 + {_P} * u) AS t FROM s),
-p AS (SELECT x, y, r, n,
-             CASE WHEN abs(r) >= 1 THEN 0.0
-                  ELSE (((((({_A5}) * t + ({_A4})) * t + ({_A3})) * t + ({_A2})) * t + ({_A1})) * t)
-                       * exp(-(u * u)) END AS p_value
-      FROM t)
+p AS (SELECT x, y, r, n, CASE WHEN abs(r) >= 1 THEN 0.0 ELSE {_ERFC_SQL} END AS p_value FROM s)
 SELECT x, y, r, n, p_value,
        CASE WHEN p_value > 0.05 THEN 'Non significative' WHEN abs(r) < 0.2 THEN 'Faible'
             WHEN abs(r) < 0.3 THEN 'Modérée' ELSE 'Forte' END AS label

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from terravigil.operators import aggregates, trends
+from terravigil.operators import aggregates, breaks, trends
 from terravigil.plans import jobs, tables
 from terravigil.session import work_dir
 from terravigil.sources import lake
@@ -105,6 +105,11 @@ def station_temperature_forecast(spark: SparkSession, tables_dir: str, cutoff: d
     return lake.read_snapshots(spark, f"{root}/gold/forecast", "temperature", run_id="r1")
 
 
+def station_series_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Station temperature series cut where they shift suddenly."""
+    return breaks.series_breaks(tables.silver_weather(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _MONTHLY_SQL = f"""

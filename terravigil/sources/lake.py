@@ -183,6 +183,14 @@ def read_snapshots(spark: SparkSession, root: str, name: str, which: str = "late
     raise ValueError("which must be 'latest' or 'all'")
 
 
+def read_latest_by(spark: SparkSession, root: str, name: str, key: str) -> DataFrame:
+    """Read a dataset whose runs each hold a part of it: of every ``key``, the row of the
+    latest complete run that has it."""
+    runs = read_snapshots(spark, root, name, which="all")
+    row = F.struct(*[c for c in runs.columns if c != RUN_COLUMN])
+    return runs.groupBy(key).agg(F.max_by(row, RUN_COLUMN).alias("_row")).select("_row.*")
+
+
 # ---------------------------------------------------------------- exports
 
 def export_csv(df: DataFrame, path: str, compress: bool = False) -> str:

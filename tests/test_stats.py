@@ -40,11 +40,11 @@ def test_correlations_are_pairwise_complete(spark):
 
 
 def test_normal_tail_matches_erfc(spark):
-    zs = [0.0, 0.5, 1.0, 1.96, 3.0, 6.0]
+    zs = [0.0, *np.linspace(0.01, 30, 400).tolist()]
     df = spark.createDataFrame([(z,) for z in zs], "z double")
     got = [r[0] for r in df.select(two_sided_normal_p("z")).collect()]
     for z, p in zip(zs, got):
-        assert p == pytest.approx(math.erfc(z / math.sqrt(2)), abs=2e-7)
+        assert p == pytest.approx(math.erfc(z / math.sqrt(2)), rel=1e-9)
 
 
 def test_significance_labels(spark):
