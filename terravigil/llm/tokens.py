@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from functools import lru_cache
 from pathlib import Path
@@ -20,28 +21,62 @@ def tokenizer_json(path: str | None = None) -> str:
     return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)).read_text()
 
 
+#: The pieces that the tokenizer cuts a plain word into, in lower case: endings after an
+#: apostrophe, letters, single digits, and runs of anything else.
+PLAIN_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+
+
+class PieceEncoder(dict):
+    """Maps a piece, as the tokenizer's model sees it, to its ids as little-endian 32-bit integers."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.model = tokenizer.model
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        ids = self[piece] = array("I", [token.id for token in self.model.tokenize(piece)]).tobytes()
+        return ids
+
+
 class WordEncoder(dict):
     """Maps a word to its ids as little-endian 32-bit integers.
 
     The tokenizer drops white space and never merges across it, so a text's ids
     are those of its words in order.  Most words of a text have occurred before,
-    and looking them up is many times faster than encoding them anew.
+    and looking them up is many times faster than encoding them anew.  New words mostly
+    consist of pieces that have occurred, with other punctuation or capitals.
     """
 
     def __init__(self, definition: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
-        probe = "Don't  stop, 12\nnew-lines\tor spaces. "
+        self.pieces = PieceEncoder(self.tokenizer)
+        self.special = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
+        probe = "Don't  stop, 12\nnew-lines\tor spaces. 'TIS!'s we'll_x9 Ça <|endoftext|>."
         if self.encode(probe) != self._ids(probe):
-            raise ValueError("this tokenizer looks across white space; words can't be encoded alone")
+            raise ValueError("this tokenizer looks across white space or cuts words in another way; "
+                             "words can't be encoded alone")
 
     def _ids(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
+    def _cut(self, text: str) -> list[str]:
+        if text.isascii() and text.isprintable():
+            return PLAIN_PIECES.findall(text.lower())
+        whole = self.tokenizer.normalizer.normalize_str(text)
+        return [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(whole)]
+
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        ids = self[word] = self._ids(word.decode())
+        text = word.decode()
+        if any(token in word for token in self.special):
+            ids = self._ids(text)
+        else:
+            ids = b"".join(map(self.pieces.__getitem__, self._cut(text)))
+        self[word] = ids
         return ids
 
     def encode(self, text: str | None) -> bytes:
