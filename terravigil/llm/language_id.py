@@ -108,10 +108,12 @@ def examples(labelled: DataFrame, languages: list[str]) -> DataFrame:
     order = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
     picked = (labelled.select("doc_id", "lang").where(F.col("lang").isin(languages))
               .withColumn("place", order).where(F.col("place") <= MAX_EXAMPLES))
-    own = picked.select("doc_id", "place", (F.array_position(F.array(*map(F.lit, languages)), F.col("lang")) - 1)
-                        .cast("int").alias("language")).dropDuplicates(["doc_id"])
+    number = F.array_position(F.array(*map(F.lit, languages)), F.col("lang")) - 1
+    # Written before the texts are joined: a bounded table of known size, so Spark leaves the texts where they are.
+    own = materialise(picked.select("doc_id", "place", number.cast("int").alias("language"))
+                      .dropDuplicates(["doc_id"]), "chosen-examples")
     learner = F.when(F.col("place") % KEPT_BACK != 0, (F.col("place") % LEARNERS).cast("int"))
-    return materialise(labelled.select("doc_id", "text").dropDuplicates(["doc_id"]).join(own, "doc_id")
+    return materialise(labelled.select("doc_id", "text").join(own, "doc_id").dropDuplicates(["doc_id"])
                        .select("language", learner.alias("learner"), "place", "text"), "language-examples")
 
 
