@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from terravigil.functions import timeparts
 from terravigil.sources.landing import (DATE_COLUMNS, DATE_PATTERNS, LATITUDE_COLUMNS,
                                         LONGITUDE_COLUMNS, STATION_COLUMNS, TEMP_F_COLUMN,
-                                        TEMPERATURE_COLUMNS, fahrenheit_to_celsius)
+                                        TEMPERATURE_COLUMNS, fahrenheit_to_celsius,
+                                        plain_number)
 
 # Measure columns cast to double when present.
 NUMERIC_COLUMNS = ("WIND", "PRCP", "LATITUDE", "LONGITUDE", "wind_ms", "precip_mm")
@@ -31,7 +32,7 @@ def _first_present(df: DataFrame, names) -> str | None:
 
 
 def _double(c: str) -> Column:
-    return F.col(c).cast("string").try_cast("double")
+    return plain_number(F.col(c).cast("string"))
 
 
 def resolve_temperature(df: DataFrame, temp_unit: str = "C") -> Column | None:

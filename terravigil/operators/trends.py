@@ -115,11 +115,14 @@ def moving_average(daily: DataFrame, rows: int = 30) -> DataFrame:
     return daily.withColumn("ma30", F.avg("avg_temp").over(w))
 
 
-def station_yearly(weather: DataFrame, temp: str = "avg_temp") -> DataFrame:
+def station_yearly(weather: DataFrame, temp: str = "avg_temp", dates: bool = False) -> DataFrame:
+    """Temperature figures per station and year; with ``dates`` also the first and last
+    date with a reading."""
+    span = [F.min("date").alias("first_date"), F.max("date").alias("last_date")] if dates else []
     return weather.groupBy("year", "station_id").agg(
         F.avg(temp).alias("year_mean_temp"), F.min(temp).alias("year_min_temp"),
         F.max(temp).alias("year_max_temp"), F.count(temp).alias("obs_count"),
-        F.stddev_samp(temp).alias("year_std_temp"))
+        F.stddev_samp(temp).alias("year_std_temp"), *span)
 
 
 def station_decadal(weather: DataFrame, temp: str = "avg_temp") -> DataFrame:
@@ -174,34 +177,28 @@ def change_since_baseline(yearly: DataFrame, min_obs: int = WELL_OBSERVED) -> Da
         (F.col("year_mean_temp") - F.first("year_mean_temp").over(w)).alias("temp_diff"))
 
 
-def trend_summary(weather: DataFrame, yearly: DataFrame, rates: DataFrame) -> DataFrame:
+def trend_summary(yearly: DataFrame, min_obs: int = WELL_OBSERVED) -> DataFrame:
     """One row: coverage of the observations, annual statistics, warming
-    rates and decades.
+    rates and decades, from ``station_yearly`` with dates.
 
-    The three inputs are stacked, each filling only its own columns, and
-    reduced by a single global aggregate: no join, one partial aggregation.
+    Everything follows from one row per station and year, so observations are
+    read once.  Each station's warming rate is noted on its first year only.
     """
-    none_d, none_s = F.lit(None).cast("date"), F.lit(None).cast("string")
-    none_x, none_i = F.lit(None).cast("double"), F.lit(None).cast("int")
-    stacked = weather.select(
-        F.col("date").alias("d"), F.col("station_id").alias("s"),
-        rules.decade("year").alias("dec"), none_x.alias("ym"), none_x.alias("ymin"),
-        none_x.alias("ymax"), none_x.alias("wr")).unionByName(yearly.select(
-            none_d.alias("d"), none_s.alias("s"), none_i.alias("dec"),
-            F.col("year_mean_temp").alias("ym"), F.col("year_min_temp").alias("ymin"),
-            F.col("year_max_temp").alias("ymax"), none_x.alias("wr"))).unionByName(rates.select(
-                none_d.alias("d"), none_s.alias("s"), none_i.alias("dec"), none_x.alias("ym"),
-                none_x.alias("ymin"), none_x.alias("ymax"),
-                F.col("warming_rate_c_per_year").alias("wr")))
-    return stacked.agg(
-        F.min("d").alias("start_date"), F.max("d").alias("end_date"),
-        F.count_distinct("s").alias("nb_stations"),
-        F.avg("ym").alias("avg_annual_temp"), F.stddev_samp("ym").alias("std_annual_temp"),
-        F.min("ymin").alias("global_min_temp"), F.max("ymax").alias("global_max_temp"),
-        F.avg("wr").alias("avg_warming_rate"), F.min("wr").alias("min_warming_rate"),
-        F.max("wr").alias("max_warming_rate"),
-        F.count_distinct("dec").alias("nb_decades"),
-        F.min("dec").alias("first_decade"), F.max("dec").alias("last_decade"))
+    station = Window.partitionBy("station_id")
+    good = F.col("obs_count") > min_obs
+    mean, year = F.when(good, F.col("year_mean_temp")), F.when(good, F.col("year"))
+    rate = F.try_divide(F.max(mean).over(station) - F.min(mean).over(station),
+                        (F.max(year).over(station) - F.min(year).over(station)).cast("double"))
+    first = F.col("year") == F.min("year").over(station)
+    rows = yearly.select("*", F.when(first, rate).alias("rate"), rules.decade("year").alias("decade"))
+    return rows.agg(
+        F.min("first_date").alias("start_date"), F.max("last_date").alias("end_date"),
+        F.count_distinct("station_id").alias("nb_stations"),
+        F.avg("year_mean_temp").alias("avg_annual_temp"), F.stddev_samp("year_mean_temp").alias("std_annual_temp"),
+        F.min("year_min_temp").alias("global_min_temp"), F.max("year_max_temp").alias("global_max_temp"),
+        F.avg("rate").alias("avg_warming_rate"), F.min("rate").alias("min_warming_rate"),
+        F.max("rate").alias("max_warming_rate"), F.count_distinct("decade").alias("nb_decades"),
+        F.min("decade").alias("first_decade"), F.max("decade").alias("last_decade"))
 
 
 def monthly_series(weather: DataFrame) -> DataFrame:

@@ -259,8 +259,7 @@ def run_long_term_job(weather: DataFrame, root: str, run_id: str) -> dict:
                                              "variability", run_id)
     out["warming_rates"] = lake.write_snapshot(trends.station_warming_rates(yearly), gold,
                                                "warming_rates", run_id)
-    rates = lake.read_snapshots(spark, gold, "warming_rates", run_id=run_id)
-    out["summary"] = lake.write_snapshot(trends.trend_summary(weather, yearly, rates), gold,
+    out["summary"] = lake.write_snapshot(trends.trend_summary(trends.station_yearly(weather, dates=True)), gold,
                                          "summary", run_id)
     return out
 

@@ -52,6 +52,15 @@ def lake_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lake.lake_inventory(spark, tables_dir)
 
 
+def run_snapshot_history(spark: SparkSession, tables_dir: str, which: str = "all") -> DataFrame:
+    """Two runs of the cleaned earthquakes, read back: all of them or the latest."""
+    root = work_dir(spark, "snapshots")
+    quakes = tables.silver_quakes(spark, tables_dir).select("quake_id", "magnitude", "timestamp")
+    for run_id in ("r1", "r2"):
+        lake.write_snapshot(quakes, root, "quakes", run_id)
+    return lake.read_snapshots(spark, root, "quakes", which, with_run=True).select(
+        "run_id", "quake_id", "magnitude", "timestamp")
+
 
 # ---------------------------------------------------------------- reference SQL
 
@@ -73,3 +82,7 @@ FROM d
 LANDED_INGEST_SQL = _landed_feature_sql()
 
 DATASET_CONVERSION_SQL = f"SELECT {', '.join(CONVERSION_COLUMNS)} FROM quake_events"
+
+RUN_SNAPSHOT_HISTORY_SQL = tables.with_silver("""
+SELECT run_id, quake_id, magnitude, "timestamp" FROM q, (VALUES ('r1'), ('r2')) runs(run_id)
+""", weather=False, quakes=True)

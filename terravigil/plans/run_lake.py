@@ -29,6 +29,7 @@ def run_all(spark: SparkSession, tables_dir: str, root: str, run_id: str,
         load(tables.LANDED_CSV_LINES), load(tables.QUAKE_FEED), root, run_id)
     out["cleaning"] = jobs.run_cleaning_job(load(tables.WEATHER_OBS), load(tables.QUAKE_EVENTS),
                                             root, run_id)
+    out["catalogue"] = jobs.run_catalogue_job(load(tables.QUAKE_EVENTS), load(tables.QUAKE_FEED), root, run_id)
     weather = lake.read_snapshots(spark, f"{root}/silver", "weather", run_id=run_id)
     quakes = lake.read_snapshots(spark, f"{root}/silver", "quakes", run_id=run_id)
     out["daily"] = jobs.run_daily_job(weather, quakes, root, run_id)

@@ -82,9 +82,7 @@ def change_since_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def long_term_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-row summary of coverage, annual statistics, warming rates and decades."""
-    weather = tables.silver_weather(spark, tables_dir)
-    yearly = trends.station_yearly(weather)
-    return trends.trend_summary(weather, yearly, trends.station_warming_rates(yearly))
+    return trends.trend_summary(trends.station_yearly(tables.silver_weather(spark, tables_dir), dates=True))
 
 
 def monthly_series(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -92,13 +92,10 @@ def rejected_files(lines: DataFrame) -> DataFrame:
     return file_headers(lines).where(~F.col("recognised")).select("file_id", "file_name")
 
 
-def _first_present(header: Column, names: Sequence[str]) -> Column:
-    """The first of ``names`` that occurs in a header array, else null."""
-    expr = None
-    for n in names:
-        cond = F.array_contains(header, n)
-        expr = F.when(cond, F.lit(n)) if expr is None else expr.when(cond, F.lit(n))
-    return expr
+def _place_of(*names: str) -> Column:
+    """The column number, from 0, of the first of ``names`` that the header has, else null."""
+    places = [F.nullif(F.array_position("header", name), F.lit(0)) for name in names]
+    return (F.coalesce(*places) - 1).cast("int")
 
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
@@ -124,12 +121,13 @@ def _cell_of(header: Column, name: Column) -> Column:
     return F.get(F.col("cells"), (F.array_position(header, name) - 1).cast("int"))
 
 
-def _cell(header: Column, name: Column) -> Column:
-    v = _cell_of(header, name)
+def _cell(place: str) -> Column:
+    """The cell in a column given by number; null if it is missing."""
+    v = F.get("cells", F.col(place))
     return F.when(~v.isin(*MISSING_CELLS), v)
 
 
-def _number(text: Column) -> Column:
+def plain_number(text: Column) -> Column:
     """Text as a double; null for anything but a plain number, such as ``50F`` or ``NaN``."""
     return F.when(text.rlike(NUMBER), text.try_cast("double"))
 
@@ -144,29 +142,16 @@ def normalize_landed_weather(lines: DataFrame) -> DataFrame:
     dropped; repeated lines stay repeated.
     """
     headers = file_headers(lines).where("recognised").select(
-        "file_id",
-        F.when(F.array_contains("header", TEMP_F_COLUMN), F.lit(TEMP_F_COLUMN)).alias("k_temp_f"),
-        _first_present(F.col("header"), TEMPERATURE_COLUMNS).alias("k_temp"),
-        _first_present(F.col("header"), DATE_COLUMNS).alias("k_date"),
-        _first_present(F.col("header"), LATITUDE_COLUMNS).alias("k_lat"),
-        _first_present(F.col("header"), LONGITUDE_COLUMNS).alias("k_lon"),
-        _first_present(F.col("header"), STATION_COLUMNS).alias("k_station"),
-        F.col("header"))
-    data = lines.where(F.col("line_no") > 1).select(
-        "file_id", split_cells(F.col("line")).alias("cells"))
-    joined = data.join(headers, "file_id", how="inner")
-    m = F.col("header")
-    temp_f = _number(_cell(m, F.col("k_temp_f")))
-    temp = F.when(F.col("k_temp_f").isNotNull(), fahrenheit_to_celsius(temp_f)).otherwise(
-        _number(_cell(m, F.col("k_temp"))))
-    date = timeparts.parse_utc_local(_cell(m, F.col("k_date")), DATE_PATTERNS)
-    out = joined.select(
-        date.alias("date"), _cell(m, F.col("k_station")).alias("station_id"),
-        _number(_cell(m, F.col("k_lat"))).alias("latitude"),
-        _number(_cell(m, F.col("k_lon"))).alias("longitude"),
-        temp.alias("temp_c"))
-    return out.where(F.col("date").isNotNull()).withColumn(
-        "year", timeparts.utc_year("date"))
+        "file_id", _place_of(TEMP_F_COLUMN).alias("at_temp_f"), _place_of(*TEMPERATURE_COLUMNS).alias("at_temp"),
+        _place_of(*DATE_COLUMNS).alias("at_date"), _place_of(*LATITUDE_COLUMNS).alias("at_lat"),
+        _place_of(*LONGITUDE_COLUMNS).alias("at_lon"), _place_of(*STATION_COLUMNS).alias("at_station"))
+    data = lines.where(F.col("line_no") > 1).select("file_id", split_cells(F.col("line")).alias("cells"))
+    temp = F.when(F.col("at_temp_f").isNotNull(), fahrenheit_to_celsius(plain_number(_cell("at_temp_f")))).otherwise(
+        plain_number(_cell("at_temp")))
+    out = data.join(headers, "file_id").select(
+        timeparts.parse_utc_local(_cell("at_date"), DATE_PATTERNS).alias("date"), _cell("at_station").alias("station_id"),
+        plain_number(_cell("at_lat")).alias("latitude"), plain_number(_cell("at_lon")).alias("longitude"), temp.alias("temp_c"))
+    return out.where(F.col("date").isNotNull()).withColumn("year", timeparts.utc_year("date"))
 
 
 def fahrenheit_to_celsius(f: Column) -> Column:

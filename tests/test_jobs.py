@@ -94,7 +94,7 @@ def test_whole_lake_run(spark, inputs, tmp_path):
     root = str(tmp_path / "lake")
     out = run_all(spark, inputs[0], root, "20250101_000000", dt.datetime(2025, 1, 1),
                   dt.date(2025, 1, 1))
-    assert set(out) == {"ingest", "normalization", "cleaning", "daily", "anomalies", "trends",
+    assert set(out) == {"ingest", "normalization", "cleaning", "catalogue", "daily", "anomalies", "trends",
                         "risk", "long_term", "report"}
     summary = lake.read_snapshots(spark, f"{root}/gold/trends", "summary").first()
     assert summary.nb_stations > 0
