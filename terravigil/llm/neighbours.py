@@ -27,7 +27,7 @@ MAX_SAMPLE = 20_000
 TREES, DEPTH = 4, 7
 #: Leaves that a query opens, of TREES * 2**DEPTH.  Vectors without any clusters need this
 #: many for a recall above 0.9; clustered ones find the same with fewer.
-OPEN_LEAVES = 128
+OPEN_LEAVES = 160
 BLOCK_VECTORS = 4096
 
 FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
@@ -109,6 +109,10 @@ def nearest(vectors: DataFrame, every: int = 20, k: int = NEIGHBOURS, opened: in
         rest = np.sqrt(np.maximum(longest - (points**2).sum(axis=1), 0))
         return np.column_stack([points, rest])
 
+    def stretched(query: np.ndarray) -> np.ndarray:
+        """A query as long as the longest vector: its length changes no order, but the splits are fitted to such points."""
+        return query * np.sqrt(longest / (query**2).sum())
+
     rng = np.random.default_rng(7)
     forest = spark.sparkContext.broadcast([Tree(levelled(sample), rng) for _ in range(TREES)])
     schema = pa.schema([("tree", pa.int32()), ("leaf", pa.int64()), ("vec_id", pa.int64()),
@@ -122,7 +126,7 @@ def nearest(vectors: DataFrame, every: int = 20, k: int = NEIGHBOURS, opened: in
             points = batch.column(1).flatten().to_numpy().reshape(len(ids), size)
             if queries:
                 places = [(tree, leaf, row) for row, point in enumerate(points)
-                          for tree, leaf in open_leaves(forest.value, np.append(point, 0.0), opened)]
+                          for tree, leaf in open_leaves(forest.value, np.append(stretched(point), 0.0), opened)]
             else:
                 places = [(number, leaf, row) for number, tree in enumerate(forest.value)
                           for row, leaf in enumerate(tree.leaves(levelled(points)))]
