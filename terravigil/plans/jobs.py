@@ -132,8 +132,11 @@ def run_landed_files_job(spark: SparkSession, csv_path: str, feed_path: str, roo
     documents = landing.read_feed_documents(spark, feed_path, multiline=True)
     out = {"ingest": run_ingest_job(lines, documents, root, ingest_date),
            "normalization": run_normalization_job(lines, documents, root, run_id)}
-    daily = aggregates.landed_daily(lake.read_snapshots(spark, f"{root}/silver", "weather_landed", run_id=run_id),
-                                    lake.read_snapshots(spark, f"{root}/silver", "quakes_feed", run_id=run_id))
+    weather, quakes = (
+        lake.read_snapshots(spark, f"{root}/silver", name, run_id=run_id, schema=rows.schema) for name, rows in (
+            ("weather_landed", landing.normalize_landed_weather(lines)),
+            ("quakes_feed", cleaning.normalize_feed_quakes(cleaning.flatten_feed(documents)))))
+    daily = aggregates.landed_daily(weather, quakes)
     out["daily"] = lake.write_snapshot(daily, f"{root}/gold", "landed_daily", run_id)
     return out
 

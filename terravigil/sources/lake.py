@@ -165,10 +165,12 @@ def complete_runs(spark: SparkSession, root: str, name: str) -> list[str]:
 
 
 def read_snapshots(spark: SparkSession, root: str, name: str, which: str = "latest",
-                   run_id: str | None = None, with_run: bool = False) -> DataFrame:
+                   run_id: str | None = None, with_run: bool = False,
+                   schema: T.StructType | None = None) -> DataFrame:
     """Read dataset ``name``: the complete run ``run_id``, else the latest
     complete run, or all complete runs.  ``with_run`` adds a ``run_id`` column, which
-    all runs together always have."""
+    all runs together always have.  A single run that may be empty and partitioned
+    holds no file to tell its columns; give its ``schema``."""
     runs = complete_runs(spark, root, name)
     if run_id is not None:
         runs = [run for run in runs if run == run_id]
@@ -176,7 +178,8 @@ def read_snapshots(spark: SparkSession, root: str, name: str, which: str = "late
         raise FileNotFoundError(f"no complete run of {name} under {root}")
     base = f"{root.rstrip('/')}/{name}"
     if which == "latest":
-        latest = spark.read.parquet(f"{base}/{RUN_COLUMN}={runs[-1]}")
+        reader = spark.read.schema(schema) if schema else spark.read
+        latest = reader.parquet(f"{base}/{RUN_COLUMN}={runs[-1]}")
         return latest.withColumn(RUN_COLUMN, F.lit(runs[-1])) if with_run else latest
     if which == "all":
         # One scan over the runs' folders; the id comes from each file's path, as text.
