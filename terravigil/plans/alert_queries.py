@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terravigil.operators import cleaning, explore
+from terravigil.operators import cleaning, explore, verification
 from terravigil.plans import tables
 from terravigil.session import work_dir
 from terravigil.streaming import alerts, rates
@@ -138,6 +138,12 @@ def alert_rate_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rates.read_rates(spark, base)
 
 
+def alert_verification(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Earthquake alerts, each with the catalogue's earthquakes that confirm it."""
+    parsed = parsed_alerts(spark, tables_dir).withColumn("event_time", alerts.event_time())
+    return verification.verify_alerts(parsed, tables.silver_quakes(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- reference SQL
 
 def _field_sql(name: str, kind: str) -> str:
@@ -246,3 +252,19 @@ FROM a JOIN m USING ("partition", "offset")
 WHERE event_time BETWEEN broker_ts - INTERVAL 7 DAY AND broker_ts + INTERVAL 1 DAY
 GROUP BY 1, 2
 """
+
+ALERT_VERIFICATION_SQL = tables.with_silver(_PARSED_SQL + """,
+s AS (SELECT DISTINCT alert_id, event_time, latitude, longitude, magnitude FROM a WHERE "type" = 'Séisme'),
+c AS (SELECT s.alert_id, q.quake_id, q.magnitude, q."timestamp"
+      FROM s JOIN q ON q."timestamp" BETWEEN s.event_time - INTERVAL 24 HOURS AND s.event_time + INTERVAL 24 HOURS
+      WHERE abs(q.magnitude - s.magnitude) <= 1 + 1e-9
+        AND 2 * 6371.0 * asin(sqrt(least(1.0, pow(sin(radians(q.latitude - s.latitude) / 2), 2)
+              + cos(radians(s.latitude)) * cos(radians(q.latitude))
+                * pow(sin(radians(q.longitude - s.longitude) / 2), 2)))) <= 200),
+n AS (SELECT alert_id, count(DISTINCT quake_id) AS quake_count, max(magnitude) AS quake_magnitude,
+             min("timestamp") AS first_quake FROM c GROUP BY 1)
+SELECT alert_id, max(s.magnitude) AS alerted_magnitude, coalesce(any_value(quake_count), 0) AS quake_count,
+       any_value(quake_magnitude) AS quake_magnitude, any_value(first_quake) AS first_quake,
+       coalesce(any_value(quake_count), 0) > 0 AS is_confirmed
+FROM s LEFT JOIN n USING (alert_id) GROUP BY 1
+""", weather=False, quakes=True)

@@ -22,7 +22,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from terravigil.operators import aggregates, anomalies, catalogue, cleaning, explore, forecast, trends
+from terravigil.operators import aggregates, anomalies, catalogue, cleaning, explore, forecast, temperature_index, trends
 from terravigil.session import ensure_checkpoint_dir, work_dir
 from terravigil.sources import lake, landing
 
@@ -277,6 +277,16 @@ def run_forecast_job(station_daily: DataFrame, root: str, run_id: str, cutoff: d
     return out
 
 
+def run_temperature_index_job(weather: DataFrame, root: str, run_id: str) -> dict:
+    """Write the monthly anomaly of every grid cell, and from it that of the whole network."""
+    gold = f"{root}/gold/temperature_index"
+    cells = temperature_index.cell_anomalies(temperature_index.station_anomalies(weather))
+    out = {"cells": lake.write_snapshot(cells, gold, "cells", run_id)}
+    cells = lake.read_snapshots(weather.sparkSession, gold, "cells", run_id=run_id)
+    out["network"] = lake.write_snapshot(temperature_index.network_index(cells), gold, "network", run_id)
+    return out
+
+
 def write_lake_report(weather: DataFrame, quakes: DataFrame, path: str, as_of: datetime) -> str:
     """The one-record lake report as JSON."""
     return lake.export_json(explore.lake_report(weather, quakes, as_of).coalesce(1), path)

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from terravigil.operators import aggregates, breaks, trends
+from terravigil.operators import aggregates, breaks, complete_series, trends
 from terravigil.plans import jobs, tables
 from terravigil.session import work_dir
 from terravigil.sources import lake
@@ -108,6 +108,18 @@ def station_series_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return breaks.series_breaks(tables.silver_weather(spark, tables_dir))
 
 
+def complete_station_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily temperatures per station without gaps: measured, filled or known to be missing."""
+    return complete_series.complete_series(tables.load(spark, tables_dir, tables.WEATHER_OBS))
+
+
+def gridded_temperature_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly temperature anomaly of the whole network, weighted by area."""
+    root = work_dir(spark, "temperature-index")
+    jobs.run_temperature_index_job(tables.silver_weather(spark, tables_dir), root, "r1")
+    return lake.read_snapshots(spark, f"{root}/gold/temperature_index", "network", run_id="r1")
+
+
 # ---------------------------------------------------------------- reference SQL
 
 _MONTHLY_SQL = f"""
@@ -289,3 +301,38 @@ SELECT "month", avg(avg_temp) AS mean_temp, avg(avg_wind_speed) AS mean_wind,
        avg(precipitation) AS mean_precipitation
 FROM w GROUP BY 1
 """)
+
+COMPLETE_STATION_SERIES_SQL = """
+WITH r AS (SELECT DISTINCT ON (obs_id) obs_id, "DATE" AS d, (TMAX + TMIN) / 2 AS temp,
+                  translate(trim("STATION", ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS station_id
+           FROM weather_obs WHERE CASE WHEN NOT isnan(TMAX) THEN TMAX END BETWEEN -50 AND 60
+                              AND CASE WHEN NOT isnan(TMIN) THEN TMIN END BETWEEN -50 AND 60),
+m AS (SELECT station_id, d, avg(temp) AS temp, count(*) AS n FROM r GROUP BY 1, 2),
+a AS (SELECT station_id, CAST(unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS DATE) AS d FROM m GROUP BY 1),
+g AS (SELECT a.station_id, a.d, m.temp, m.n,
+             max(m.d) OVER before AS d0, arg_max(m.temp, m.d) OVER before AS t0,
+             min(m.d) OVER after AS d1, arg_min(m.temp, m.d) OVER after AS t1
+      FROM a LEFT JOIN m USING (station_id, d)
+      WINDOW before AS (PARTITION BY a.station_id ORDER BY a.d ROWS UNBOUNDED PRECEDING),
+             after AS (PARTITION BY a.station_id ORDER BY a.d ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING))
+SELECT station_id, d AS "date",
+       CASE WHEN n > 0 THEN temp WHEN d1 - d0 <= 8 THEN (t0 * (d1 - d) + t1 * (d - d0)) / (d1 - d0) END AS avg_temp,
+       coalesce(n, 0) AS reading_count,
+       CASE WHEN n > 0 THEN 'measured' WHEN d1 - d0 <= 8 THEN 'filled' ELSE 'missing' END AS status
+FROM g
+"""
+
+GRIDDED_TEMPERATURE_INDEX_SQL = tables.with_silver("""
+WITH m AS (SELECT station_id, "year", "month", avg(avg_temp) AS t FROM w GROUP BY 1, 2, 3),
+b AS (SELECT station_id, "month", avg(t) AS base FROM m WHERE "year" BETWEEN 1995 AND 2014 GROUP BY 1, 2 HAVING count(*) >= 5),
+p AS (SELECT station_id, round_even(latitude, 4) AS latitude, round_even(longitude, 4) AS longitude FROM w
+      WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY "date", obs_id) = 1),
+c AS (SELECT "year", "month", CASE WHEN latitude = 90 THEN 17 ELSE floor(latitude / 5) END AS i,
+             CASE WHEN longitude = 180 THEN -36 ELSE floor(longitude / 5) END AS j, avg(t - base) AS a, count(*) AS n
+      FROM m JOIN b USING (station_id, "month") JOIN p USING (station_id)
+      WHERE latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180 GROUP BY 1, 2, 3, 4)
+SELECT "year", "month", sum(a * cos(radians(5 * i + 2.5))) / sum(cos(radians(5 * i + 2.5))) AS anomaly_c,
+       count(*) AS cell_count, CAST(sum(n) AS BIGINT) AS station_count
+FROM c GROUP BY 1, 2
+""")
