@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terravigil.llm.shared import materialise, text_or_empty
@@ -19,10 +19,9 @@ from terravigil.session import work_dir
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 
-def text_digests(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the SHA-256 of its text, with white space runs as one space."""
-    text = F.regexp_replace(text_or_empty(), WHITE_SPACE, " ")
-    return docs.select("doc_id", F.sha2(text, 256).alias("text_sha256"))
+def text_digest() -> Column:
+    """The SHA-256 of a text, with white space runs as one space."""
+    return F.sha2(F.regexp_replace(text_or_empty(), WHITE_SPACE, " "), 256)
 
 
 def open_index(spark: SparkSession, name: str, path: str, buckets: int) -> None:
@@ -54,7 +53,7 @@ def find_copies(docs: DataFrame, index: str) -> DataFrame:
     text that another row has.  Other columns are ignored.
     """
     spark = docs.sparkSession
-    digests = materialise(text_digests(docs), "text-digests")
+    digests = materialise(docs.select("doc_id", text_digest().alias("text_sha256")), "text-digests")
     groups = materialise(
         digests.groupBy("text_sha256").agg(F.min("doc_id").alias("keep_id"),
                                            F.count(F.lit(1)).alias("group_size")),
@@ -76,6 +75,17 @@ def find_copies(docs: DataFrame, index: str) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame, index: str) -> DataFrame:
-    """The documents that stay, with all their columns."""
-    kept = find_copies(docs, index).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """One document for each text that the index lacked, with all its columns.
+
+    Documents are told apart by ``doc_id`` and text together, so those without an id
+    and those that share one stay if their text is new.  Of rows that repeat both, one
+    stays.
+    """
+    kept = materialise(find_copies(docs, index).where("kept").groupBy("doc_id", "text_sha256")
+                       .agg(F.count(F.lit(1)).alias("n_rows")), "kept-texts")
+    documents = docs.select(F.struct("*").alias("document"), "doc_id", text_digest().alias("text_sha256"))
+    same = documents["doc_id"].eqNullSafe(kept["doc_id"]) & (documents["text_sha256"] == kept["text_sha256"])
+    stay = documents.join(kept, same, "left_semi")
+    if not kept.where("n_rows > 1").isEmpty():  # else the texts need no further shuffle
+        stay = stay.dropDuplicates(["doc_id", "text_sha256"])
+    return stay.select("document.*")

@@ -68,8 +68,12 @@ def permuted(index: np.ndarray, size: int, key: int) -> np.ndarray:
 
 
 def document_sizes(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``source`` and ``size``, the number of words."""
-    return docs.select("doc_id", "source",
+    """``row``, ``doc_id``, ``source`` and ``size``, the number of words.
+
+    ``spread`` deals documents to shelves: by ``doc_id``, or by text where it is null.
+    """
+    text = F.when(F.col("doc_id").isNull(), text_or_empty())
+    return docs.select("row", "doc_id", "source", F.xxhash64("doc_id", F.lit(7), text).alias("spread"),
                        F.regexp_count(text_or_empty(), F.lit(WORD)).cast("long").alias("size"))
 
 
@@ -80,11 +84,11 @@ def place_documents(sizes: DataFrame) -> DataFrame:
     a whole source; shelves follow each other.
     """
     # One document's size is counted in its own row, so a shelf may only exceed its words by chance.
-    sizes = sizes.withColumn("shelf", F.pmod(F.xxhash64("doc_id", F.lit(7)), F.col("shelves")))
+    sizes = sizes.withColumn("shelf", F.pmod("spread", "shelves"))
     shelves = sizes.groupBy("source_no", "shelf").agg(F.sum("size").alias("n"))
     before = Window.partitionBy("source_no").orderBy("shelf").rowsBetween(Window.unboundedPreceding, -1)
     shelves = shelves.select("source_no", "shelf", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
-    within = (Window.partitionBy("source_no", "shelf").orderBy("doc_id", "size")
+    within = (Window.partitionBy("source_no", "shelf").orderBy("doc_id", "spread", "size", "row")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (sizes.withColumn("start", F.sum("size").over(within) - F.col("size"))
             .join(shelves, ["source_no", "shelf"])
@@ -144,12 +148,13 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, volume: float = VOL
         seed: int = 1) -> tuple[DataFrame, DataFrame]:
     """Draw the mix.
 
-    Returns the documents (``doc_id``, ``size``, ``source_size``, ``target``) and the
-    pieces that the mix consists of: ``shard``, ``block``, ``pass``, and words
-    ``first`` to ``last`` (exclusive) of ``doc_id``.  Sources take the weights in
-    code point order, null last.  Null and empty texts have no words and no
-    pieces.  Repeated rows count as often as they occur.  The same documents
-    and seed give the same mix.
+    ``docs`` have a number of their own in ``row``.  Returns the documents (``row``,
+    ``doc_id``, ``size``, ``source_size``, ``target``) and the pieces that the mix
+    consists of: ``shard``, ``block``, ``pass``, and words ``first`` to ``last``
+    (exclusive) of ``row``.  Sources take the weights in code point order, null last.
+    Null and empty texts have no words and no pieces.  Repeated rows and those without
+    a ``doc_id`` are documents like any other.  The same documents and seed give the
+    same mix.
     """
     spark = docs.sparkSession
     sizes = materialise(document_sizes(docs), "document-sizes")
@@ -168,21 +173,23 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, volume: float = VOL
     sizes = sizes.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name"))).drop("name", "source")
 
     first, last = F.col("start"), F.col("start") + F.col("size")
-    pieces = (place_documents(sizes).where("size > 0")
+    pieces = (place_documents(sizes.where("size > 0"))
               .withColumn("block", F.explode(F.sequence(block_of(first), block_of(last - 1))))
-              .select("source_no", "block", "doc_id",
+              .select("source_no", "block", "row",
                       (F.greatest(first, block_start(F.col("block"))) - first).alias("first"),
                       (F.least(last, block_start(F.col("block") + 1)) - first).alias("last")))
     slots = draw_slots(spark, [n for _, n in totals], targets, seed)
-    return (sizes.select("doc_id", "size", "source_size", "target"),
+    return (sizes.select("row", "doc_id", "size", "source_size", "target"),
             pieces.join(slots.hint("merge"), ["source_no", "block"]).drop("source_no"))
 
 
 def words_taken(docs: DataFrame, **options) -> DataFrame:
     """Per document its size, its source's size and target, and the words that the mix takes."""
-    documents, pieces = mix(docs, **options)
-    taken = pieces.groupBy("doc_id").agg(F.sum(F.col("last") - F.col("first")).alias("taken"))
-    return documents.join(taken, "doc_id", "left").withColumn("taken", F.coalesce("taken", F.lit(0)))
+    # The numbers are written with the sizes, so every later step sees the same ones.
+    documents, pieces = mix(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source", "text"), **options)
+    taken = pieces.groupBy("row").agg(F.sum(F.col("last") - F.col("first")).alias("taken"))
+    return (documents.join(taken, "row", "left").drop("row")
+            .withColumn("taken", F.coalesce("taken", F.lit(0))))
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
@@ -191,14 +198,16 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     A text taken whole is unchanged; otherwise it consists of the words taken,
     in their order.  All columns of ``docs`` are kept.
     """
-    _, pieces = mix(docs, **options)
-    taken = (pieces.groupBy("doc_id", "pass")
+    # Written out, as texts and sizes are read apart and must carry the same numbers.
+    rows = materialise(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")),
+                       "numbered-documents")
+    _, pieces = mix(rows.select("row", "document.doc_id", "document.source", "document.text"), **options)
+    taken = (pieces.groupBy("row", "pass")
              .agg(F.sort_array(F.collect_list(F.struct("first", "last"))).alias("_taken"),
                   F.sum(F.col("last") - F.col("first")).alias("_words")).drop("pass"))
-    words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
+    words = F.regexp_extract_all("document.text", F.lit(WORD), F.lit(0))
     chosen = F.flatten(F.transform("_taken", lambda piece: F.slice(
         F.col("_all"), piece["first"].cast("int") + 1, (piece["last"] - piece["first"]).cast("int"))))
-    return (docs.join(taken, "doc_id").withColumn("_all", words)
-            .withColumn("text", F.when(F.col("_words") >= F.size("_all"), F.col("text"))
-                        .otherwise(F.array_join(chosen, " ")))
-            .select(docs.columns))
+    text = F.when(F.col("_words") >= F.size("_all"), F.col("document.text")).otherwise(F.array_join(chosen, " "))
+    return (rows.join(taken, "row").withColumn("_all", words)
+            .select(*[(text if name == "text" else F.col("document")[name]).alias(name) for name in docs.columns]))

@@ -92,8 +92,16 @@ def write_shards(docs: DataFrame, path: str, limit_bytes: int = LIMIT_BYTES) ->
     """Write all documents with all their columns below ``path``, one folder for each shard.
 
     The folders are named ``shard=s`` and the shard's bits.  Each row is written
-    once, also a repeated one or one without a ``doc_id``.
+    once, also a repeated one or one without a ``doc_id``.  A column of the documents
+    named ``shard`` gets underscores after its name.
     """
+    names = {name.lower() for name in docs.columns}
+    for name in docs.columns:
+        if name.lower() == "shard":
+            free = f"{name}_"
+            while free.lower() in names:
+                free += "_"
+            docs = docs.withColumnRenamed(name, free)
     sizes = materialise(docs.select(text_bytes(), document_hash()), "shard-sizes")
     rows = find_shards(docs.select(F.struct("*").alias("document"), document_hash()),
                        split_shards(sizes, limit_bytes))
