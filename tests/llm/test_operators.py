@@ -3,14 +3,16 @@
 import hashlib
 import re
 from collections import Counter, defaultdict
+from uuid import uuid4
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
 from terravigil.llm import (exact_dedup, language_model, mixing, near_dedup, neighbours, packing,
-                            queries, repeats, sharding, token_planes, tokens, toxicity)
+                            queries, repeats, sharding, shared, token_planes, tokens, toxicity)
 from terravigil.llm.components import connected_components
 
 WORDS = [f"w{i}" for i in range(400)]
@@ -289,6 +291,27 @@ def test_language_model_knows_which_words_follow_each_other(spark):
     assert found[held[0]].score > found[held[1]].score + 20 and found[held[0]].score > found[held[0]].base_score + 20
 
 
+def test_words_of_texts_are_found_and_hashed_alike(spark):
+    texts = [None, "", " Ab\u00c9 c\t\nabcdefghij ", "x" * 70 + " " + "x" * 64 + " \x00 \u00a0", "abcdefghij ab\u00c9"]
+    words = language_model.Words(pa.array(texts))
+    plain = [word for text in texts for word in (text or "").encode().lower().split()]
+    assert words.counts.tolist() == [len((text or "").encode().split()) for text in texts]
+    assert words.spelled_out(np.arange(len(plain))).to_pylist() == plain
+    assert len(set(words.hashes.tolist())) == len(set(plain)) == len(set(zip(plain, words.hashes.tolist())))
+
+
+def test_language_model_scores_alike_in_many_ranges_and_leaves_only_its_scores(spark, docs, monkeypatch, tmp_path):
+    whole = _by_id(language_model.score_documents(docs))
+    monkeypatch.setattr(language_model, "RANGE_WORDS", docs.count() * 5)
+    monkeypatch.setattr(shared, "work_dir", lambda spark, label: str(tmp_path / f"{label}-{uuid4().hex}"))
+    dealt = _by_id(language_model.score_documents(docs))
+    assert {path.name.rsplit("-", 1)[0] for path in tmp_path.iterdir() if path.is_dir()} == {"text-scores"}
+    assert dealt.keys() == whole.keys()
+    for doc_id, row in dealt.items():
+        assert row[:5] == whole[doc_id][:5] and row.base_score == pytest.approx(whole[doc_id].base_score)
+        assert row.score == pytest.approx(whole[doc_id].score, rel=0.1, abs=1)
+
+
 def test_spelling_probabilities_sum_to_one():
     codes, _ = language_model.spelled([b"abc", b"abd", b"b"])
     codes, counts = np.unique(codes, return_counts=True)
