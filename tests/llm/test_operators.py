@@ -312,6 +312,39 @@ def test_language_model_scores_alike_in_many_ranges_and_leaves_only_its_scores(s
         assert row.score == pytest.approx(whole[doc_id].score, rel=0.1, abs=1)
 
 
+def test_language_model_keeps_no_table_that_seats_have_replaced(spark, docs, monkeypatch, tmp_path):
+    kept, write = {}, language_model.materialise
+
+    def watched(df, label):
+        table = write(df, label)
+        kept[label] = {path.name.rsplit("-", 1)[0] for path in tmp_path.iterdir() if path.is_dir()}
+        return table
+
+    monkeypatch.setattr(shared, "work_dir", lambda spark, label: str(tmp_path / f"{label}-{uuid4().hex}"))
+    monkeypatch.setattr(language_model, "materialise", watched)
+    assert language_model.score_documents(docs).count() == docs.count()
+    assert kept["model"] == {"encoded-texts", "word-seats", "pair-seats", "model"}
+
+
+def test_blocks_of_texts_hold_each_word_once_and_all_places(spark):
+    texts = ["b a  B", None, "", "c a", "a " * 40]
+    table = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").coalesce(1)
+    block, = language_model.encode(table).collect()
+    assert block.doc_id == [*range(5)]
+    words, hashes, places = block.words.split(b" "), np.frombuffer(block.hash, np.uint64), np.frombuffer(block.places, np.int32)
+    assert sorted(words) == [b"\n", b"a", b"b", b"c"] and (hashes[1:] > hashes[:-1]).all()
+    plain = [word for text in texts for word in [*(text or "").encode().lower().split(), b"\n"]]
+    assert [words[i] for i in places] == [b"\n", *plain] and block.size == len(plain)
+
+
+def test_blocks_of_texts_reach_across_batches(monkeypatch):
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 8)
+    batch = pa.RecordBatch.from_pydict({"text": ["b a  B", None, "", "c a", "a " * 40, "d"]})
+    for rows in (1, 4, 6):
+        blocks = language_model.text_blocks(batch.slice(i, rows) for i in range(0, 6, rows))
+        assert [(number, block.num_rows) for number, block in blocks] == [(0, 4), (1, 1), (11, 1)]
+
+
 def test_spelling_probabilities_sum_to_one():
     codes, _ = language_model.spelled([b"abc", b"abd", b"b"])
     codes, counts = np.unique(codes, return_counts=True)
