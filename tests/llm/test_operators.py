@@ -111,6 +111,24 @@ def _encoded(rows):
     return {row[0]: np.array([*tokenizer.encode(row[1] or "", add_special_tokens=False).ids, 2], "<u4") for row in rows}
 
 
+def test_words_encode_as_the_tokenizer_does_in_any_company():
+    """Texts made up for the test: letters, accents, endings, control characters and special tokens."""
+    rng = np.random.default_rng(3)
+    parts = [*map(chr, range(0x180)), *"   '''\n<|>sstdmlaH̱́̇ΣςБ中٣½Ⅷ　​😀",
+             "'ll", "'RE", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    rows = [(i, "".join(rng.choice(parts, rng.integers(0, 30)))) for i in range(3000)]
+    encoder = tokens.WordEncoder(tokens.tokenizer_json())
+    found = encoder.encode(text for _, text in rows)
+    assert [ids.tolist() for ids in found] == [ids.tolist() for ids in _encoded(rows).values()]
+
+
+def test_a_word_is_encoded_once_for_all_capitals_and_punctuation():
+    encoder = tokens.WordEncoder(tokens.tokenizer_json())
+    before = set(encoder)
+    list(encoder.encode(["Zebrafish, zebrafish. (ZEBRAFISH)", "zebrafish; zebraFish!"]))
+    assert [word for word in set(encoder) - before if b"zebrafish" in word.lower()] == [b"zebrafish"]
+
+
 def test_packed_pieces_cover_every_token_once(docs, rows):
     ids, windows, pieces = _encoded(rows), defaultdict(list), defaultdict(list)
     for row in packing.pack(docs, window=512).collect():
