@@ -129,6 +129,14 @@ def test_a_word_is_encoded_once_for_all_capitals_and_punctuation():
     assert [word for word in set(encoder) - before if b"zebrafish" in word.lower()] == [b"zebrafish"]
 
 
+def test_texts_encoded_in_groups_keep_their_ids_and_order(rows, monkeypatch):
+    monkeypatch.setattr(tokens, "GROUP_CHARS", 500)
+    found = tokens.WordEncoder(tokens.tokenizer_json()).encode(row[1] or "" for row in rows)
+    for ids, wanted in zip(found, _encoded(rows).values(), strict=True):
+        assert ids.tolist() == wanted.tolist()
+        assert ids.base is None  # a piece that waits for its window keeps no other text in memory
+
+
 def test_packed_pieces_cover_every_token_once(docs, rows):
     ids, windows, pieces = _encoded(rows), defaultdict(list), defaultdict(list)
     for row in packing.pack(docs, window=512).collect():
