@@ -8,15 +8,16 @@ much better than one, then each part again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Months needed on either side of a cut, and the score that a cut must exceed.
 LEAST_MONTHS, LEAST_SCORE = 12, 20.0
-SEGMENTS = ("station_id string, start_month date, end_month date, month_count long, shift_c double, "
-            "best_score double")
+SEGMENT = "struct<start: int, months: int, shift_c: double, best_score: double, final: boolean>"
+CUT = "struct<score: double, earliest: int, shift: double>"
 
 
 def _squares(t: np.ndarray, x: np.ndarray) -> np.ndarray:
@@ -31,7 +32,10 @@ def _error(sums: np.ndarray) -> float:
 
 
 def best_cut(t: np.ndarray, x: np.ndarray) -> tuple[float, int, float]:
-    """The highest score of any cut, the earliest place that has it, and the shift there."""
+    """The highest score of any cut, the earliest place that has it, and the shift there.
+
+    For a single series in memory; ``series_breaks`` handles those of all stations.
+    """
     one = _error(_squares(t, x))
     best = (-1.0, 0, 0.0)
     for cut in range(LEAST_MONTHS, len(t) - LEAST_MONTHS + 1):
@@ -44,14 +48,80 @@ def best_cut(t: np.ndarray, x: np.ndarray) -> tuple[float, int, float]:
     return best
 
 
-def segments(t: np.ndarray, x: np.ndarray, shift: float | None = None, start: int = 0) -> list[tuple]:
-    """Final parts of a series in order: start, end, the shift that begins each, and its best score."""
-    if len(t) < 2 * LEAST_MONTHS:
-        return [(start, start + len(t), shift, None)]
-    score, cut, jump = best_cut(t, x)
-    if score <= LEAST_SCORE:
-        return [(start, start + len(t), shift, score)]
-    return segments(t[:cut], x[:cut], shift, start) + segments(t[cut:], x[cut:], jump, start + cut)
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often it is named."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _total(rows: Column, value: Callable[[Column], Column]) -> Column:
+    return F.aggregate(rows, F.lit(0.0), lambda total, row: total + value(row))
+
+
+def _centred(rows: Column) -> Column:
+    """Series with ``t`` and ``x`` taken from their means."""
+    means = F.struct(*((_total(rows, lambda row, c=c: row[c]) / F.size(rows)).alias(c) for c in "tx"))
+    return _once(means, lambda mean: F.transform(
+        rows, lambda row: F.struct(*((row[c] - mean[c]).alias(c) for c in "tx"))))
+
+
+def _scored(before: Column, sums: Column) -> Column:
+    """The cut after the months ``before``: their number and the sums of their ``t`` and ``x``."""
+    # What lies between the means of both sides is no error of two parallel lines.
+    weight = sums["n"] / (before["n"] * (sums["n"] - before["n"]))
+    sides = F.struct(weight.alias("weight"), (sums["tt"] - before["t"] * before["t"] * weight).alias("tt"),
+                     (sums["tx"] - before["t"] * before["x"] * weight).alias("tx"),
+                     (sums["xx"] - before["x"] * before["x"] * weight).alias("xx"))
+    one = sums["xx"] - sums["tx"] * sums["tx"] / sums["tt"]
+
+    def score(side: Column) -> Column:
+        return _once(side["xx"] - side["tx"] * side["tx"] / side["tt"], lambda two: (
+            F.when(one < 1e-12, 0.0).when(two <= 0, float("inf")).otherwise((one - two) * (sums["n"] - 3) / two)))
+
+    return _once(sides, lambda side: F.struct(
+        score(side), -before["n"], (before["t"] * side["tx"] / side["tt"] - before["x"]) * side["weight"]).cast(CUT))
+
+
+def _best_cut(rows: Column) -> Column:
+    """As ``best_cut``, with the place negative so that the earliest is the greatest; null if too short."""
+
+    def add(seen: Column, row: Column, sums: Column) -> Column:
+        allowed = (seen["n"] >= LEAST_MONTHS) & (sums["n"] - seen["n"] >= LEAST_MONTHS)
+        return F.struct((seen["n"] + 1).alias("n"), *((seen[c] + row[c]).alias(c) for c in "tx"),
+                        F.greatest(seen["best"], F.when(allowed, _scored(seen, sums))).alias("best"))
+
+    def search(rows: Column) -> Column:
+        sums = F.struct(F.size(rows).alias("n"), *(
+            _total(rows, lambda row, a=a, b=b: row[a] * row[b]).alias(a + b) for a, b in ("tt", "tx", "xx")))
+        none = F.struct(F.lit(0).alias("n"), F.lit(0.0).alias("t"), F.lit(0.0).alias("x"),
+                        F.lit(None).cast(CUT).alias("best"))
+        return _once(sums, lambda sums: F.aggregate(
+            rows, none, lambda seen, row: add(seen, row, sums), lambda seen: seen["best"]))
+
+    return _once(_centred(rows), search)
+
+
+def _segments(series: Column) -> Column:
+    """Final parts of a series in order, with the shift that begins each and its best score."""
+
+    def part(start: Column, months: Column, shift: Column, score: Column, final: bool) -> Column:
+        return F.struct(start, months, shift, score, F.lit(final)).cast(SEGMENT)
+
+    def cut(whole: Column) -> Column:
+        start, months, shift = whole["start"], whole["months"], whole["shift_c"]
+
+        def two(best: Column) -> Column:
+            place = -best["earliest"]
+            return F.array(part(start, place, shift, F.lit(None), False),
+                           part(start + place, months - place, best["shift"], F.lit(None), False))
+
+        return _once(_best_cut(F.slice(series, start + 1, months)), lambda best: F.when(
+            best["score"] > LEAST_SCORE, two(best)).otherwise(F.array(part(start, months, shift, best["score"], True))))
+
+    # Each round cuts every part once more; none is shorter than the least number of months.
+    rounds = F.sequence(F.lit(1), F.greatest(F.lit(1), F.floor(F.size(series) / LEAST_MONTHS).cast("int")))
+    whole = F.array(part(F.lit(0), F.size(series), F.lit(None), F.lit(None), False))
+    return F.aggregate(rounds, whole, lambda parts, _: F.flatten(F.transform(
+        parts, lambda one: F.when(one["final"], F.array(one)).otherwise(cut(one)))))
 
 
 def series_breaks(weather: DataFrame) -> DataFrame:
@@ -62,17 +132,11 @@ def series_breaks(weather: DataFrame) -> DataFrame:
     short to be.  What one task handles of a station is a row per month.
     """
     months = weather.groupBy("station_id", F.trunc("date", "month").alias("month")).agg(F.avg("avg_temp").alias("temp"))
-
-    def split(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("month")
-        month = pd.to_datetime(rows.month)
-        apart = (rows.temp - rows.temp.groupby(month.dt.month).transform("mean")).to_numpy()
-        elapsed = (month.dt.year * 12 + month.dt.month).to_numpy(dtype=float)
-        found = segments(elapsed, apart)
-        return pd.DataFrame([(rows.station_id.iloc[0], rows.month.iloc[start], rows.month.iloc[end - 1], end - start,
-                              shift, score) for start, end, shift, score in found],
-                            columns=["station_id", "start_month", "end_month", "month_count", "shift_c", "best_score"]
-                            ).astype({"shift_c": float, "best_score": float})
-
-    # Pandas has no null for numbers; Spark reads its NaN as null.
-    return months.groupBy("station_id").applyInPandas(split, SEGMENTS)
+    usual = F.avg("temp").over(Window.partitionBy("station_id", F.month("month")))
+    elapsed = (F.year("month") * 12 + F.month("month")).cast("double")
+    rows = months.select("station_id", F.struct("month", elapsed.alias("t"), (F.col("temp") - usual).alias("x")).alias("row"))
+    series = rows.groupBy("station_id").agg(F.sort_array(F.collect_list("row")).alias("series"))
+    return series.select("station_id", "series", F.explode(_segments(F.col("series"))).alias("part")).select(
+        "station_id", F.col("series")[F.col("part.start")]["month"].alias("start_month"),
+        F.col("series")[F.col("part.start") + F.col("part.months") - 1]["month"].alias("end_month"),
+        F.col("part.months").cast("long").alias("month_count"), "part.shift_c", "part.best_score")

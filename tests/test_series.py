@@ -54,6 +54,36 @@ def test_planted_shifts_are_found_and_steady_series_left_alone(spark):
     assert found["flat"][0].best_score == 0 and found["short"][0].best_score is None
 
 
+def _plain_segments(t, x, shift=None, start=0):
+    score, cut, jump = breaks.best_cut(t, x) if len(t) >= 24 else (None, 0, None)
+    if score is None or score <= 20:
+        return [(start, len(t), shift, score)]
+    return _plain_segments(t[:cut], x[:cut], shift, start) + _plain_segments(t[cut:], x[cut:], jump, start + cut)
+
+
+def test_many_series_are_cut_as_one_by_one(spark):
+    rng = np.random.default_rng(8)
+    rows, expected = [], {}
+    for station in range(30):
+        # Gaps, and a jump every so often.
+        at = np.sort(rng.choice(400, rng.integers(5, 300), replace=False))
+        temps = rng.normal(0, 0.5, len(at)) + rng.normal(0, 2, 9)[at // 50] + 8 * np.cos(at * np.pi / 6)
+        usual = np.array([temps[at % 12 == month % 12].mean() for month in at])
+        months = [date(1980 + m // 12, m % 12 + 1, 1) for m in at.tolist()]
+        rows += [(str(station), month, temp) for month, temp in zip(months, temps.tolist())]
+        expected[str(station)] = [(months[start], months[start + n - 1], n, shift, score)
+                                  for start, n, shift, score in _plain_segments(at.astype(float), temps - usual)]
+    found = {}
+    for row in breaks.series_breaks(spark.createDataFrame(rows, "station_id string, date date, avg_temp double")).collect():
+        found.setdefault(row.station_id, []).append(tuple(row)[1:])
+    assert found.keys() == expected.keys() and max(map(len, expected.values())) > 4
+    for station, parts in expected.items():
+        parts_found = sorted(found[station])
+        assert [part[:3] for part in parts_found] == [part[:3] for part in parts]
+        for got, part in zip(parts_found, parts):
+            assert got[3:] == tuple(None if v is None else pytest.approx(v, rel=1e-7) for v in part[3:])
+
+
 def _right(row, temps, stations):
     """Whether an answer is as close to the observations as it promises."""
     temps = np.sort(temps)
