@@ -17,8 +17,7 @@ from terravigil.operators import aggregates
 from terravigil.functions.stats import pearson
 from terravigil.operators.joins import scalars
 from terravigil.operators.stats import exact_quantiles
-from terravigil.operators.windows import (DEFAULT_BLOCK_ROWS, station_day_positions,
-                                          trailing_frames)
+from terravigil.operators.windows import DEFAULT_BLOCK_ROWS, station_frames
 
 STATION_KEYS = ("station_id",)
 
@@ -41,8 +40,7 @@ def station_trailing(weather: DataFrame, temp_rows: int | None = 30,
         frames.append(("avg_precip_10d", precip_rows, lambda: F.avg("precipitation")))
         if counts:
             frames.append(("rows_10d", precip_rows, lambda: F.count(F.lit(1))))
-    positioned = station_day_positions(weather, STATION_KEYS, "date", "obs_id")
-    return trailing_frames(positioned, STATION_KEYS, frames, block_rows=block_rows)
+    return station_frames(weather, STATION_KEYS, frames, block_rows)
 
 
 def station_anomaly_candidates(trailing: DataFrame, z: float = 3.0,

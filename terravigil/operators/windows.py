@@ -16,6 +16,10 @@ frames in bounded pieces:
    the next block as read-only context, and evaluates the frame per
    (key, block).  No task ever holds more than ``block_rows + preceding`` rows
    of one key, and the result equals the plain window exactly.
+
+Numbering and cutting shuffle every row twice, so ``station_frames`` does it
+only for stations longer than a block.  All others take the plain window, which
+shuffles a row once.
 """
 
 from __future__ import annotations
@@ -27,6 +31,9 @@ from pyspark.sql import functions as F
 
 #: Rows per block of a trailing frame.
 DEFAULT_BLOCK_ROWS = 50_000
+#: Long keys that are told apart, the longest first: a few MB at any data size.
+#: Every other key then has less than one row in 100,000.
+MOST_LONG_KEYS = 100_000
 
 POS = "_pos"
 _BLOCK = "_block"
@@ -89,3 +96,27 @@ def station_day_positions(df: DataFrame, keys: Sequence[str] = ("station_id",),
                           day: str = "date", order_id: str = "obs_id") -> DataFrame:
     """``row_positions`` by day then id: one offset row per station and day."""
     return row_positions(df, keys, day, [order_id])
+
+
+def long_keys(df: DataFrame, keys: Sequence[str], rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """The keys with more than ``rows`` rows, at most ``MOST_LONG_KEYS``."""
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > rows)
+    return counts.orderBy(F.desc("_n"), *keys).limit(MOST_LONG_KEYS).select(*keys)
+
+
+def station_frames(df: DataFrame, keys: Sequence[str],
+                   frames: Sequence[tuple[str, int, Callable[[], Column]]],
+                   block_rows: int = DEFAULT_BLOCK_ROWS, day: str = "date",
+                   order_id: str = "obs_id") -> DataFrame:
+    """``trailing_frames`` of each station's rows, ordered by day then id.
+
+    Rows without a station or day belong to no series and are left out.
+    """
+    keys = list(keys)
+    dated = df.dropna(subset=[*keys, day])
+    long = F.broadcast(long_keys(dated, keys, block_rows))
+    ordered = Window.partitionBy(*keys).orderBy(day, order_id)
+    whole = dated.join(long, keys, "left_anti").withColumns({
+        out: agg().over(ordered.rowsBetween(-preceding, 0)) for out, preceding, agg in frames})
+    positioned = station_day_positions(dated.join(long, keys, "left_semi"), keys, day, order_id)
+    return whole.unionByName(trailing_frames(positioned, keys, frames, block_rows).drop(POS))

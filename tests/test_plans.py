@@ -48,3 +48,11 @@ def test_station_windows_run_per_block(spark, data_root, capsys):
     plan = _plan(df, capsys, "extended")
     windows = re.findall(r"Window \[.*\]", plan)
     assert any("_block" in w for w in windows), "the trailing frame is evaluated per station block"
+
+
+@pytest.mark.parametrize("name", ["anomaly_detection"])
+def test_short_stations_are_shuffled_once(spark, data_root, capsys, name):
+    df = LAZY[name](spark, os.path.join(data_root, "sf0.001"))
+    df.collect()
+    ran = _plan(df, capsys, "simple").split("== Initial Plan ==")[0]
+    assert ran.count("Exchange hashpartitioning") == 1 and "Join" not in ran

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from terravigil.operators import windows
 from terravigil.operators.windows import row_positions, trailing_frames
 
 
@@ -75,3 +76,25 @@ def test_station_day_positions_need_one_offset_row_per_station_and_day(spark):
     got = sorted((r._pos, r.obs_id) for r in station_day_positions(df, ["station_id"], "day").collect())
     assert [g[1] for g in got] == [r[0] for r in sorted(rows, key=lambda r: (r[2], r[0]))]
     assert [g[0] for g in got] == list(range(len(rows)))
+
+
+@pytest.mark.parametrize("block_rows, most_long", [(4, 100), (4, 1), (100, 100), (50_000, 100)])
+def test_station_frames_match_plain_window_for_long_and_short_stations(spark, monkeypatch, block_rows, most_long):
+    monkeypatch.setattr(windows, "MOST_LONG_KEYS", most_long)
+    # Rows without a station or a day belong to no series; one without an id or a value does.
+    odd = [(901, None, 3, 1.0), (902, "HOT", None, 1.0), (903, None, None, 1.0), (None, "cold", 5, 2.0),
+           (904, "cold", 6, None), (905, "", 7, 3.0)]
+    df = spark.createDataFrame(_rows() + odd, "obs_id long, station_id string, day int, x double")
+    got = windows.station_frames(df, ["station_id"], [("m3", 3, lambda: F.avg("x")), ("n1", 1, lambda: F.count("x"))],
+                                 block_rows, day="day")
+    w = Window.partitionBy("station_id").orderBy("day", "obs_id")
+    want = df.where("station_id is not null and day is not null").withColumns({
+        "m3": F.avg("x").over(w.rowsBetween(-3, 0)), "n1": F.count("x").over(w.rowsBetween(-1, 0))})
+    assert sorted(map(repr, got.select(want.columns).collect())) == sorted(map(repr, want.collect()))
+
+
+def test_long_keys_are_the_longest(spark, monkeypatch):
+    df = spark.createDataFrame([(k,) for k in "aaaabbbbbccd"], "k string")
+    assert {r.k for r in windows.long_keys(df, ["k"], 2).collect()} == {"a", "b"}
+    monkeypatch.setattr(windows, "MOST_LONG_KEYS", 1)
+    assert [r.k for r in windows.long_keys(df, ["k"], 2).collect()] == ["b"]
