@@ -50,7 +50,7 @@ def test_station_windows_run_per_block(spark, data_root, capsys):
     assert any("_block" in w for w in windows), "the trailing frame is evaluated per station block"
 
 
-@pytest.mark.parametrize("name", ["anomaly_detection"])
+@pytest.mark.parametrize("name", ["anomaly_detection", "precipitation_anomalies"])
 def test_short_stations_are_shuffled_once(spark, data_root, capsys, name):
     df = LAZY[name](spark, os.path.join(data_root, "sf0.001"))
     df.collect()

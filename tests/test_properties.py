@@ -57,3 +57,17 @@ def test_min_rows_suppresses_short_frames(spark):
     dry = anomalies.precipitation_anomalies(df)
     assert dry.count() == 12
     assert anomalies.precipitation_anomalies(df, min_rows=5).count() == 8
+
+
+def test_dry_and_flood_days_are_the_same_in_long_stations(spark):
+    start = dt.date(2020, 1, 1)
+    rain = [0.0] * 14 + [60.0] + [0.0] * 12 + [50.0]
+    recs = [(i, start + dt.timedelta(days=i), "A", 1.0, p, 0.0, 0.0) for i, p in enumerate(rain)]
+    # A repeated row counts twice; rows without a station or day are left out.
+    recs += [recs[20], (90, start, None, 1.0, 60.0, 0.0, 0.0), (91, None, "A", 1.0, 60.0, 0.0, 0.0)]
+    df = spark.createDataFrame(recs, SCHEMA)
+    for block_rows in (12, 50_000):
+        found = sorted((r.obs_id, r.precip_anomaly_type) for r in
+                       anomalies.precipitation_anomalies(df, block_rows=block_rows).collect())
+        assert found == [*((i, "Sécheresse") for i in range(14)), (14, "Risque inondation"),
+                         *((i, "Sécheresse") for i in (24, 25, 26))]
